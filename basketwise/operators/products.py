@@ -16,7 +16,8 @@ from basketwise.functions import pct_half_up, rank_label, round2, to_double
 from basketwise.operators.cleaning import return_condition
 from basketwise.operators.ranking import with_running_sum
 
-ZERO_MONEY = F.lit(0).cast("decimal(38,4)")
+def _zero_money():
+    return F.lit(0).cast("decimal(38,4)")
 
 
 def _abs_quantity():
@@ -76,7 +77,7 @@ def product_return_share(clean: DataFrame, exact: bool = False) -> DataFrame:
         .filter(F.col("_sale_lines") > 0)
     )
     rq = F.coalesce(F.col("_rq"), F.lit(0).cast("long"))
-    rv = F.coalesce(F.abs(F.col("_rv")), ZERO_MONEY)
+    rv = F.coalesce(F.abs(F.col("_rv")), _zero_money())
     out = agg.select(
         "stock_code",
         "product_description",
@@ -129,7 +130,7 @@ def product_performance(clean: DataFrame) -> DataFrame:
         to_double(F.col("sales_revenue")).alias("sales_revenue"),
         "sales_orders",
         rq.alias("returned_quantity"),
-        to_double(F.coalesce(F.col("r_val"), ZERO_MONEY)).alias("returned_value"),
+        to_double(F.coalesce(F.col("r_val"), _zero_money())).alias("returned_value"),
         F.coalesce(F.col("r_orders"), F.lit(0).cast("long")).alias("return_orders"),
         pct_half_up(rq, F.col("sales_quantity") + rq).alias("return_share_pct"),
     )

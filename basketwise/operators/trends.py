@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from basketwise.functions import pct_half_up, to_double
 from basketwise.operators.cleaning import return_condition
 
-ZERO_MONEY = F.lit(0).cast("decimal(38,4)")
+def _zero_money():
+    return F.lit(0).cast("decimal(38,4)")
 
 
 def monthly_revenue_returns(clean: DataFrame, exact: bool = False) -> DataFrame:
@@ -16,9 +17,9 @@ def monthly_revenue_returns(clean: DataFrame, exact: bool = False) -> DataFrame:
     valid = F.col("is_valid_sales_row") == 1
     ret = return_condition()
     out = clean.groupBy("invoice_month").agg(
-        F.coalesce(F.sum(F.when(valid, F.col("line_revenue"))), ZERO_MONEY).alias("sales_revenue"),
+        F.coalesce(F.sum(F.when(valid, F.col("line_revenue"))), _zero_money()).alias("sales_revenue"),
         F.countDistinct(F.when(valid, F.col("invoice"))).alias("sales_orders"),
-        F.abs(F.coalesce(F.sum(F.when(ret, F.col("line_revenue"))), ZERO_MONEY)).alias(
+        F.abs(F.coalesce(F.sum(F.when(ret, F.col("line_revenue"))), _zero_money())).alias(
             "returned_value"
         ),
         F.countDistinct(F.when(ret, F.col("invoice"))).alias("return_orders"),
@@ -148,7 +149,7 @@ def customer_return_summary(clean: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(
             F.coalesce(F.sum(F.when(valid, qty)), F.lit(0).cast("long")).alias("sales_quantity"),
-            F.coalesce(F.sum(F.when(valid, F.col("line_revenue"))), ZERO_MONEY).alias("_sr"),
+            F.coalesce(F.sum(F.when(valid, F.col("line_revenue"))), _zero_money()).alias("_sr"),
             F.countDistinct(F.when(valid, F.col("invoice"))).alias("sales_orders"),
             F.count(F.when(ret, F.lit(1))).alias("_ret_lines"),
             F.sum(F.when(ret, F.abs(qty))).alias("_rq"),
@@ -158,7 +159,7 @@ def customer_return_summary(clean: DataFrame) -> DataFrame:
     )
     has_ret = F.col("_ret_lines") > 0
     rq = F.when(has_ret, F.col("_rq")).otherwise(F.lit(0).cast("long"))
-    rv = F.when(has_ret, F.abs(F.col("_rv"))).otherwise(ZERO_MONEY)
+    rv = F.when(has_ret, F.abs(F.col("_rv"))).otherwise(_zero_money())
     return agg.select(
         "customer_id",
         "sales_quantity",
