@@ -20,13 +20,20 @@ def invoice_time_matches(text: Column) -> Column:
     return text.rlike(INVOICE_TIME_PATTERN)
 
 
-def _field(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, INVOICE_TIME_PATTERN, idx).cast("int")
-
-
 def parse_invoice_datetime(text: Column) -> Column:
-    """Timestamp without zone for the invoice text, NULL when unreadable."""
-    year_text = F.regexp_extract(text, INVOICE_TIME_PATTERN, 3)
+    """Timestamp without zone for the invoice text, NULL when unreadable.
+
+    One regular-expression test checks the shape; the fields are then cut
+    out with plain substring operations, which is several times cheaper than
+    extracting each field with its own regular expression.
+    """
+    month = F.substring_index(text, "/", 1)
+    day = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    rest = F.substring_index(text, "/", -1)
+    year_text = F.substring_index(rest, " ", 1)
+    clock = F.substring_index(rest, " ", -1)
+    hour = F.substring_index(clock, ":", 1)
+    minute = F.substring_index(clock, ":", -1)
     year_num = year_text.cast("int")
     year = (
         F.when(F.length(year_text) == 4, year_num)
@@ -34,11 +41,6 @@ def parse_invoice_datetime(text: Column) -> Column:
         .otherwise(year_num + 2000)
     )
     ts = F.try_make_timestamp_ntz(
-        year,
-        _field(text, 1),
-        _field(text, 2),
-        _field(text, 4),
-        _field(text, 5),
-        F.lit(0),
+        year, month.cast("int"), day.cast("int"), hour.cast("int"), minute.cast("int"), F.lit(0)
     )
     return F.when(invoice_time_matches(text), ts)

@@ -18,17 +18,17 @@ from basketwise.operators import products as pr
 from basketwise.operators import quality as qa
 from basketwise.operators import rfm
 from basketwise.operators import trends as tr
-from basketwise.sources.tables import INVOICE_LINES, read_table
+from basketwise.sources.tables import INVOICE_LINES, read_table, spread
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice-line table in its eight typed columns."""
-    return cl.conform_raw(read_table(spark, data_dir, INVOICE_LINES))
+    return cl.conform_raw(spread(read_table(spark, data_dir, INVOICE_LINES)))
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean layer over the raw invoice lines (lazy)."""
-    return cl.clean_lines(read_table(spark, data_dir, INVOICE_LINES))
+    return cl.clean_lines(spread(read_table(spark, data_dir, INVOICE_LINES)))
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,3 +318,20 @@ def pair_association_rules(spark, data_dir):
 
 def frequent_itemsets(spark, data_dir):
     return bk.frequent_itemsets(sales(spark, data_dir))
+
+
+# --------------------------------------------------------------------- feed
+
+
+def merge_feed_deliveries(spark, data_dir):
+    from basketwise.operators import feed as fd
+    from basketwise.sources.tables import INVOICE_FEED
+
+    return fd.merge_feed_deliveries(read_table(spark, data_dir, INVOICE_FEED))
+
+
+def feed_version_diff(spark, data_dir):
+    from basketwise.operators import feed as fd
+    from basketwise.sources.tables import INVOICE_FEED
+
+    return fd.feed_version_diff(read_table(spark, data_dir, INVOICE_FEED))

@@ -101,8 +101,13 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_sales(clean: DataFrame) -> DataFrame:
-    """Clean rows that count as valid sales (repeats kept)."""
-    return clean.filter(F.col("is_valid_sales_row") == 1).select(*LINE_COLUMNS)
+    """Clean rows that count as valid sales (repeats kept).
+
+    Filters on the validity predicate itself rather than on the stored flag,
+    so its simple conjuncts (invoice present, quantity > 0, price > 0) reach
+    the Parquet scan as pushed filters.
+    """
+    return clean.filter(valid_sale_condition()).select(*LINE_COLUMNS)
 
 
 def return_lines(clean: DataFrame) -> DataFrame:

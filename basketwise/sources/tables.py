@@ -25,6 +25,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A large table arrives in many file splits and is returned unchanged. A
+    table stored as a few large row groups would otherwise run all its
+    row-level cleaning in a few tasks; it is spread by a hash of the whole
+    row instead (deterministic, so a retried task sees the same rows, and
+    without the sort a round-robin split needs for that).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*df.columns))
+
+
 def new_version_name() -> str:
     """Sortable, unique version folder name."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
