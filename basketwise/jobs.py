@@ -335,3 +335,38 @@ def feed_version_diff(spark, data_dir):
     from basketwise.sources.tables import INVOICE_FEED
 
     return fd.feed_version_diff(read_table(spark, data_dir, INVOICE_FEED))
+
+
+# ------------------------------------------------------------------ loading
+
+
+def _run_dir(spark, data_dir, name):
+    """Workspace folder for a table derived from the tables in ``data_dir``."""
+    import hashlib
+
+    from basketwise.config import workspace_dir
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{workspace_dir(spark)}/{tag}/{name}"
+
+
+def load_retail_csv(spark, data_dir):
+    from basketwise.plans.load import load_csv_records
+    from basketwise.sources.tables import CSV_RECORDS
+
+    records = read_table(spark, data_dir, CSV_RECORDS)
+    result = load_csv_records(
+        records, _run_dir(spark, data_dir, "raw_invoice_lines"), _run_dir(spark, data_dir, "csv_rejects")
+    )
+    return spark.read.parquet(result.raw_path)
+
+
+def reconcile_load(spark, data_dir):
+    from basketwise.plans.load import load_csv_records, reconcile
+    from basketwise.sources.tables import CSV_RECORDS
+
+    records = read_table(spark, data_dir, CSV_RECORDS)
+    result = load_csv_records(
+        records, _run_dir(spark, data_dir, "raw_invoice_lines"), _run_dir(spark, data_dir, "csv_rejects")
+    )
+    return reconcile(records, spark.read.parquet(result.raw_path), spark.read.parquet(result.rejects_path))
