@@ -370,3 +370,77 @@ def reconcile_load(spark, data_dir):
         records, _run_dir(spark, data_dir, "raw_invoice_lines"), _run_dir(spark, data_dir, "csv_rejects")
     )
     return reconcile(records, spark.read.parquet(result.raw_path), spark.read.parquet(result.rejects_path))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _state_dir(spark, data_dir, table, name):
+    """State folder for a streaming job over one input table.
+
+    Keyed by the input file's path, size and modification time, so a rerun
+    over the same input resumes from its checkpoint and new input starts fresh.
+    """
+    import hashlib
+
+    from basketwise.config import workspace_dir
+
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    info = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select("path", "length", "modificationTime")
+        .first()
+    )
+    tag = hashlib.sha1(f"{info.path}|{info.length}|{info.modificationTime}".encode()).hexdigest()[:16]
+    return f"{workspace_dir(spark)}/streams/{name}-{tag}"
+
+
+def stream_monthly_revenue_returns(spark, data_dir):
+    from basketwise.schema import RAW_SCHEMA
+    from basketwise.streaming import lines as sl
+    from basketwise.streaming.ledger import stream_source, table_glob
+
+    state = _state_dir(spark, data_dir, INVOICE_LINES, "monthly_revenue_returns")
+    sl.run_monthly_revenue_returns(stream_source(spark, table_glob(data_dir, INVOICE_LINES), RAW_SCHEMA), state)
+    return sl.monthly_revenue_returns_result(spark, state)
+
+
+def stream_new_customers_daily(spark, data_dir):
+    from basketwise.schema import RAW_SCHEMA
+    from basketwise.streaming import lines as sl
+    from basketwise.streaming.ledger import stream_source, table_glob
+
+    state = _state_dir(spark, data_dir, INVOICE_LINES, "new_customers_daily")
+    sl.run_new_customers(stream_source(spark, table_glob(data_dir, INVOICE_LINES), RAW_SCHEMA), state)
+    return sl.new_customers_result(spark, state)
+
+
+def stream_feed_to_raw(spark, data_dir):
+    from basketwise.sources.tables import INVOICE_FEED
+    from basketwise.streaming import feed as sf
+    from basketwise.streaming.ledger import stream_source, table_glob
+
+    state = _state_dir(spark, data_dir, INVOICE_FEED, "feed_to_raw")
+    sf.run_feed_to_raw(stream_source(spark, table_glob(data_dir, INVOICE_FEED), sf.FEED_SCHEMA), state)
+    return sf.feed_to_raw_result(spark, state)
+
+
+def stream_delivery_quality(spark, data_dir):
+    from basketwise.sources.tables import INVOICE_FEED
+    from basketwise.streaming import feed as sf
+    from basketwise.streaming.ledger import stream_source, table_glob
+
+    state = _state_dir(spark, data_dir, INVOICE_FEED, "delivery_quality")
+    sf.run_delivery_quality(stream_source(spark, table_glob(data_dir, INVOICE_FEED), sf.FEED_SCHEMA), state)
+    return sf.delivery_quality_result(spark, state)
+
+
+def stream_daily_sales_with_cutoff(spark, data_dir):
+    from basketwise.sources.tables import INVOICE_FEED
+    from basketwise.streaming import feed as sf
+    from basketwise.streaming.ledger import stream_source, table_glob
+
+    state = _state_dir(spark, data_dir, INVOICE_FEED, "daily_sales_with_cutoff")
+    sf.run_daily_sales_with_cutoff(stream_source(spark, table_glob(data_dir, INVOICE_FEED), sf.FEED_SCHEMA), state)
+    return sf.daily_sales_with_cutoff_result(spark, state)

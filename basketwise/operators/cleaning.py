@@ -16,10 +16,11 @@ from basketwise.functions import (
 from basketwise.schema import CLEAN_COLUMNS, LINE_COLUMNS, RAW_COLUMNS
 
 
-def conform_raw(df: DataFrame) -> DataFrame:
+def conform_raw(df: DataFrame, keep=()) -> DataFrame:
     """Select and type the eight raw columns in their fixed order.
 
-    A missing column raises an AnalysisException, as a load should.
+    ``keep`` names extra columns (such as delivery metadata) carried along
+    after them. A missing column raises an AnalysisException, as a load should.
     """
     return df.select(
         F.col("invoice").cast("string"),
@@ -30,6 +31,7 @@ def conform_raw(df: DataFrame) -> DataFrame:
         F.col("price").cast("decimal(12,4)"),
         F.col("customer_id").cast("string"),
         F.col("country").cast("string"),
+        *keep,
     )
 
 
@@ -89,15 +91,18 @@ def return_condition() -> F.Column:
     return (F.col("quantity") < 0) | is_cancelled(F.col("invoice"))
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """The 17-column clean layer: trimmed text, parsed times, revenue and flags."""
-    df = conform_raw(raw)
+def clean_lines(raw: DataFrame, keep=()) -> DataFrame:
+    """The 17-column clean layer: trimmed text, parsed times, revenue and flags.
+
+    ``keep`` names extra input columns appended unchanged after the 17.
+    """
+    df = conform_raw(raw, keep)
     df = normalize_text(df)
     df = parse_invoice_time(df)
     df = line_revenue(df)
     df = quality_flags(df)
     df = df.withColumn("is_valid_sales_row", _flag(valid_sale_condition()))
-    return df.select(*CLEAN_COLUMNS)
+    return df.select(*CLEAN_COLUMNS, *keep)
 
 
 def valid_sales(clean: DataFrame) -> DataFrame:
