@@ -444,3 +444,18 @@ def stream_daily_sales_with_cutoff(spark, data_dir):
     state = _state_dir(spark, data_dir, INVOICE_FEED, "daily_sales_with_cutoff")
     sf.run_daily_sales_with_cutoff(stream_source(spark, table_glob(data_dir, INVOICE_FEED), sf.FEED_SCHEMA), state)
     return sf.daily_sales_with_cutoff_result(spark, state)
+
+
+# -------------------------------------------------------------------- graph
+
+
+def copurchase_components(spark, data_dir):
+    from basketwise.operators import graph
+
+    return graph.copurchase_components(sales(spark, data_dir))
+
+
+def product_copurchase_rank(spark, data_dir):
+    from basketwise.operators import graph
+
+    return graph.product_copurchase_rank(sales(spark, data_dir))
