@@ -459,3 +459,24 @@ def product_copurchase_rank(spark, data_dir):
     from basketwise.operators import graph
 
     return graph.product_copurchase_rank(sales(spark, data_dir))
+
+
+# ------------------------------------------------------------------ learned
+
+
+def customer_kmeans_segments(spark, data_dir):
+    from basketwise.operators import learning
+
+    return learning.customer_kmeans_segments(sales(spark, data_dir))
+
+
+def churn_scores(spark, data_dir):
+    from basketwise.operators import learning
+
+    return learning.churn_scores(sales(spark, data_dir))
+
+
+def product_recommendations(spark, data_dir):
+    from basketwise.operators import learning
+
+    return learning.product_recommendations(sales(spark, data_dir))
