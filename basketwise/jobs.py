@@ -480,3 +480,26 @@ def product_recommendations(spark, data_dir):
     from basketwise.operators import learning
 
     return learning.product_recommendations(sales(spark, data_dir))
+
+
+# ----------------------------------------------------------- refresh, export
+
+
+def refresh_clean_layer(spark, data_dir):
+    from basketwise.plans.refresh import refresh_clean_layer as refresh
+
+    written = refresh(raw_lines(spark, data_dir), _run_dir(spark, data_dir, "layers"))
+    return spark.read.parquet(written.clean_path)
+
+
+def export_dashboard_marts(spark, data_dir):
+    from basketwise.plans.refresh import export_dashboard_marts as export
+
+    return export(spark, clean_layer(spark, data_dir), _run_dir(spark, data_dir, "layers"))
+
+
+def refresh_all(spark, data_dir):
+    from basketwise.plans.refresh import refresh_all as run
+    from basketwise.sources.tables import CSV_RECORDS
+
+    return run(spark, read_table(spark, data_dir, CSV_RECORDS), _run_dir(spark, data_dir, "pipeline"))
