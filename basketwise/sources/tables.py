@@ -1,10 +1,11 @@
 """Parquet tables: reading the shop's tables and publishing versioned outputs.
 
 A published table is a folder of versions. Each write goes to a new version
-folder; Spark's commit marks a finished version with ``_SUCCESS``, and readers
-take the newest finished version. A rerun or a restart after a failed write
-therefore never shows duplicate or half-written rows, and the previous
-version stays readable until the new one is complete.
+folder; once the data is fully written, a commit record naming the version
+is written under ``commits/``. Readers take the newest committed version. A
+rerun or a restart after a failed write therefore never shows duplicate or
+half-written rows, and the previous version stays readable until the new
+one is committed.
 """
 
 from __future__ import annotations
@@ -46,32 +47,34 @@ def new_version_name() -> str:
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir``; return its path."""
-    path = f"{table_dir.rstrip('/')}/{new_version_name()}"
+    """Write ``df`` as a new version of the table at ``table_dir`` and commit it.
+
+    Returns the version's data path.
+    """
+    base = table_dir.rstrip("/")
+    version = new_version_name()
+    path = f"{base}/{version}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
+        f"{base}/commits/{version}"
+    )
     return path
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest finished version, or None when there is none.
-
-    Listing uses Spark's binary-file source on the ``_SUCCESS`` markers, so
-    it works on any file system the session can read.
-    """
+    """Data path of the newest committed version, or None when there is none."""
+    base = table_dir.rstrip("/")
     try:
-        markers = (
-            spark.read.format("binaryFile")
-            .load(f"{table_dir.rstrip('/')}/v*/_SUCCESS")
-            .select("path")
-        )
-        rows = markers.orderBy(F.col("path").desc()).limit(1).collect()
-    except Exception as err:  # no version folder yet
+        commits = spark.read.text(f"{base}/commits/*")
+        row = commits.agg(F.max("value").alias("v")).first()
+    except Exception as err:  # no commit yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    if not rows:
+    if row is None or row["v"] is None:
         return None
-    return rows[0]["path"].rsplit("/", 1)[0]
+    return f"{base}/{row['v']}"
 
 
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", **options) -> DataFrame:
