@@ -27,8 +27,39 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean layer over the raw invoice lines (lazy)."""
-    return cl.clean_lines(spread(read_table(spark, data_dir, INVOICE_LINES)))
+    """The published clean table for the raw lines in ``data_dir``.
+
+    The clean layer is written once per version of the raw input (keyed by
+    the input file's path, size and modification time) and every mart reads
+    that table, so cleaning runs once per load rather than once per mart,
+    and mart scans get column pruning and pushed-down filters on stored
+    columns.
+    """
+    from basketwise.sources.tables import latest_version, write_version
+
+    table_dir = _input_dir(spark, data_dir, INVOICE_LINES, "clean_invoice_lines")
+    path = latest_version(spark, table_dir)
+    if path is None:
+        path = write_version(cl.clean_lines(spread(read_table(spark, data_dir, INVOICE_LINES))), table_dir)
+    return spark.read.parquet(path)
+
+
+def _input_dir(spark, data_dir, table, name):
+    """Work folder for a result derived from one input table, keyed by the
+    input file's path, size and modification time."""
+    import hashlib
+
+    from basketwise.config import workspace_dir
+
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    info = (
+        spark.read.format("binaryFile")
+        .load(path)
+        .select("path", "length", "modificationTime")
+        .first()
+    )
+    tag = hashlib.sha1(f"{info.path}|{info.length}|{info.modificationTime}".encode()).hexdigest()[:16]
+    return f"{workspace_dir(spark)}/inputs/{tag}/{name}"
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +107,14 @@ def return_lines(spark, data_dir):
 
 
 def unparseable_date_rows(spark, data_dir):
-    return cl.unparseable_date_rows(raw_lines(spark, data_dir))
+    """Quarantine of unreadable dates, written as its own table and returned."""
+    from basketwise.sources.tables import write_version
+
+    path = write_version(
+        cl.unparseable_date_rows(raw_lines(spark, data_dir)),
+        _input_dir(spark, data_dir, INVOICE_LINES, "unparseable_date_rows"),
+    )
+    return spark.read.parquet(path)
 
 
 def duplicate_line_report(spark, data_dir):
@@ -376,24 +414,9 @@ def reconcile_load(spark, data_dir):
 
 
 def _state_dir(spark, data_dir, table, name):
-    """State folder for a streaming job over one input table.
-
-    Keyed by the input file's path, size and modification time, so a rerun
-    over the same input resumes from its checkpoint and new input starts fresh.
-    """
-    import hashlib
-
-    from basketwise.config import workspace_dir
-
-    path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    info = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select("path", "length", "modificationTime")
-        .first()
-    )
-    tag = hashlib.sha1(f"{info.path}|{info.length}|{info.modificationTime}".encode()).hexdigest()[:16]
-    return f"{workspace_dir(spark)}/streams/{name}-{tag}"
+    """State folder for a streaming job over one input table: a rerun over the
+    same input resumes from its checkpoint, new input starts fresh."""
+    return _input_dir(spark, data_dir, table, f"stream_{name}")
 
 
 def stream_monthly_revenue_returns(spark, data_dir):
@@ -486,10 +509,13 @@ def product_recommendations(spark, data_dir):
 
 
 def refresh_clean_layer(spark, data_dir):
-    from basketwise.plans.refresh import refresh_clean_layer as refresh
+    """Rebuild the clean table the marts read (a new version) and the date quarantine."""
+    from basketwise.sources.tables import write_version
 
-    written = refresh(raw_lines(spark, data_dir), _run_dir(spark, data_dir, "layers"))
-    return spark.read.parquet(written.clean_path)
+    raw = raw_lines(spark, data_dir)
+    clean_path = write_version(cl.clean_lines(raw), _input_dir(spark, data_dir, INVOICE_LINES, "clean_invoice_lines"))
+    write_version(cl.unparseable_date_rows(raw), _input_dir(spark, data_dir, INVOICE_LINES, "unparseable_date_rows"))
+    return spark.read.parquet(clean_path)
 
 
 def export_dashboard_marts(spark, data_dir):

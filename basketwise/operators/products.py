@@ -61,18 +61,35 @@ def product_return_share(clean: DataFrame, exact: bool = False) -> DataFrame:
     """
     valid = F.col("is_valid_sales_row") == 1
     ret = return_condition()
-    agg = (
+    # Two levels instead of two conditional distinct counts: first per
+    # (code, invoice), then per code, where an invoice counts as an order of
+    # the kind it holds lines of. This avoids Spark's Expand, which would copy
+    # every line once per distinct aggregate.
+    per_invoice = (
         clean.filter(F.col("stock_code").isNotNull() & (valid | ret))
-        .groupBy("stock_code")
+        .groupBy("stock_code", "invoice")
         .agg(
-            F.max(F.when(valid, F.col("description"))).alias("product_description"),
-            F.sum(F.when(valid, F.col("quantity").cast("long"))).alias("sales_quantity"),
-            F.sum(F.when(valid, F.col("line_revenue"))).alias("sales_revenue"),
-            F.countDistinct(F.when(valid, F.col("invoice"))).alias("sales_orders"),
-            F.count(F.when(valid, F.lit(1))).alias("_sale_lines"),
+            F.max(F.when(valid, F.col("description"))).alias("_d"),
+            F.sum(F.when(valid, F.col("quantity").cast("long"))).alias("_sq"),
+            F.sum(F.when(valid, F.col("line_revenue"))).alias("_sr"),
+            F.count(F.when(valid, F.lit(1))).alias("_sl"),
             F.sum(F.when(ret, _abs_quantity())).alias("_rq"),
             F.sum(F.when(ret, F.col("line_revenue"))).alias("_rv"),
-            F.countDistinct(F.when(ret, F.col("invoice"))).alias("return_orders"),
+            F.count(F.when(ret, F.lit(1))).alias("_rl"),
+        )
+    )
+    has_invoice = F.col("invoice").isNotNull()
+    agg = (
+        per_invoice.groupBy("stock_code")
+        .agg(
+            F.max("_d").alias("product_description"),
+            F.sum("_sq").alias("sales_quantity"),
+            F.sum("_sr").alias("sales_revenue"),
+            F.count(F.when(has_invoice & (F.col("_sl") > 0), F.lit(1))).alias("sales_orders"),
+            F.sum("_sl").alias("_sale_lines"),
+            F.sum("_rq").alias("_rq"),
+            F.sum("_rv").alias("_rv"),
+            F.count(F.when(has_invoice & (F.col("_rl") > 0), F.lit(1))).alias("return_orders"),
         )
         .filter(F.col("_sale_lines") > 0)
     )

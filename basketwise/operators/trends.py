@@ -13,16 +13,25 @@ def _zero_money():
 
 
 def monthly_revenue_returns(clean: DataFrame, exact: bool = False) -> DataFrame:
-    """Per invoice month (NULL month included): sales and returns in one pass."""
+    """Per invoice month (NULL month included): sales and returns in one pass.
+
+    Lines are first summed per (month, invoice), then per month, so the two
+    distinct-invoice counts need no row expansion.
+    """
     valid = F.col("is_valid_sales_row") == 1
     ret = return_condition()
-    out = clean.groupBy("invoice_month").agg(
-        F.coalesce(F.sum(F.when(valid, F.col("line_revenue"))), _zero_money()).alias("sales_revenue"),
-        F.countDistinct(F.when(valid, F.col("invoice"))).alias("sales_orders"),
-        F.abs(F.coalesce(F.sum(F.when(ret, F.col("line_revenue"))), _zero_money())).alias(
-            "returned_value"
-        ),
-        F.countDistinct(F.when(ret, F.col("invoice"))).alias("return_orders"),
+    per_invoice = clean.groupBy("invoice_month", "invoice").agg(
+        F.sum(F.when(valid, F.col("line_revenue"))).alias("_sr"),
+        F.count(F.when(valid, F.lit(1))).alias("_sl"),
+        F.sum(F.when(ret, F.col("line_revenue"))).alias("_rv"),
+        F.count(F.when(ret, F.lit(1))).alias("_rl"),
+    )
+    has_invoice = F.col("invoice").isNotNull()
+    out = per_invoice.groupBy("invoice_month").agg(
+        F.coalesce(F.sum("_sr"), _zero_money()).alias("sales_revenue"),
+        F.count(F.when(has_invoice & (F.col("_sl") > 0), F.lit(1))).alias("sales_orders"),
+        F.abs(F.coalesce(F.sum("_rv"), _zero_money())).alias("returned_value"),
+        F.count(F.when(has_invoice & (F.col("_rl") > 0), F.lit(1))).alias("return_orders"),
     )
     money = (lambda c: F.col(c)) if exact else (lambda c: to_double(F.col(c)).alias(c))
     return out.select(
@@ -144,19 +153,28 @@ def customer_return_summary(clean: DataFrame) -> DataFrame:
     valid = F.col("is_valid_sales_row") == 1
     ret = return_condition()
     qty = F.col("quantity").cast("long")
-    agg = (
+    per_invoice = (
         clean.filter(F.col("customer_id").isNotNull() & (valid | ret))
-        .groupBy("customer_id")
+        .groupBy("customer_id", "invoice")
         .agg(
-            F.coalesce(F.sum(F.when(valid, qty)), F.lit(0).cast("long")).alias("sales_quantity"),
-            F.coalesce(F.sum(F.when(valid, F.col("line_revenue"))), _zero_money()).alias("_sr"),
-            F.countDistinct(F.when(valid, F.col("invoice"))).alias("sales_orders"),
-            F.count(F.when(ret, F.lit(1))).alias("_ret_lines"),
+            F.sum(F.when(valid, qty)).alias("_sq"),
+            F.sum(F.when(valid, F.col("line_revenue"))).alias("_sr"),
+            F.count(F.when(valid, F.lit(1))).alias("_sl"),
             F.sum(F.when(ret, F.abs(qty))).alias("_rq"),
             F.sum(F.when(ret, F.col("line_revenue"))).alias("_rv"),
-            F.countDistinct(F.when(ret, F.col("invoice"))).alias("return_orders"),
+            F.count(F.when(ret, F.lit(1))).alias("_rl"),
         )
     )
+    has_invoice = F.col("invoice").isNotNull()
+    agg = per_invoice.groupBy("customer_id").agg(
+        F.coalesce(F.sum("_sq"), F.lit(0).cast("long")).alias("sales_quantity"),
+        F.coalesce(F.sum("_sr"), _zero_money()).alias("_sr"),
+        F.count(F.when(has_invoice & (F.col("_sl") > 0), F.lit(1))).alias("sales_orders"),
+        F.sum("_rl").alias("_ret_lines"),
+        F.sum("_rq").alias("_rq"),
+        F.sum("_rv").alias("_rv"),
+        F.count(F.when(has_invoice & (F.col("_rl") > 0), F.lit(1))).alias("return_orders"),
+    )
     has_ret = F.col("_ret_lines") > 0
     rq = F.when(has_ret, F.col("_rq")).otherwise(F.lit(0).cast("long"))
     rv = F.when(has_ret, F.abs(F.col("_rv"))).otherwise(_zero_money())
