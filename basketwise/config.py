@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,16 @@ def workspace_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df):
-    """Reliable, eager checkpoint that cuts lineage (never a local checkpoint)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` as a Parquet table in the shared checkpoint
+    folder and reading it back.
+
+    The input is computed once (``DataFrame.checkpoint`` computes it twice
+    unless cached), the copy is reliable storage that survives executor loss,
+    and the read-back has a fixed partitioning, so anything sampled from it
+    (such as range bounds) is the same whenever a stage is recomputed.
+    """
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{base}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
