@@ -24,18 +24,41 @@ def _abs_quantity():
     return F.abs(F.col("quantity").cast("long"))
 
 
+def greatest_description(lines: DataFrame) -> DataFrame:
+    """(stock_code, product_description): the greatest non-NULL description per code.
+
+    Spark cannot hash-aggregate a string maximum (it would sort every line),
+    so the lines are first reduced to distinct (code, description) pairs by a
+    hash aggregation, and the greatest pair per code is picked by a window
+    over that small table.
+    """
+    pairs = (
+        lines.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
+        .select("stock_code", "description")
+        .distinct()
+    )
+    w = Window.partitionBy("stock_code").orderBy(F.col("description").desc())
+    return (
+        pairs.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .select("stock_code", F.col("description").alias("product_description"))
+    )
+
+
 def product_sales(sales: DataFrame, exact: bool = False) -> DataFrame:
     """Per non-NULL stock_code: greatest description, units, revenue, distinct orders."""
-    out = (
+    numbers = (
         sales.filter(F.col("stock_code").isNotNull())
         .groupBy("stock_code")
         .agg(
-            F.max("description").alias("product_description"),
             F.sum(F.col("quantity").cast("long")).alias("sales_quantity"),
             F.sum("line_revenue").alias("sales_revenue"),
             F.countDistinct("invoice").alias("sales_orders"),
         )
     )
+    out = numbers.join(greatest_description(sales), "stock_code", "left").select(
+        "stock_code", "product_description", "sales_quantity", "sales_revenue", "sales_orders"
+    )
     return out if exact else out.withColumn("sales_revenue", to_double(F.col("sales_revenue")))
 
 
@@ -69,7 +92,6 @@ def product_return_share(clean: DataFrame, exact: bool = False) -> DataFrame:
         clean.filter(F.col("stock_code").isNotNull() & (valid | ret))
         .groupBy("stock_code", "invoice")
         .agg(
-            F.max(F.when(valid, F.col("description"))).alias("_d"),
             F.sum(F.when(valid, F.col("quantity").cast("long"))).alias("_sq"),
             F.sum(F.when(valid, F.col("line_revenue"))).alias("_sr"),
             F.count(F.when(valid, F.lit(1))).alias("_sl"),
@@ -82,7 +104,6 @@ def product_return_share(clean: DataFrame, exact: bool = False) -> DataFrame:
     agg = (
         per_invoice.groupBy("stock_code")
         .agg(
-            F.max("_d").alias("product_description"),
             F.sum("_sq").alias("sales_quantity"),
             F.sum("_sr").alias("sales_revenue"),
             F.count(F.when(has_invoice & (F.col("_sl") > 0), F.lit(1))).alias("sales_orders"),
@@ -92,6 +113,7 @@ def product_return_share(clean: DataFrame, exact: bool = False) -> DataFrame:
             F.count(F.when(has_invoice & (F.col("_rl") > 0), F.lit(1))).alias("return_orders"),
         )
         .filter(F.col("_sale_lines") > 0)
+        .join(greatest_description(clean.filter(valid)), "stock_code", "left")
     )
     rq = F.coalesce(F.col("_rq"), F.lit(0).cast("long"))
     rv = F.coalesce(F.abs(F.col("_rv")), _zero_money())
