@@ -42,9 +42,21 @@ def normalize_text(df: DataFrame, cols=("description", "customer_id")) -> DataFr
     )
 
 
-def parse_invoice_time(df: DataFrame) -> DataFrame:
-    """Add invoice_datetime (no zone), invoice_date and invoice_month (first day)."""
-    ts = parse_invoice_datetime(F.col("invoice_date_text"))
+def parse_invoice_time(df: DataFrame, on_error: str = "null") -> DataFrame:
+    """Add invoice_datetime (no zone), invoice_date and invoice_month (first day).
+
+    Unreadable text gives NULL (``on_error="null"``, the default) or fails the
+    job when it is evaluated (``on_error="fail"``); NULL text is always NULL.
+    """
+    text = F.col("invoice_date_text")
+    ts = parse_invoice_datetime(text)
+    if on_error == "fail":
+        ts = F.when(
+            text.isNotNull() & ts.isNull(),
+            F.raise_error(F.concat(F.lit("unreadable invoice time: "), text)).cast("timestamp_ntz"),
+        ).otherwise(ts)
+    elif on_error != "null":
+        raise ValueError("on_error must be 'null' or 'fail'")
     return (
         df.withColumn("invoice_datetime", ts)
         .withColumn("invoice_date", F.col("invoice_datetime").cast("date"))

@@ -26,6 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_relation(spark: SparkSession, name: str, url: str | None = None, **jdbc_options) -> DataFrame:
+    """A named table or view: from the session catalog, or over JDBC when ``url`` is given."""
+    if url is None:
+        return spark.table(name)
+    from basketwise.sources.jdbc import read_jdbc
+
+    return read_jdbc(spark, url, name, properties=jdbc_options or None)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 

@@ -85,3 +85,26 @@ def test_duplicate_report_counts_null_rows(spark):
 def test_entity_counts_empty_is_zero(spark):
     empty = cl.valid_sales(cl.clean_lines(spark.createDataFrame([], RAW_SCHEMA)))
     assert tuple(qa.entity_counts(empty).first()) == (0, 0, 0, 0)
+
+
+def test_strict_parsing_fails_on_unreadable_text(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("1/2/24 3:04",), (None,)], "invoice_date_text string")
+    assert cl.parse_invoice_time(ok, on_error="fail").count() == 2
+    bad = spark.createDataFrame([("2/30/11 8:00",)], "invoice_date_text string")
+    with pytest.raises(Exception):
+        cl.parse_invoice_time(bad, on_error="fail").collect()
+
+
+def test_csv_files_on_disk(spark, tmp_path):
+    from basketwise.sources.csv_exports import read_transactions_csv
+
+    # A made-up two-line export in Latin-1 with a quoted comma.
+    text = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+    text += '5,A,"CAFÉ MUG, BLUE",2,1/2/24 3:04,1.5,9,X\n'
+    (tmp_path / "e.csv").write_bytes(text.encode("latin-1"))
+    loaded, rejected = read_transactions_csv(spark, str(tmp_path / "e.csv"))
+    rows = loaded.collect()
+    assert rejected.count() == 0 and len(rows) == 1
+    assert rows[0].description == "CAFÉ MUG, BLUE" and rows[0].quantity == 2
