@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwise.config import checkpoint
+
 DEFAULT_BLOCK_SIZE = 512
 
 
@@ -52,38 +54,30 @@ def item_pairs(
     """
     cols = [basket, code, *attrs]
     blocked = _blocked(items.filter(F.col(code).isNotNull()).select(*cols), basket, code, block_size)
-    a = blocked.select(
-        F.col(basket),
-        "_lo",
-        "_hi",
-        F.col("_blk").alias("_ab"),
-        *[F.col(c).alias(f"{c}_1") for c in (code, *attrs)],
-    )
-    b = blocked.select(
-        F.col(basket).alias("_b_basket"),
-        F.col("_lo").alias("_b_lo"),
-        F.col("_hi").alias("_b_hi"),
-        F.col("_blk").alias("_bb"),
-        *[F.col(c).alias(f"{c}_2") for c in (code, *attrs)],
-    )
-    c = F.col
+    # Both sides are the same plan, so Spark shuffles the blocked items once
+    # and reuses that exchange for the other side of the self-join.
+    a, b = blocked.alias("a"), blocked.alias("b")
+
+    def c(side, name):
+        return F.col(f"{side}.{name}")
+
     cond = (
-        (c(basket) == c("_b_basket"))
-        & (c("_lo") == c("_b_lo"))
-        & (c("_hi") == c("_b_hi"))
-        & (c(f"{code}_1") < c(f"{code}_2"))
+        (c("a", basket) == c("b", basket))
+        & (c("a", "_lo") == c("b", "_lo"))
+        & (c("a", "_hi") == c("b", "_hi"))
+        & (c("a", code) < c("b", code))
         & (
-            ((c("_ab") == c("_lo")) & (c("_bb") == c("_hi")))
-            | ((c("_ab") == c("_hi")) & (c("_bb") == c("_lo")))
+            ((c("a", "_blk") == c("a", "_lo")) & (c("b", "_blk") == c("a", "_hi")))
+            | ((c("a", "_blk") == c("a", "_hi")) & (c("b", "_blk") == c("a", "_lo")))
         )
     )
     pairs = a.join(b, cond)
     return pairs.select(
-        basket,
-        f"{code}_1",
-        *[f"{c}_1" for c in attrs],
-        f"{code}_2",
-        *[f"{c}_2" for c in attrs],
+        c("a", basket).alias(basket),
+        c("a", code).alias(f"{code}_1"),
+        *[c("a", x).alias(f"{x}_1") for x in attrs],
+        c("b", code).alias(f"{code}_2"),
+        *[c("b", x).alias(f"{x}_2") for x in attrs],
     )
 
 
@@ -108,8 +102,10 @@ def product_pairs(counts: DataFrame, max_rank: int = 100) -> DataFrame:
     The rank of a count is 1 + the number of pairs with a larger count. Only
     counts at or above the ``max_rank``-th largest count can qualify, and
     fewer than ``max_rank`` pairs lie strictly above it, so the histogram of
-    qualifying counts has at most ``max_rank`` rows and is broadcast.
+    qualifying counts has at most ``max_rank`` rows and is broadcast. The
+    counts are written once, as they are read twice.
     """
+    counts = checkpoint(counts)
     cutoff = (
         counts.select("times_bought_together")
         .orderBy(F.col("times_bought_together").desc())

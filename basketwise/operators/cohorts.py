@@ -61,16 +61,13 @@ def _retention_cells(activity: DataFrame, keys) -> DataFrame:
 def cohort_retention(activity: DataFrame) -> DataFrame:
     """Share of each monthly cohort active in each month number (2 places).
 
-    Cohort sizes come from the same activity table (month number 1 rows);
-    a cohort size table has one row per calendar month, so it is broadcast.
+    Every customer is active in their cohort month, so a cohort's size is
+    its month-number-1 cell; no second pass over the activity is needed.
+    The size table has one row per calendar month and is broadcast.
     """
     cells = _retention_cells(activity.filter(F.col("cohort_month").isNotNull()), [])
-    sizes = (
-        activity.filter(F.col("cohort_month").isNotNull())
-        .select("customer_id", "cohort_month")
-        .distinct()
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_customers"))
+    sizes = cells.filter(F.col("cohort_month_number") == 1).select(
+        "cohort_month", F.col("retained_customers").alias("cohort_customers")
     )
     return cells.join(F.broadcast(sizes), "cohort_month").select(
         "cohort_month",
@@ -110,11 +107,8 @@ def segment_cohort_retention(activity: DataFrame, segments: DataFrame) -> DataFr
     cells = _retention_cells(
         tagged.filter(F.col("cohort_month_number").isNotNull()), ["customer_segment"]
     )
-    sizes = (
-        tagged.select("customer_id", "customer_segment", "cohort_month")
-        .distinct()
-        .groupBy("customer_segment", "cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_customers"))
+    sizes = cells.filter(F.col("cohort_month_number") == 1).select(
+        "customer_segment", "cohort_month", F.col("retained_customers").alias("cohort_customers")
     )
     return cells.join(sizes, ["customer_segment", "cohort_month"]).select(
         "customer_segment",
