@@ -23,7 +23,10 @@ def compose(name: str) -> str:
     """Full DuckDB statement for a query: the clean-layer CTEs, then its body."""
     clean = (PACKAGE / "operators" / "clean_layer.sql").read_text().strip()
     body = sql_files()[name].read_text().strip()
-    if body[:4].upper() == "WITH":
+    head = body[:14].upper()
+    if head.startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {clean},\n{body[14:].lstrip()}"
+    if head.startswith("WITH"):
         return f"WITH {clean},\n{body[4:].lstrip()}"
     return f"WITH {clean}\n{body}"
 
