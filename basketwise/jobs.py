@@ -50,15 +50,10 @@ def _input_dir(spark, data_dir, table, name):
     import hashlib
 
     from basketwise.config import workspace_dir
+    from basketwise.sources.tables import file_signature
 
-    path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    info = (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select("path", "length", "modificationTime")
-        .first()
-    )
-    tag = hashlib.sha1(f"{info.path}|{info.length}|{info.modificationTime}".encode()).hexdigest()[:16]
+    signature = file_signature(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    tag = hashlib.sha1(signature.encode()).hexdigest()[:16]
     return f"{workspace_dir(spark)}/inputs/{tag}/{name}"
 
 

@@ -1,11 +1,12 @@
 """Parquet tables: reading the shop's tables and publishing versioned outputs.
 
 A published table is a folder of versions. Each write goes to a new version
-folder; once the data is fully written, a commit record naming the version
-is written under ``commits/``. Readers take the newest committed version. A
-rerun or a restart after a failed write therefore never shows duplicate or
+folder, and Spark's output committer marks a complete version with a
+``_SUCCESS`` file. Readers take the newest complete version. A rerun or a
+restart after a failed write therefore never shows duplicate or
 half-written rows, and the previous version stays readable until the new
-one is committed.
+one is complete. Listing uses the Hadoop FileSystem of the session, so it
+works on any storage Spark can write to.
 """
 
 from __future__ import annotations
@@ -56,34 +57,40 @@ def new_version_name() -> str:
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new version of the table at ``table_dir`` and commit it.
-
-    Returns the version's data path.
-    """
-    base = table_dir.rstrip("/")
-    version = new_version_name()
-    path = f"{base}/{version}"
+    """Write ``df`` as a new version of the table at ``table_dir``; return its path."""
+    path = f"{table_dir.rstrip('/')}/{new_version_name()}"
     df.write.format(fmt).options(**options).mode("errorifexists").save(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(
-        f"{base}/commits/{version}"
-    )
     return path
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def file_signature(spark: SparkSession, path: str) -> str:
+    """'path|length|modification time' of a file, to key results derived from it."""
+    fs, hpath = _filesystem(spark, path)
+    status = fs.getFileStatus(hpath)
+    return f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Data path of the newest committed version, or None when there is none."""
+    """Path of the newest complete version, or None when there is none."""
     base = table_dir.rstrip("/")
-    try:
-        commits = spark.read.text(f"{base}/commits/*")
-        row = commits.agg(F.max("value").alias("v")).first()
-    except Exception as err:  # no commit yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    if row is None or row["v"] is None:
+    fs, hpath = _filesystem(spark, base)
+    if not fs.exists(hpath):
         return None
-    return f"{base}/{row['v']}"
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
+        reverse=True,
+    )
+    jvm = spark.sparkContext._jvm
+    for name in names:
+        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS")):
+            return f"{base}/{name}"
+    return None
 
 
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", **options) -> DataFrame:
