@@ -10,6 +10,7 @@ is cut or sampled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -182,23 +183,44 @@ def pair_association_rules(sales: DataFrame, min_together: int = 10, block_size:
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.02) -> DataFrame:
     """Every set of codes bought together in at least ``min_support`` of invoices.
 
-    Uses Spark ML's parallel FP-growth on the invoices' code sets; counts
-    are exact. Baskets are the distinct non-NULL codes of each invoice.
+    Uses Spark ML's parallel FP-growth; counts are exact. Baskets are the
+    distinct non-NULL codes of each invoice. Codes below the support
+    threshold can belong to no frequent set, so they are removed before the
+    baskets are gathered: each basket array then holds at most the frequent
+    codes, of which there are at most (mean basket size / min_support),
+    however large any single invoice is.
     """
     from pyspark.ml.fpm import FPGrowth
 
+    items = code_baskets(sales)
+    total = items.agg(F.countDistinct("invoice").alias("n")).first()["n"]
+    if total == 0:
+        return sales.sparkSession.createDataFrame(
+            [], "items array<string>, size int, support_invoices bigint, support double"
+        )
+    min_count = math.ceil(min_support * total)
+    frequent = (
+        items.groupBy("stock_code")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") >= min_count)
+        .select("stock_code")
+    )
     baskets = (
-        code_baskets(sales)
+        items.join(frequent, "stock_code", "left_semi")
         .groupBy("invoice")
         .agg(F.collect_list("stock_code").alias("items"))
     )
-    total = baskets.count()
-    if total == 0:
+    # FP-growth's threshold is a fraction of the baskets it is given; baskets
+    # left empty by the filter are absent, so rescale to the full count.
+    kept = baskets.count()
+    if kept == 0:
         return sales.sparkSession.createDataFrame(
             [], "items array<string>, size int, support_invoices bigint, support double"
         )
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_count - 0.5) / kept), minConfidence=1.0).fit(
+        baskets
+    )
+    sets = model.freqItemsets.filter(F.col("freq") >= min_count)
     return sets.select(
         F.array_sort("items").alias("items"),
         F.size("items").cast("int").alias("size"),

@@ -166,12 +166,11 @@ def duplicate_line_report(raw: DataFrame) -> DataFrame:
 def description_conflicts(clean: DataFrame) -> DataFrame:
     """(code, description) rows of codes sold or returned under several descriptions.
 
-    Two aggregations: lines per (code, description), then the number of
-    descriptions per code, attached with a window partitioned by code; a code
-    has few descriptions, so that partition stays small whatever the line count.
+    Lines are counted per (code, description); the number of descriptions per
+    code comes from a second aggregation joined back on the code. A join
+    (unlike a window) can be split by adaptive skew handling when one code
+    has very many descriptions.
     """
-    from pyspark.sql import Window
-
     per_desc = (
         clean.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
         .groupBy("stock_code", "description")
@@ -181,9 +180,12 @@ def description_conflicts(clean: DataFrame) -> DataFrame:
             F.max("invoice_date").alias("last_seen_date"),
         )
     )
-    n_desc = F.count(F.lit(1)).over(Window.partitionBy("stock_code"))
-    return (
-        per_desc.withColumn("n_desc", n_desc)
-        .filter(F.col("n_desc") >= 2)
-        .select("stock_code", "description", "lines", "first_seen_date", "last_seen_date")
+    split = (
+        per_desc.groupBy("stock_code")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2)
+        .select("stock_code")
+    )
+    return per_desc.join(split, "stock_code", "left_semi").select(
+        "stock_code", "description", "lines", "first_seen_date", "last_seen_date"
     )

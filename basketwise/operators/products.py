@@ -29,19 +29,18 @@ def greatest_description(lines: DataFrame) -> DataFrame:
 
     Spark cannot hash-aggregate a string maximum (it would sort every line),
     so the lines are first reduced to distinct (code, description) pairs by a
-    hash aggregation, and the greatest pair per code is picked by a window
-    over that small table.
+    hash aggregation; the maximum is then taken over those few pairs, with
+    partial aggregation before the shuffle on the code.
     """
     pairs = (
         lines.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
-        .select("stock_code", "description")
-        .distinct()
+        .groupBy("stock_code", "description")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    w = Window.partitionBy("stock_code").orderBy(F.col("description").desc())
-    return (
-        pairs.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select("stock_code", F.col("description").alias("product_description"))
+    # Referring to the count keeps the optimiser from folding the pair
+    # aggregation into the maximum.
+    return pairs.groupBy("stock_code").agg(
+        F.max(F.when(F.col("_n") > 0, F.col("description"))).alias("product_description")
     )
 
 

@@ -129,3 +129,29 @@ def tile_of_position(position: Column, total: Column, tiles: int) -> Column:
     first = F.floor(position / (q + F.lit(1))).cast("long") + F.lit(1)
     rest = r + F.floor((position - big) / F.greatest(q, F.lit(1))).cast("long") + F.lit(1)
     return F.when(position < big, first).otherwise(rest).cast("int")
+
+
+def with_running_max_before(
+    df: DataFrame,
+    order: Sequence[Column],
+    value_col: str,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the greatest ``value_col`` over all rows strictly before each row.
+
+    Same scheme as the running sum: a window inside each range partition, and
+    the maximum of all earlier partitions from the one-row-per-partition table.
+    NULL when no earlier row has a value.
+    """
+    ranged = _ranged(df, order, num_partitions)
+    w_local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_max", F.max(value_col).over(w_local))
+    stats = ranged.groupBy(_PID).agg(F.max(value_col).alias("_m"))
+    w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_prev_max", F.max("_m").over(w)).select(_PID, "_prev_max")
+    return (
+        local.join(F.broadcast(stats), _PID)
+        .withColumn(out_col, F.greatest("_prev_max", "_local_max"))
+        .drop(_PID, "_local_max", "_prev_max")
+    )

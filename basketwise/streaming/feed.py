@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from basketwise.operators.cleaning import clean_lines
 from basketwise.operators.feed import FEED_OUTPUT, merge_feed_deliveries
+from basketwise.operators.ranking import with_running_max_before
 from basketwise.schema import RAW_COLUMNS
 from basketwise.streaming.ledger import (
     latest_per_key,
@@ -165,9 +166,9 @@ def cutoff_batch(
     first = Window.partitionBy("file_name").orderBy("delivered_at", "delivery_id")
     used_now = fresh.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
     prior_mark = used_before.agg(F.max("max_event").alias("_prior"))
-    order = Window.orderBy("delivered_at", "delivery_id").rowsBetween(Window.unboundedPreceding, -1)
+    order = [F.col("delivered_at").asc(), F.col("delivery_id").asc()]
     marks = (
-        used_now.withColumn("_run", F.max("max_event").over(order))
+        with_running_max_before(used_now, order, "max_event", "_run")
         .crossJoin(F.broadcast(prior_mark))
         .select("delivery_id", F.greatest("_run", "_prior").alias("mark"))
     )

@@ -43,3 +43,15 @@ def test_tiles_match_ntile(spark, n):
         F.ntile(5).over(Window.orderBy("id")).alias("nt"),
     )
     assert got.filter(F.col("t") != F.col("nt")).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_running_max_before_matches_window(spark, tied, parts):
+    from basketwise.operators.ranking import with_running_max_before
+
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = with_running_max_before(tied.withColumn("x", F.col("w") * F.col("v")), order, "x", "m", parts)
+    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    want = tied.withColumn("x", F.col("w") * F.col("v")).withColumn("m2", F.max("x").over(w))
+    joined = got.join(want.select("id", "m2"), "id")
+    assert joined.filter(~F.col("m").eqNullSafe(F.col("m2"))).count() == 0
