@@ -41,14 +41,16 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives in many file splits and is returned unchanged. A
     table stored as a few large row groups would otherwise run all its
-    row-level cleaning in a few tasks; it is spread by a hash of the whole
-    row instead (deterministic, so a retried task sees the same rows, and
-    without the sort a round-robin split needs for that).
+    row-level cleaning in a few tasks; its rows are spread by a hash of their
+    position in the scan instead. Identical copies of a row therefore still
+    land in different partitions, the hash reads no data column (so column
+    pruning still reaches the scan), and a file split always yields its rows
+    in the same order, so a retried task sends each row to the same place.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, F.xxhash64(*df.columns))
+    return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
 
 
 def new_version_name() -> str:
