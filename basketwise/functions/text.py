@@ -14,6 +14,12 @@ def trim_spaces_to_null(col: Column) -> Column:
     return F.when(trimmed == F.lit(""), F.lit(None).cast("string")).otherwise(trimmed)
 
 
-def is_cancelled(invoice: Column) -> Column:
-    """True when the invoice number starts with C or c (a cancellation)."""
-    return F.substring(invoice, 1, 1).isin("C", "c")
+# Invoice numbers of cancellations start with this letter, in either case.
+CANCEL_PREFIX = "C"
+
+
+def is_cancelled(invoice: Column, prefix: str = CANCEL_PREFIX) -> Column:
+    """True when the invoice number starts with the cancellation prefix, in either case."""
+    if len(prefix) == 1:
+        return F.substring(invoice, 1, 1).isin(prefix.upper(), prefix.lower())
+    return F.lower(F.substring(invoice, 1, len(prefix))) == F.lit(prefix.lower())

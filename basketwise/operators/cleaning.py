@@ -16,12 +16,16 @@ from basketwise.functions import (
 from basketwise.schema import CLEAN_COLUMNS, LINE_COLUMNS, RAW_COLUMNS
 
 
-def conform_raw(df: DataFrame, keep=()) -> DataFrame:
+def conform_raw(df: DataFrame, keep=(), column_map=None) -> DataFrame:
     """Select and type the eight raw columns in their fixed order.
 
-    ``keep`` names extra columns (such as delivery metadata) carried along
-    after them. A missing column raises an AnalysisException, as a load should.
+    ``column_map`` renames source columns to raw names first (for example
+    ``schema.CSV_HEADER_TO_RAW``); other columns are dropped. ``keep`` names
+    extra columns (such as delivery metadata) carried along after them. A
+    missing column raises an AnalysisException, as a load should.
     """
+    if column_map:
+        df = df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in column_map.items()], *keep)
     return df.select(
         F.col("invoice").cast("string"),
         F.col("stock_code").cast("string"),
@@ -73,10 +77,10 @@ def _flag(cond) -> F.Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
-def quality_flags(df: DataFrame) -> DataFrame:
+def quality_flags(df: DataFrame, cancel_prefix: str = "C") -> DataFrame:
     """Add the four 0/1 problem flags; a NULL tested value gives 0."""
     return (
-        df.withColumn("is_cancelled_invoice", _flag(is_cancelled(F.col("invoice"))))
+        df.withColumn("is_cancelled_invoice", _flag(is_cancelled(F.col("invoice"), cancel_prefix)))
         .withColumn("is_negative_quantity", _flag(F.col("quantity") < 0))
         .withColumn("is_zero_or_negative_price", _flag(F.col("price") <= 0))
         .withColumn(

@@ -108,3 +108,15 @@ def test_csv_files_on_disk(spark, tmp_path):
     rows = loaded.collect()
     assert rejected.count() == 0 and len(rows) == 1
     assert rows[0].description == "CAFÉ MUG, BLUE" and rows[0].quantity == 2
+
+
+def test_conform_raw_by_header_names(spark):
+    from basketwise.schema import CSV_HEADER_TO_RAW
+
+    df = spark.createDataFrame(
+        [("7", "A", "x", "2", "1/2/24 3:04", "1.5", "9", "X", "web")],
+        "`Customer ID` string, StockCode string, Description string, Quantity string, InvoiceDate string, "
+        "Price string, Invoice string, Country string, Channel string",
+    )
+    row = cl.conform_raw(df, column_map=CSV_HEADER_TO_RAW).first()
+    assert tuple(row) == ("9", "A", "x", 2, "1/2/24 3:04", Decimal("1.5000"), "7", "X")
