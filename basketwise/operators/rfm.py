@@ -58,11 +58,11 @@ def customer_metrics(sales: DataFrame, exact: bool = False) -> DataFrame:
     return out
 
 
-def _score(df: DataFrame, order: Sequence[Column], name: str, tiles: int) -> DataFrame:
-    ranked = with_global_position(df, order, position_col="_pos", total_col="_total")
-    return ranked.withColumn(name, tile_of_position(F.col("_pos"), F.col("_total"), tiles)).drop(
-        "_pos", "_total"
-    )
+def _score(base: DataFrame, order: Sequence[Column], name: str, tiles: int) -> DataFrame:
+    """(customer_id, score) for one metric order, computed from ``base`` alone."""
+    keys = base.select("customer_id", *[c for c in ("recency_days", "frequency", "monetary")])
+    ranked = with_global_position(keys, order, position_col="_pos", total_col="_total")
+    return ranked.select("customer_id", tile_of_position(F.col("_pos"), F.col("_total"), tiles).alias(name))
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
@@ -71,14 +71,15 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
     Orders: recency descending with NULL first, frequency ascending, exact
     monetary ascending; ties always broken by customer_id in binary order.
     The metrics are checkpointed once so every range sampling sees the same
-    input; each score is then three narrow steps and one range shuffle.
+    input; the three scores are independent range-partitioned positions over
+    that copy, joined back on customer_id.
     """
     base = checkpoint(metrics)
     cid = F.col("customer_id").asc()
-    scored = _score(base, [F.col("recency_days").desc_nulls_first(), cid], "recency_score", tiles)
-    scored = _score(scored, [F.col("frequency").asc(), cid], "frequency_score", tiles)
-    scored = _score(scored, [F.col("monetary").asc(), cid], "monetary_score", tiles)
-    return scored
+    r = _score(base, [F.col("recency_days").desc_nulls_first(), cid], "recency_score", tiles)
+    f = _score(base, [F.col("frequency").asc(), cid], "frequency_score", tiles)
+    m = _score(base, [F.col("monetary").asc(), cid], "monetary_score", tiles)
+    return base.join(r, "customer_id").join(f, "customer_id").join(m, "customer_id")
 
 
 def _in(col: Column, bounds) -> Column:
