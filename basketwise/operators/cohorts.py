@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwise.functions import mean_of_hundredths, pct_half_up, pct_hundredths, to_double
+from basketwise.functions import mean_of_hundredths, pct_half_up, to_double
 
 
 def _month_number(purchase, cohort):
@@ -186,16 +186,3 @@ def new_vs_returning_revenue(sales: DataFrame) -> DataFrame:
         ),
     )
 
-
-__all__ = [
-    "customer_active_months",
-    "customer_cohorts",
-    "cohort_activity",
-    "cohort_sizes",
-    "cohort_retention",
-    "retention_curve",
-    "segment_cohort_retention",
-    "cohort_revenue",
-    "new_vs_returning_revenue",
-    "pct_hundredths",
-]

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 from basketwise.operators.cleaning import clean_lines
 from basketwise.operators.feed import FEED_OUTPUT, merge_feed_deliveries
 from basketwise.operators.ranking import with_running_max_before
-from basketwise.schema import RAW_COLUMNS
 from basketwise.streaming.ledger import (
     latest_per_key,
     ledger_before,
