@@ -357,10 +357,21 @@ def frequent_itemsets(spark, data_dir):
 
 
 def merge_feed_deliveries(spark, data_dir):
-    from basketwise.operators import feed as fd
-    from basketwise.sources.tables import INVOICE_FEED
+    """Apply the delivered files to the stored current-version table and return it.
 
-    return fd.merge_feed_deliveries(read_table(spark, data_dir, INVOICE_FEED))
+    The stored table is versioned: each application reads the newest version,
+    merges the deliveries into it and publishes the result as a new version.
+    """
+    from basketwise.operators import feed as fd
+    from basketwise.operators.feed import FEED_OUTPUT
+    from basketwise.sources.tables import INVOICE_FEED, latest_version, write_version
+
+    table_dir = _input_dir(spark, data_dir, INVOICE_FEED, "current_feed_lines")
+    previous = latest_version(spark, table_dir)
+    current = spark.read.parquet(previous) if previous else None
+    merged = fd.apply_deliveries(current, read_table(spark, data_dir, INVOICE_FEED))
+    path = write_version(merged, table_dir)
+    return spark.read.parquet(path).select(*FEED_OUTPUT)
 
 
 def feed_version_diff(spark, data_dir):

@@ -34,14 +34,31 @@ def current_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed_deliveries(feed: DataFrame) -> DataFrame:
+def merge_feed_deliveries(feed: DataFrame, keep_delivered_at: bool = False) -> DataFrame:
     """Rows of each file's current version, unchanged; earlier versions ignored.
 
     The result depends only on the set of deliveries, so applying them in any
     order, or one of them twice, gives the same table.
     """
     winners = current_versions(feed).select("delivery_id")
-    return feed.join(winners, "delivery_id", "left_semi").select(*FEED_OUTPUT)
+    cols = (*FEED_OUTPUT, "delivered_at") if keep_delivered_at else FEED_OUTPUT
+    return feed.join(winners, "delivery_id", "left_semi").select(*cols)
+
+
+def apply_deliveries(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
+    """Next state of the stored current-version table after some deliveries.
+
+    ``current`` is the stored table (with delivered_at) or None when empty.
+    Rows are identified by (delivery_id, line_no), so a delivery applied twice
+    adds nothing, and the newest version per file wins whatever the order of
+    application.
+    """
+    rows = deliveries.select(*FEED_OUTPUT, "delivered_at")
+    if current is not None:
+        rows = current.select(*FEED_OUTPUT, "delivered_at").unionByName(rows).dropDuplicates(
+            ["delivery_id", "line_no"]
+        )
+    return merge_feed_deliveries(rows, keep_delivered_at=True)
 
 
 def version_pairs(feed: DataFrame) -> DataFrame:

@@ -57,8 +57,12 @@ def run_feed_to_raw(feed_stream: DataFrame, state_dir: str) -> None:
 
 
 def feed_to_raw_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Compact the ledger into a new version of the stored current table and return it."""
+    from basketwise.sources.tables import write_version
+
     ledger = read_ledger(spark, f"{state_dir}/current", CURRENT_SCHEMA).drop("batch_id")
-    return merge_feed_deliveries(ledger)
+    path = write_version(merge_feed_deliveries(ledger), f"{state_dir}/table")
+    return spark.read.parquet(path)
 
 
 # --------------------------------------------------------- delivery profile

@@ -41,3 +41,21 @@ def test_refresh_all_is_repeatable(spark, sf0001):
     assert spark.table("vw_dashboard3_kpi_summary").count() == 1
     pareto = read_latest(spark, os.path.join(workspace, "marts", "vw_dashboard3_product_pareto_top20"))
     assert pareto.agg(F.max("pareto_rank")).first()[0] == first["vw_dashboard3_product_pareto_top20"][0]
+
+
+def test_applying_deliveries_is_idempotent_and_order_free(spark, sf0001):
+    from basketwise.config import checkpoint
+    from basketwise.operators.feed import apply_deliveries, merge_feed_deliveries
+
+    feed = spark.read.parquet(os.path.join(sf0001, "invoice_feed.parquet"))
+    ids = sorted(r.delivery_id for r in feed.select("delivery_id").distinct().collect())
+    early = feed.filter(F.col("delivery_id").isin(ids[len(ids) // 2:]))
+    late = feed.filter(F.col("delivery_id").isin(ids[: len(ids) // 2]))
+    # Newer half first, then the older half, then everything again; each
+    # state is stored, as the table is between applications.
+    state = checkpoint(apply_deliveries(None, early))
+    state = checkpoint(apply_deliveries(state, late))
+    state = checkpoint(apply_deliveries(state, feed))
+    want = merge_feed_deliveries(feed)
+    got = state.drop("delivered_at")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
