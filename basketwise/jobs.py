@@ -144,7 +144,13 @@ def revenue_by_country(spark, data_dir):
 
 
 def quality_report(spark, data_dir):
-    return qa.quality_report(clean_layer(spark, data_dir))
+    """Write the quality report and the country check table; return the report."""
+    from basketwise.plans.refresh import write_quality_checks
+
+    report_path, _ = write_quality_checks(
+        clean_layer(spark, data_dir), _input_dir(spark, data_dir, INVOICE_LINES, "checks")
+    )
+    return spark.read.parquet(report_path)
 
 
 # ---------------------------------------------------------------------- RFM
@@ -395,14 +401,21 @@ def _run_dir(spark, data_dir, name):
 
 
 def load_retail_csv(spark, data_dir):
-    from basketwise.plans.load import load_csv_records
-    from basketwise.sources.tables import CSV_RECORDS
+    """Load the CSV export lines into a new version of the raw table, with the
+    rejected records and the load reconciliation beside it; return the raw rows."""
+    from basketwise.plans.load import load_csv_records, reconcile
+    from basketwise.sources.tables import CSV_RECORDS, write_version
 
     records = read_table(spark, data_dir, CSV_RECORDS)
     result = load_csv_records(
         records, _run_dir(spark, data_dir, "raw_invoice_lines"), _run_dir(spark, data_dir, "csv_rejects")
     )
-    return spark.read.parquet(result.raw_path)
+    raw = spark.read.parquet(result.raw_path)
+    write_version(
+        reconcile(records, raw, spark.read.parquet(result.rejects_path)),
+        _run_dir(spark, data_dir, "load_reconciliation"),
+    )
+    return raw
 
 
 def reconcile_load(spark, data_dir):
