@@ -179,14 +179,17 @@ def revenue_order():
     return [F.col("sales_revenue").desc(), F.col("stock_code").asc()]
 
 
-def revenue_ranking(share: DataFrame, exact: bool = False, keep=()) -> DataFrame:
+def revenue_ranking(share: DataFrame, exact: bool = False, keep=(), stored: bool = False) -> DataFrame:
     """Rank products with revenue > 0; add running and grand revenue totals.
 
     ``share`` must carry exact revenue. The ranking is distributed (range
     partitions plus per-partition offsets); the input is checkpointed first so
-    the sampled range bounds are stable.
+    the sampled range bounds are stable, unless ``stored`` says it is already
+    read from storage.
     """
-    base = checkpoint(share.filter(F.col("sales_revenue") > 0).select("stock_code", "sales_revenue", *keep))
+    base = share.filter(F.col("sales_revenue") > 0).select("stock_code", "sales_revenue", *keep)
+    if not stored:
+        base = checkpoint(base)
     ranked = with_running_sum(
         base,
         revenue_order(),
@@ -320,9 +323,11 @@ def kpi_summary(clean: DataFrame, share_exact: DataFrame | None = None) -> DataF
     """Headline row: products, revenue, countries, weighted return share, 80% count, top-20 share.
 
     Every part is a one-row aggregate; they are combined by joins of single
-    rows. No row when no product was validly sold.
+    rows. No row when no product was validly sold. The per-product table
+    feeds four of them, so it is written once and read back.
     """
     share = share_exact if share_exact is not None else product_return_share(clean, exact=True)
+    share = checkpoint(share)
     positive = share.filter(F.col("sales_revenue") > 0)
     base = positive.agg(
         F.count(F.lit(1)).alias("active_products"),
@@ -334,7 +339,7 @@ def kpi_summary(clean: DataFrame, share_exact: DataFrame | None = None) -> DataF
     countries = clean.filter(F.col("is_valid_sales_row") == 1).agg(
         F.countDistinct("country").alias("total_countries")
     )
-    p80 = products_to_share(revenue_ranking(share, exact=True))
+    p80 = products_to_share(revenue_ranking(share, exact=True, stored=True))
     t20 = top_n_revenue_share(share)
     row = base.crossJoin(countries).crossJoin(p80).crossJoin(t20)
     return row.filter(F.col("active_products") > 0).select(
