@@ -75,13 +75,18 @@ def copurchase_components(sales: DataFrame, min_invoices: int = 20) -> DataFrame
 
 
 def weighted_pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_rounds: int = 500
+    edges: DataFrame,
+    damping: float = 0.85,
+    relative_error: float = 1e-6,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """(node, rank): fixed point of r = (1-d)/N + d * sum_u r(u) w(u,v) / W(u).
 
-    Every node has at least one edge, so no rank mass leaks. Iterates until
-    the L1 change of a round is below ``tolerance`` (the distance to the fixed
-    point is at most d / (1 - d) times that change).
+    Every node has at least one edge, so no rank mass leaks. Each round
+    contracts the L1 distance to the fixed point by d, so that distance is at
+    most d / (1 - d) times the L1 change of the last round; every rank is at
+    least (1 - d) / N. Iteration stops once that bound guarantees each rank is
+    within a tenth of ``relative_error`` of the fixed point, relative.
     """
     arcs = _both_directions(edges)
     out_weight = arcs.groupBy("src").agg(F.sum("w").alias("_W"))
@@ -93,6 +98,7 @@ def weighted_pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     base = (1.0 - damping) / n
+    tolerance = 0.1 * relative_error * base * (1.0 - damping) / damping
     ranks = checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(max_rounds):
         flow = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
