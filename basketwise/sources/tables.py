@@ -72,10 +72,25 @@ def _filesystem(spark: SparkSession, path: str):
 
 
 def file_signature(spark: SparkSession, path: str) -> str:
-    """'path|length|modification time' of a file, to key results derived from it."""
+    """A key that changes whenever the table at ``path`` changes.
+
+    For a file: its path, length and modification time. For a folder of
+    files: the number of files, their total length and the latest
+    modification time among them (file metadata only; no data is read).
+    """
     fs, hpath = _filesystem(spark, path)
     status = fs.getFileStatus(hpath)
-    return f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+    name = status.getPath().toString()
+    if not status.isDirectory():
+        return f"{name}|{status.getLen()}|{status.getModificationTime()}"
+    files = fs.listFiles(hpath, True)
+    count = total = latest = 0
+    while files.hasNext():
+        st = files.next()
+        count += 1
+        total += st.getLen()
+        latest = max(latest, st.getModificationTime())
+    return f"{name}|{count}|{total}|{latest}"
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:

@@ -59,3 +59,14 @@ def test_applying_deliveries_is_idempotent_and_order_free(spark, sf0001):
     want = merge_feed_deliveries(feed)
     got = state.drop("delivered_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_signature_of_a_table_folder_changes_with_its_files(spark):
+    from basketwise.sources.tables import file_signature
+
+    folder = tempfile.mkdtemp(prefix="sig-")
+    spark.range(5).write.mode("overwrite").parquet(os.path.join(folder, "t"))
+    first = file_signature(spark, os.path.join(folder, "t"))
+    assert first == file_signature(spark, os.path.join(folder, "t"))
+    spark.range(6).write.mode("append").parquet(os.path.join(folder, "t"))
+    assert file_signature(spark, os.path.join(folder, "t")) != first
