@@ -65,22 +65,26 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_text(spark, data_dir):
+    """Raw lines with description and customer_id trimmed of spaces; empty results become NULL."""
     return cl.normalize_text(raw_lines(spark, data_dir))
 
 
 def parse_invoice_time(spark, data_dir):
+    """Each line's invoice time text with its parsed timestamp, day and first day of month."""
     return cl.parse_invoice_time(raw_lines(spark, data_dir)).select(
         "invoice_date_text", "invoice_datetime", "invoice_date", "invoice_month"
     )
 
 
 def line_revenue(spark, data_dir):
+    """Each raw line's signed, unrounded revenue, quantity times unit price."""
     return cl.line_revenue(raw_lines(spark, data_dir)).select(
         "invoice", "stock_code", "quantity", "price", "line_revenue"
     )
 
 
 def quality_flags(spark, data_dir):
+    """Each raw line with its four 0/1 problem flags."""
     return cl.quality_flags(raw_lines(spark, data_dir)).select(
         "invoice",
         "quantity",
@@ -94,10 +98,12 @@ def quality_flags(spark, data_dir):
 
 
 def valid_sales(spark, data_dir):
+    """Clean lines that count as valid sales."""
     return sales(spark, data_dir)
 
 
 def return_lines(spark, data_dir):
+    """Clean lines that count as returns or cancellations."""
     return cl.return_lines(clean_layer(spark, data_dir))
 
 
@@ -113,10 +119,12 @@ def unparseable_date_rows(spark, data_dir):
 
 
 def duplicate_line_report(spark, data_dir):
+    """Raw lines that occur more than once, with their number of copies."""
     return cl.duplicate_line_report(raw_lines(spark, data_dir))
 
 
 def description_conflicts(spark, data_dir):
+    """Stock codes sold or returned under several descriptions, per description."""
     return cl.description_conflicts(clean_layer(spark, data_dir))
 
 
@@ -124,22 +132,27 @@ def description_conflicts(spark, data_dir):
 
 
 def raw_row_count(spark, data_dir):
+    """Number of raw lines."""
     return qa.raw_row_count(raw_lines(spark, data_dir))
 
 
 def row_status_profile(spark, data_dir):
+    """Clean rows in total, valid, and under each quality flag."""
     return qa.row_status_profile(clean_layer(spark, data_dir))
 
 
 def date_range(spark, data_dir):
+    """First and last invoice day over all clean rows."""
     return qa.date_range(clean_layer(spark, data_dir))
 
 
 def entity_counts(spark, data_dir):
+    """Distinct customers, invoices, products and countries among valid sales."""
     return qa.entity_counts(sales(spark, data_dir))
 
 
 def revenue_by_country(spark, data_dir):
+    """Valid-sales revenue and orders per country, highest revenue first."""
     return qa.revenue_by_country(sales(spark, data_dir))
 
 
@@ -157,14 +170,17 @@ def quality_report(spark, data_dir):
 
 
 def snapshot_date(spark, data_dir):
+    """The RFM analysis date: the latest valid sale day plus one."""
     return rfm.snapshot_date(sales(spark, data_dir))
 
 
 def customer_metrics(spark, data_dir):
+    """Per customer: last purchase day, invoices, gross revenue and recency."""
     return rfm.customer_metrics(sales(spark, data_dir))
 
 
 def rfm_scores(spark, data_dir):
+    """Per customer: recency, frequency and monetary scores 1-5 by equal-count tiles."""
     scored = rfm.rfm_scores(rfm.customer_metrics(sales(spark, data_dir), exact=True))
     return scored.select(
         "customer_id",
@@ -178,6 +194,7 @@ def rfm_scores(spark, data_dir):
 
 
 def rfm_customers(spark, data_dir):
+    """Per customer: RFM metrics, scores, three-digit code and named segment."""
     return rfm.rfm_customers(sales(spark, data_dir))
 
 
@@ -187,16 +204,19 @@ def _segment_summary_exact(spark, data_dir):
 
 
 def rfm_segment_summary(spark, data_dir):
+    """Per RFM segment: customers, revenue and mean recency, frequency and monetary value."""
     return _segment_summary_exact(spark, data_dir).withColumn(
         "total_revenue", F.col("total_revenue").cast("double")
     )
 
 
 def segment_share(spark, data_dir):
+    """Each RFM segment's share of customers and of revenue, in percent."""
     return rfm.segment_share(_segment_summary_exact(spark, data_dir))
 
 
 def approx_rfm_scores(spark, data_dir):
+    """RFM scores from approximate tile boundaries, in one pass without a global sort."""
     return rfm.approx_rfm_scores(rfm.customer_metrics(sales(spark, data_dir), exact=True))
 
 
@@ -214,39 +234,48 @@ def _active(spark, data_dir):
 
 
 def customer_active_months(spark, data_dir):
+    """Distinct months in which each customer made a valid purchase."""
     return _active(spark, data_dir)
 
 
 def customer_cohorts(spark, data_dir):
+    """Each customer's acquisition cohort: the month of the first valid purchase."""
     return co.customer_cohorts(_active(spark, data_dir))
 
 
 def cohort_activity(spark, data_dir):
+    """Each customer's active months with cohort month and month number (1 = acquisition)."""
     return co.cohort_activity(_active(spark, data_dir))
 
 
 def cohort_sizes(spark, data_dir):
+    """Customers per acquisition cohort."""
     return co.cohort_sizes(co.customer_cohorts(_active(spark, data_dir)))
 
 
 def cohort_retention(spark, data_dir):
+    """Retention matrix: share of each cohort active in each month number."""
     return co.cohort_retention(co.cohort_activity(_active(spark, data_dir)))
 
 
 def retention_curve(spark, data_dir):
+    """Mean retention by month number across cohorts, with customer totals."""
     return co.retention_curve(cohort_retention(spark, data_dir))
 
 
 def segment_cohort_retention(spark, data_dir):
+    """Retention matrix split by each customer's RFM segment."""
     activity = co.cohort_activity(_active(spark, data_dir))
     return co.segment_cohort_retention(activity, _segments(spark, data_dir))
 
 
 def cohort_revenue(spark, data_dir):
+    """Revenue per cohort and month number, per cohort customer and cumulatively."""
     return co.cohort_revenue(sales(spark, data_dir))
 
 
 def new_vs_returning_revenue(spark, data_dir):
+    """Per month: customers and revenue of first-month versus returning buyers."""
     return co.new_vs_returning_revenue(sales(spark, data_dir))
 
 
@@ -254,34 +283,42 @@ def new_vs_returning_revenue(spark, data_dir):
 
 
 def monthly_revenue_returns(spark, data_dir):
+    """Per invoice month: valid-sales revenue and orders, returned value and return orders."""
     return tr.monthly_revenue_returns(clean_layer(spark, data_dir))
 
 
 def month_over_month_growth(spark, data_dir):
+    """Monthly revenue next to the previous calendar month's, with growth in percent."""
     return tr.month_over_month_growth(tr.monthly_revenue_returns(clean_layer(spark, data_dir), exact=True))
 
 
 def monthly_revenue_by_country(spark, data_dir):
+    """Valid-sales revenue, orders and active customers per month and country."""
     return tr.monthly_revenue_by_country(sales(spark, data_dir))
 
 
 def segment_monthly_revenue(spark, data_dir):
+    """Valid-sales revenue, orders and active customers per RFM segment and month."""
     return tr.segment_monthly_revenue(sales(spark, data_dir), _segments(spark, data_dir))
 
 
 def basket_size_profile(spark, data_dir):
+    """Per month: baskets and their mean lines, distinct products and value, and the largest."""
     return tr.basket_size_profile(sales(spark, data_dir))
 
 
 def basket_value_quantiles(spark, data_dir):
+    """Per month: basket count and approximate median, p90 and p99 basket value."""
     return tr.basket_value_quantiles(sales(spark, data_dir))
 
 
 def approx_monthly_active_customers(spark, data_dir):
+    """Per month: estimated distinct customers and invoices."""
     return tr.approx_monthly_active_customers(sales(spark, data_dir))
 
 
 def customer_return_summary(spark, data_dir):
+    """Per customer: valid sales, returns and return share of units."""
     return tr.customer_return_summary(clean_layer(spark, data_dir))
 
 
@@ -289,14 +326,17 @@ def customer_return_summary(spark, data_dir):
 
 
 def product_sales(spark, data_dir):
+    """Per product code: description, units, revenue and orders from valid sales."""
     return pr.product_sales(sales(spark, data_dir))
 
 
 def product_returns(spark, data_dir):
+    """Per product code: units returned, net returned value and return orders."""
     return pr.product_returns(cl.return_lines(clean_layer(spark, data_dir)))
 
 
 def product_return_share(spark, data_dir):
+    """One row per validly sold product with its sales, returns and return share."""
     return pr.product_return_share(clean_layer(spark, data_dir))
 
 
@@ -305,34 +345,42 @@ def _share_exact(spark, data_dir):
 
 
 def product_performance(spark, data_dir):
+    """Product mart by (code, description), sales groups joined to return groups on code."""
     return pr.product_performance(clean_layer(spark, data_dir))
 
 
 def revenue_ranking(spark, data_dir):
+    """Products ranked by revenue with running and grand totals."""
     return pr.revenue_ranking(_share_exact(spark, data_dir))
 
 
 def product_labels(spark, data_dir):
+    """Display labels 'rank. code - description' for every ranked product."""
     return pr.product_labels(_share_exact(spark, data_dir))
 
 
 def product_pareto(spark, data_dir):
+    """Top 20 products by revenue with their share and cumulative share of all revenue."""
     return pr.product_pareto(_share_exact(spark, data_dir))
 
 
 def product_return_risk(spark, data_dir):
+    """Top 20 established products by share of units returned."""
     return pr.product_return_risk(_share_exact(spark, data_dir))
 
 
 def products_to_share(spark, data_dir):
+    """Number of top products needed for 80 percent of product revenue."""
     return pr.products_to_share(pr.revenue_ranking(_share_exact(spark, data_dir), exact=True))
 
 
 def top_n_revenue_share(spark, data_dir):
+    """Share of product revenue earned by the top 20 products."""
     return pr.top_n_revenue_share(_share_exact(spark, data_dir))
 
 
 def kpi_summary(spark, data_dir):
+    """Headline KPI row for the product dashboard."""
     return pr.kpi_summary(clean_layer(spark, data_dir))
 
 
@@ -340,22 +388,27 @@ def kpi_summary(spark, data_dir):
 
 
 def basket_items(spark, data_dir):
+    """Distinct items (code and description) of each valid-sales invoice."""
     return bk.basket_items(sales(spark, data_dir))
 
 
 def pair_counts(spark, data_dir):
+    """Invoices holding both items, for every pair of different products bought together."""
     return bk.pair_counts(bk.basket_items(sales(spark, data_dir)))
 
 
 def product_pairs(spark, data_dir):
+    """Most frequently co-bought product pairs, ranked with ties kept, up to rank 100."""
     return bk.product_pairs(pair_counts(spark, data_dir))
 
 
 def pair_association_rules(spark, data_dir):
+    """Support, confidence and lift of both directions of often co-bought code pairs."""
     return bk.pair_association_rules(sales(spark, data_dir))
 
 
 def frequent_itemsets(spark, data_dir):
+    """All code sets bought together in at least 2 percent of invoices, with exact support."""
     return bk.frequent_itemsets(sales(spark, data_dir))
 
 
@@ -381,6 +434,7 @@ def merge_feed_deliveries(spark, data_dir):
 
 
 def feed_version_diff(spark, data_dir):
+    """Lines added and removed by each re-delivered feed file against its previous version."""
     from basketwise.operators import feed as fd
     from basketwise.sources.tables import INVOICE_FEED
 
@@ -419,6 +473,7 @@ def load_retail_csv(spark, data_dir):
 
 
 def reconcile_load(spark, data_dir):
+    """Load the CSV exports and compare source records with loaded and rejected rows."""
     from basketwise.plans.load import load_csv_records, reconcile
     from basketwise.sources.tables import CSV_RECORDS
 
@@ -439,6 +494,7 @@ def _state_dir(spark, data_dir, table, name):
 
 
 def stream_monthly_revenue_returns(spark, data_dir):
+    """Monthly sales and returns kept current from a stream of invoice lines."""
     from basketwise.schema import RAW_SCHEMA
     from basketwise.streaming import lines as sl
     from basketwise.streaming.ledger import stream_source, table_glob
@@ -449,6 +505,7 @@ def stream_monthly_revenue_returns(spark, data_dir):
 
 
 def stream_new_customers_daily(spark, data_dir):
+    """New customers per first-purchase day from a stream of invoice lines."""
     from basketwise.schema import RAW_SCHEMA
     from basketwise.streaming import lines as sl
     from basketwise.streaming.ledger import stream_source, table_glob
@@ -459,6 +516,7 @@ def stream_new_customers_daily(spark, data_dir):
 
 
 def stream_feed_to_raw(spark, data_dir):
+    """Current-version line table kept up to date from the stream of feed deliveries."""
     from basketwise.sources.tables import INVOICE_FEED
     from basketwise.streaming import feed as sf
     from basketwise.streaming.ledger import stream_source, table_glob
@@ -469,6 +527,7 @@ def stream_feed_to_raw(spark, data_dir):
 
 
 def stream_delivery_quality(spark, data_dir):
+    """Row, validity, flag and unreadable-date counts of each arriving delivery."""
     from basketwise.sources.tables import INVOICE_FEED
     from basketwise.streaming import feed as sf
     from basketwise.streaming.ledger import stream_source, table_glob
@@ -479,6 +538,7 @@ def stream_delivery_quality(spark, data_dir):
 
 
 def stream_daily_sales_with_cutoff(spark, data_dir):
+    """Daily valid-sales totals from the feed stream, dropping lines over 3 days late."""
     from basketwise.sources.tables import INVOICE_FEED
     from basketwise.streaming import feed as sf
     from basketwise.streaming.ledger import stream_source, table_glob
@@ -492,12 +552,14 @@ def stream_daily_sales_with_cutoff(spark, data_dir):
 
 
 def copurchase_components(spark, data_dir):
+    """Clusters of products linked by at least 20 shared invoices."""
     from basketwise.operators import graph
 
     return graph.copurchase_components(sales(spark, data_dir))
 
 
 def product_copurchase_rank(spark, data_dir):
+    """PageRank of each product in the invoice-weighted co-purchase graph."""
     from basketwise.operators import graph
 
     return graph.product_copurchase_rank(sales(spark, data_dir))
@@ -507,18 +569,21 @@ def product_copurchase_rank(spark, data_dir):
 
 
 def customer_kmeans_segments(spark, data_dir):
+    """K-means clusters of customers on scaled recency, frequency and monetary value."""
     from basketwise.operators import learning
 
     return learning.customer_kmeans_segments(sales(spark, data_dir))
 
 
 def churn_scores(spark, data_dir):
+    """Held-out churn probability for customers active before the last 90 days."""
     from basketwise.operators import learning
 
     return learning.churn_scores(sales(spark, data_dir))
 
 
 def product_recommendations(spark, data_dir):
+    """Top 10 products per customer from implicit-feedback ALS."""
     from basketwise.operators import learning
 
     return learning.product_recommendations(sales(spark, data_dir))
@@ -549,12 +614,14 @@ def refresh_clean_layer(spark, data_dir):
 
 
 def export_dashboard_marts(spark, data_dir):
+    """Write every dashboard mart as Parquet and CSV; return the export manifest."""
     from basketwise.plans.refresh import export_dashboard_marts as export
 
     return export(spark, clean_layer(spark, data_dir), _run_dir(spark, data_dir, "layers"))
 
 
 def refresh_all(spark, data_dir):
+    """Load the CSV exports and rebuild every layer, check and export; return the manifest."""
     from basketwise.plans.refresh import refresh_all as run
     from basketwise.sources.tables import CSV_RECORDS
 
