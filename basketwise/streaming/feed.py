@@ -48,9 +48,7 @@ def run_feed_to_raw(feed_stream: DataFrame, state_dir: str) -> None:
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = merge_feed_deliveries(batch).join(
-            batch.select("delivery_id", "delivered_at").distinct(), "delivery_id"
-        )
+        current = merge_feed_deliveries(batch, keep_delivered_at=True)
         write_batch(current.select(*CURRENT_SCHEMA.fieldNames()), f"{state_dir}/current", batch_id)
 
     run_available(feed_stream, f"{state_dir}/checkpoint", handle, output_mode="append")
