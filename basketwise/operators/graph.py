@@ -33,34 +33,47 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, component): the smallest node (binary order) reachable from each node.
-
-    Min-label propagation: every round a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, label): the smallest node (binary order) reachable from each node.
+
+    Alternates two steps that keep what is connected and only ever shorten
+    paths: every node hands its larger neighbours to its smallest neighbour,
+    then its smaller neighbours. It ends when each component is a star around
+    its smallest node, after a number of rounds that grows with the logarithm
+    of the longest path. Both steps are a minimum by node, combined before
+    the shuffle, and a join that can be split where a node has many edges.
     """
-    arcs = checkpoint(_both_directions(edges.select("src", "dst")).repartition("src"))
-    labels = checkpoint(arcs.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = arcs.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        new = (
-            offered.unionByName(labels)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
+    links = checkpoint(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("label"))
+        .distinct()
+    )
+    state = None
+    while True:
+        arcs = links.unionByName(links.select(F.col("label").alias("node"), F.col("node").alias("label")))
+        least = arcs.groupBy("node").agg(F.min("label").alias("_least"))
+        large = (
+            arcs.filter(F.col("label") > F.col("node"))
+            .join(least, "node")
+            .select(F.col("label").alias("node"), F.least("node", "_least").alias("label"))
+            .distinct()
         )
-        new = checkpoint(new)
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        links = checkpoint(large)
+        least = links.groupBy("node").agg(F.min("label").alias("_least"))
+        small = (
+            links.join(least, "node")
+            .select(
+                F.explode(F.array(F.struct("node", F.col("_least").alias("label")), F.struct(F.col("label").alias("node"), F.col("_least").alias("label")))).alias("_e")
+            )
+            .select("_e.*")
+            .filter(F.col("node") != F.col("label"))
+            .distinct()
         )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        links = checkpoint(small)
+        new = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "label").cast("decimal(38,0)"))).first()
+        if new == state:
+            return links.unionByName(links.select(F.col("label").alias("node"), "label").distinct())
+        state = new
 
 
 def copurchase_components(sales: DataFrame, min_invoices: int = 20) -> DataFrame:
