@@ -7,21 +7,64 @@ otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.llm import language_model, near_duplicates, repeated_spans
+from basketwise.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    licences,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_spans,
+    secrets,
+)
 from basketwise.sources.tables import read_table
 
 
-def _fold(folds: int) -> Column:
-    """A document's fold, from its id alone."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def tokenizer_path() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the documents labelled as good and not toxic."""
+    return read_table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in the fold, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of every text, learned from three quarters of the labelled ones."""
+    return language_id.identify_languages(read_table(spark, data_dir, "documents"), _in_fold(2, 4))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every text under a Katz model of six sevenths of them."""
-    return language_model.score_texts(read_table(spark, data_dir, "documents"), _fold(7) == 2)
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), _in_fold(2, 7))
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every text under a model of trusted text, and whether it's low enough to keep."""
+    return quality_model.quality(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
+def rule_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape counts of every text, and whether it looks like prose of its language."""
+    return quality_rules.quality_rules(read_table(spark, data_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences and notices in the documents, a row for each find."""
+    return licences.licences(read_table(spark, data_dir, "documents"))
 
 
 def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +76,22 @@ def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it's the one to keep."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's pieces in training sequences, a row for each piece."""
+    return packing.pack(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark questions in the documents, a row for each find."""
+    return decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every text: counts by kind, and places as ``kind:start:end``."""
+    found = secrets.secret_spans(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secrets.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
