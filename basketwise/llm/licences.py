@@ -66,6 +66,8 @@ def known_licences(spark: SparkSession) -> DataFrame:
 def _lines(text: Column) -> Column:
     """The canonical lines of a text, without empty and copyright lines."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    # Spaces on both sides of every line let each word be replaced as a whole.
+    words = F.concat(F.lit(" "), F.replace(words, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for spelt, canonical in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelt} "), F.lit(f" {canonical} "))
     lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
