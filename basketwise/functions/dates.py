@@ -9,7 +9,7 @@ dates or times that do not exist, parse to NULL; the row itself is kept.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INVOICE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2}) (\d{1,2}):(\d{2})$"
+INVOICE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}|\d{2}) (\d{1,2}):(\d{2})\z"
 
 # Two-digit years below this value belong to the 2000s, the rest to the 1900s.
 CENTURY_PIVOT = 70

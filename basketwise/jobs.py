@@ -596,20 +596,14 @@ def refresh_clean_layer(spark, data_dir):
     """Rebuild the clean table the marts read (a new version) and the date quarantine."""
     from basketwise.sources.tables import write_version
 
-    from pyspark import StorageLevel
-
-    # Both outputs read the same spread raw rows; keep them for the second
-    # write instead of reading and shuffling the raw table again.
-    raw = raw_lines(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean_path = write_version(
-            cl.clean_lines(raw), _input_dir(spark, data_dir, INVOICE_LINES, "clean_invoice_lines")
-        )
-        write_version(
-            cl.unparseable_date_rows(raw), _input_dir(spark, data_dir, INVOICE_LINES, "unparseable_date_rows")
-        )
-    finally:
-        raw.unpersist()
+    clean_path = write_version(
+        cl.clean_lines(raw_lines(spark, data_dir)), _input_dir(spark, data_dir, INVOICE_LINES, "clean_invoice_lines")
+    )
+    # The quarantine is a filter, so it reads the table as it lies.
+    write_version(
+        cl.unparseable_date_rows(cl.conform_raw(read_table(spark, data_dir, INVOICE_LINES))),
+        _input_dir(spark, data_dir, INVOICE_LINES, "unparseable_date_rows"),
+    )
     return spark.read.parquet(clean_path)
 
 

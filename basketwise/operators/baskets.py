@@ -145,12 +145,23 @@ def code_pair_counts(baskets: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -
     return pairs.groupBy("stock_code_1", "stock_code_2").agg(F.count(F.lit(1)).alias("together"))
 
 
+def frequent_pair_counts(baskets: DataFrame, min_together: int, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Code pairs that share at least ``min_together`` invoices.
+
+    A pair is never more frequent than either of its codes, so rarer codes are
+    dropped before any pair is built.
+    """
+    frequent = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_together)
+    kept = baskets.join(frequent.select("stock_code"), "stock_code", "left_semi")
+    return code_pair_counts(kept, block_size).filter(F.col("together") >= min_together)
+
+
 def pair_association_rules(sales: DataFrame, min_together: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Support, confidence and lift of both directions of frequently co-bought pairs."""
     baskets = code_baskets(sales)
     per_code = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"))
     total = baskets.agg(F.countDistinct("invoice").alias("total_invoices"))
-    pairs = code_pair_counts(baskets, block_size).filter(F.col("together") >= min_together)
+    pairs = frequent_pair_counts(baskets, min_together, block_size)
     both = pairs.select(
         F.col("stock_code_1").alias("antecedent_code"),
         F.col("stock_code_2").alias("consequent_code"),

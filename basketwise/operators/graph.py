@@ -8,17 +8,18 @@ lost executor recomputes one round only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.config import checkpoint
-from basketwise.operators.baskets import DEFAULT_BLOCK_SIZE, code_baskets, code_pair_counts
+from basketwise.operators.baskets import DEFAULT_BLOCK_SIZE, code_baskets, frequent_pair_counts
 
 
 def weighted_edges(sales: DataFrame, min_weight: int = 1, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Undirected co-purchase edges (src < dst) weighted by shared invoices."""
-    pairs = code_pair_counts(code_baskets(sales), block_size)
-    return pairs.filter(F.col("together") >= min_weight).select(
+    return frequent_pair_counts(code_baskets(sales), min_weight, block_size).select(
         F.col("stock_code_1").alias("src"), F.col("stock_code_2").alias("dst"), F.col("together").alias("w")
     )
 
@@ -91,15 +92,14 @@ def weighted_pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     relative_error: float = 1e-6,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """(node, rank): fixed point of r = (1-d)/N + d * sum_u r(u) w(u,v) / W(u).
 
     Every node has at least one edge, so no rank mass leaks. Each round
-    contracts the L1 distance to the fixed point by d, so that distance is at
-    most d / (1 - d) times the L1 change of the last round; every rank is at
-    least (1 - d) / N. Iteration stops once that bound guarantees each rank is
-    within a tenth of ``relative_error`` of the fixed point, relative.
+    shrinks the L1 distance to the fixed point, 2 at most to begin with, by d,
+    and every rank is at least (1 - d) / N. That gives the number of rounds
+    after which each rank is within a tenth of ``relative_error`` of the fixed
+    point. The loop ends sooner if the last change already proves that.
     """
     arcs = _both_directions(edges)
     out_weight = arcs.groupBy("src").agg(F.sum("w").alias("_W"))
@@ -113,7 +113,8 @@ def weighted_pagerank(
     base = (1.0 - damping) / n
     tolerance = 0.1 * relative_error * base * (1.0 - damping) / damping
     ranks = checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_rounds):
+    rounds = math.ceil(math.log(0.1 * relative_error * base / 2) / math.log(damping))
+    for _ in range(rounds):
         flow = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))

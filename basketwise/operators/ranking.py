@@ -7,8 +7,9 @@ shifted by the row counts (and sums) of all earlier partitions. Those
 per-partition figures form a table with one row per partition, the only thing
 broadcast.
 
-The input should be deterministic (read from storage or checkpointed), so the
-range bounds sampled from it are the same whenever a stage is recomputed.
+Range bounds are sampled, so two evaluations of one plan may deal the rows out
+differently. The dealt rows are therefore written once, with their partition
+and place, and everything else is computed from that copy.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwise.config import checkpoint
+
 _PID = "_range_pid"
 _LOCAL = "_range_local"
 
@@ -34,10 +37,11 @@ def _partition_count(df: DataFrame, num_partitions: int | None) -> int:
 
 def _ranged(df: DataFrame, order: Sequence[Column], num_partitions: int | None) -> DataFrame:
     n = _partition_count(df, num_partitions)
-    return (
+    return checkpoint(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), _ROW_BITS))
     )
 
 
@@ -53,10 +57,7 @@ def with_global_position(
     No window and no single-partition step: the position is the row's index in
     its range partition plus the row count of all earlier partitions.
     """
-    ranged = _ranged(df, order, num_partitions).withColumn(
-        _LOCAL,
-        F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), _ROW_BITS),
-    )
+    ranged = _ranged(df, order, num_partitions)
     counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     offsets = _prefix(counts, "_n", "_offset", total_col)
     out = ranged.join(F.broadcast(offsets), _PID).withColumn(
@@ -89,8 +90,8 @@ def with_running_sum(
     partition only; earlier partitions contribute one broadcast offset each.
     """
     ranged = _ranged(df, order, num_partitions)
-    w_local = Window.partitionBy(_PID).orderBy(*order)
-    local = ranged.withColumn("_local_pos", F.row_number().over(w_local) - 1).withColumn(
+    w_local = Window.partitionBy(_PID).orderBy(_LOCAL)
+    local = ranged.withColumn("_local_pos", F.col(_LOCAL)).withColumn(
         "_local_sum",
         F.sum(value_col).over(w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
@@ -114,7 +115,7 @@ def with_running_sum(
             ),
         )
     )
-    return out.drop(_PID, "_local_pos", "_local_sum", "_n", "_s", "_pos_off", "_sum_off")
+    return out.drop(_PID, _LOCAL, "_local_pos", "_local_sum", "_n", "_s", "_pos_off", "_sum_off")
 
 
 def tile_of_position(position: Column, total: Column, tiles: int) -> Column:
@@ -145,7 +146,7 @@ def with_running_max_before(
     NULL when no earlier row has a value.
     """
     ranged = _ranged(df, order, num_partitions)
-    w_local = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    w_local = Window.partitionBy(_PID).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_max", F.max(value_col).over(w_local))
     stats = ranged.groupBy(_PID).agg(F.max(value_col).alias("_m"))
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
@@ -153,5 +154,5 @@ def with_running_max_before(
     return (
         local.join(F.broadcast(stats), _PID)
         .withColumn(out_col, F.greatest("_prev_max", "_local_max"))
-        .drop(_PID, "_local_max", "_prev_max")
+        .drop(_PID, _LOCAL, "_local_max", "_prev_max")
     )

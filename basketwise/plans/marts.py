@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from basketwise.operators import baskets as bk
 from basketwise.operators import cleaning as cl
@@ -14,7 +14,7 @@ from basketwise.sources.sinks import Export
 
 
 def dashboard_marts(clean: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard mart, keyed by its view name (lazy DataFrames)."""
+    """Every dashboard mart, keyed by its view name ; building some of them runs jobs."""
     sales = cl.valid_sales(clean)
     customers_exact = rfm.rfm_customers(sales, exact=True)
     customers = customers_exact.withColumn("monetary", customers_exact["monetary"].cast("double"))
@@ -47,6 +47,7 @@ RANKED_EXPORTS = {
 SMALL_EXPORTS = {
     "vw_dashboard1_rfm_segment_summary": ["customer_segment"],
     "vw_dashboard2_retention_curve": ["cohort_month_number"],
+    "vw_dashboard2_cohort_retention": ["cohort_month", "cohort_month_number"],
     "vw_dashboard3_monthly_revenue_returns": ["invoice_month"],
     "vw_dashboard3_kpi_summary": [],
 }
@@ -61,12 +62,7 @@ def exports_of(marts: dict[str, DataFrame]) -> list[Export]:
     return out
 
 
-def register_layers(spark: SparkSession, raw: DataFrame) -> dict[str, DataFrame]:
-    """Publish raw, clean and every mart as re-creatable temporary views."""
-    clean = cl.clean_lines(raw)
-    raw.createOrReplaceTempView("raw_invoice_lines")
-    clean.createOrReplaceTempView("clean_invoice_lines")
-    marts = dashboard_marts(clean)
-    for name, df in marts.items():
-        df.createOrReplaceTempView(name)
-    return {"raw_invoice_lines": raw, "clean_invoice_lines": clean, **marts}
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Name the tables for SQL; registering again replaces the views."""
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from basketwise.operators import cleaning as cl
 from basketwise.operators import quality as qa
 from basketwise.plans.load import load_csv_records, reconcile
-from basketwise.plans.marts import dashboard_marts, exports_of, register_layers
-from basketwise.sources.sinks import Export, export_marts
-from basketwise.sources.tables import new_version_name, write_version
+from basketwise.plans.marts import dashboard_marts, exports_of, register_views
+from basketwise.sources.sinks import export_marts
+from basketwise.sources.tables import mark_complete, new_version_name, write_version
 
 
 @dataclass(frozen=True)
@@ -40,35 +40,41 @@ def write_quality_checks(clean: DataFrame, workspace: str) -> tuple[str, str]:
     return report, country
 
 
-def export_dashboard_marts(spark: SparkSession, clean: DataFrame, workspace: str) -> DataFrame:
-    """Write each mart as Parquet and as its CSV export; return the export manifest.
-
-    Marts are materialised once as Parquet versions and the CSV files are
-    written from those, so no mart is computed twice.
-    """
-    marts = dashboard_marts(clean)
+def store_marts(spark: SparkSession, clean: DataFrame, workspace: str) -> dict[str, DataFrame]:
+    """Compute each mart once, write it as a new version and return the stored tables."""
     stored = {}
-    written = {}
-    for name, df in marts.items():
+    for name, mart in dashboard_marts(clean).items():
         if name.endswith("_corrected"):
-            continue
-        written[name] = write_version(df, f"{workspace}/marts/{name}")
-        stored[name] = spark.read.parquet(written[name])
-    stored["vw_dashboard3_product_return_risk_top20_corrected"] = stored["vw_dashboard3_product_return_risk_top20"]
-    ordered = {name: stored[name] for name in marts}
-    exports = [Export(e.name, ordered[e.name], e.single_file, e.order_by) for e in exports_of(marts)]
+            stored[name] = stored[name.removesuffix("_corrected")]
+        else:
+            stored[name] = spark.read.parquet(write_version(mart, f"{workspace}/marts/{name}"))
+    return stored
+
+
+def export_stored(spark: SparkSession, stored: dict[str, DataFrame], workspace: str) -> DataFrame:
+    """Write the CSV exports of stored marts as one new set; return the export manifest.
+
+    A set is marked complete only when all its files are written.
+    ``latest_version`` of the exports folder therefore always names a whole set.
+    """
     out_dir = f"{workspace}/exports/{new_version_name()}"
-    manifest = export_marts(spark, exports, out_dir)
+    manifest = export_marts(spark, exports_of(stored), out_dir)
     write_version(manifest, f"{workspace}/export_manifest")
+    mark_complete(spark, out_dir)
     return manifest
 
 
+def export_dashboard_marts(spark: SparkSession, clean: DataFrame, workspace: str) -> DataFrame:
+    """Write each mart as Parquet and as its CSV export; return the export manifest."""
+    return export_stored(spark, store_marts(spark, clean, workspace), workspace)
+
+
 def refresh_all(spark: SparkSession, records: DataFrame, workspace: str) -> DataFrame:
     """Load CSV exports, rebuild every layer, run the checks, export every mart.
 
     Returns the export manifest. Steps: raw table from the CSV files
-    (replacing it), reconciliation, clean table, named views, quality report
-    and country check, marts and their CSV exports.
+    (replacing it), reconciliation, clean table, quality report and country
+    check, marts, named views over the stored tables, CSV exports.
     """
     load = load_csv_records(records, f"{workspace}/raw_invoice_lines", f"{workspace}/csv_rejects")
     raw = spark.read.parquet(load.raw_path)
@@ -76,6 +82,7 @@ def refresh_all(spark: SparkSession, records: DataFrame, workspace: str) -> Data
     write_version(reconcile(records, raw, rejects), f"{workspace}/load_reconciliation")
     refreshed = refresh_clean_layer(raw, workspace)
     clean = spark.read.parquet(refreshed.clean_path)
-    register_layers(spark, raw)
     write_quality_checks(clean, workspace)
-    return export_dashboard_marts(spark, clean, workspace)
+    stored = store_marts(spark, clean, workspace)
+    register_views({"raw_invoice_lines": raw, "clean_invoice_lines": clean, **stored})
+    return export_stored(spark, stored, workspace)

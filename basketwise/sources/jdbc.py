@@ -56,28 +56,19 @@ def read_jdbc(
     Bounds come from a MIN/MAX query. Spark's first slice also takes rows
     whose slicing value is NULL, so no row is lost or read twice.
     """
-    reader = spark.read.format("jdbc").option("url", url)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
+    options = {**(properties or {}), "url": url}
+    load = lambda **more: spark.read.format("jdbc").options(**options, **more).load()
     if not partition_column:
-        return reader.option("dbtable", table).load()
-    bounds = (
-        reader.option(
-            "query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}"
-        )
-        .load()
-        .first()
-    )
-    lo, hi = bounds[0], bounds[1]
+        return load(dbtable=table)
+    lo, hi = load(query=f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}").first()
     if lo is None:
-        return reader.option("dbtable", table).load()
-    return (
-        reader.option("dbtable", table)
-        .option("partitionColumn", partition_column)
-        .option("lowerBound", str(lo))
-        .option("upperBound", str(int(hi) + 1))
-        .option("numPartitions", str(num_partitions))
-        .load()
+        return load(dbtable=table)
+    return load(
+        dbtable=table,
+        partitionColumn=partition_column,
+        lowerBound=str(lo),
+        upperBound=str(int(hi) + 1),
+        numPartitions=str(num_partitions),
     )
 
 

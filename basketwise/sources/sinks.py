@@ -20,6 +20,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
+    "emptyValue": "",
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
@@ -52,7 +53,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: Seq
 
 def written_rows(spark: SparkSession, path: str, schema) -> int:
     """Data rows in a written export (read back, so the count is of the files)."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path).count()
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path).count()
 
 
 def export_marts(spark: SparkSession, exports: Sequence[Export], out_dir: str) -> DataFrame:

@@ -93,6 +93,12 @@ def file_signature(spark: SparkSession, path: str) -> str:
     return f"{name}|{count}|{total}|{latest}"
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a version folder that holds several tables as complete."""
+    fs, _ = _filesystem(spark, path)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")).close()
+
+
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Path of the newest complete version, or None when there is none."""
     base = table_dir.rstrip("/")

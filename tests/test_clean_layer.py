@@ -120,3 +120,7 @@ def test_conform_raw_by_header_names(spark):
     )
     row = cl.conform_raw(df, column_map=CSV_HEADER_TO_RAW).first()
     assert tuple(row) == ("9", "A", "x", 2, "1/2/24 3:04", Decimal("1.5000"), "7", "X")
+
+
+def test_invoice_time_ends_with_its_minute(spark):
+    assert _parse(spark, ["1/2/24 8:00\n"])[0] is None

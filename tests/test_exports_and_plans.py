@@ -6,6 +6,8 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from basketwise import jobs
 from basketwise.sources.sinks import Export, export_marts
 
@@ -47,10 +49,13 @@ def test_plans_stay_in_the_jvm(spark, sf0001, name):
 
 
 def test_global_order_is_not_one_partition(spark, sf0001):
-    """Revenue ranking range-partitions the products; no full-data single partition."""
+    """Revenue ranking deals the products out by ranges; no step has them all in one partition."""
     from basketwise.operators import products as pr
+    from basketwise.operators import ranking
 
     share = pr.product_return_share(jobs.clean_layer(spark, sf0001), exact=True)
-    ranked = pr.revenue_ranking(share)
-    plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
+    dealt = ranking._ranged(share, [F.col("sales_revenue").desc(), F.col("stock_code")], 4)
+    assert dealt.select("_range_pid").distinct().count() == 4
+    plan = pr.revenue_ranking(share)._jdf.queryExecution().executedPlan().toString()
+    # The one window over a single partition reads a row for each range, already summed up.
+    assert plan.count("SinglePartition") <= plan.count("BroadcastExchange")

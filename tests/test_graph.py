@@ -69,3 +69,11 @@ def test_components_on_small_graph(spark):
     edges = spark.createDataFrame([("b", "c"), ("c", "d"), ("x", "y")], "src string, dst string")
     got = {r.node: r.label for r in graph.connected_components(edges).collect()}
     assert got == {"b": "b", "c": "b", "d": "b", "x": "x", "y": "x"}
+
+
+def test_components_of_a_long_chain(spark):
+    # A path of 3,000 nodes in scattered order, and one separate pair.
+    order = np.random.default_rng(3).permutation(3000).tolist()
+    edges = [*zip(order, order[1:]), (5000, 4000)]
+    got = {r.node: r.label for r in graph.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {**dict.fromkeys(range(3000), 0), 4000: 4000, 5000: 4000}

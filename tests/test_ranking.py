@@ -55,3 +55,16 @@ def test_running_max_before_matches_window(spark, tied, parts):
     want = tied.withColumn("x", F.col("w") * F.col("v")).withColumn("m2", F.max("x").over(w))
     joined = got.join(want.select("id", "m2"), "id")
     assert joined.filter(~F.col("m").eqNullSafe(F.col("m2"))).count() == 0
+
+
+def test_positions_are_whole_on_many_rows(spark):
+    # A column that only one use needs must not change how rows are dealt out.
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(1_000_000, numPartitions=8).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("v"), "id", F.col("id").cast("string").alias("name"))
+        order = [F.col("v").desc(), F.col("id").asc()]
+        for ranked in (with_global_position(rows, order, "pos", num_partitions=16), with_running_sum(rows, order, "v", "run", "pos", num_partitions=16)):
+            n = ranked.agg(F.count("name"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
+            assert tuple(n) == (1_000_000, 1_000_000, 0, 999_999)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -70,3 +70,14 @@ def test_approx_scores_within_tolerance(spark, sf0001):
             lo = (vals < v).sum() / n if asc else (vals > v).sum() / n
             hi = (vals <= v).sum() / n if asc else (vals >= v).sum() / n
             assert hi >= (s - 1) / 5 - 0.01 and lo <= s / 5 + 0.01
+
+
+def test_scores_and_segments_of_made_up_customers(spark):
+    # Customer k of 10 bought k times, last on day k, for 100 k in all: every score is ceil(k / 2).
+    rows = []
+    for k in range(1, 11):
+        rows += [(f"{k}-{i}", "A", "X", 1, f"3/{k}/24 10:00", Decimal("100"), f"c{k:02d}", "X") for i in range(k)]
+    sales = cl.valid_sales(cl.clean_lines(spark.createDataFrame(rows, RAW_SCHEMA)))
+    got = {r.customer_id: (r.recency_score, r.frequency_score, r.monetary_score, r.customer_segment) for r in rfm.rfm_customers(sales).collect()}
+    names = ["Lost", "Hibernating", "Needs Attention", "Champions", "Champions"]
+    assert got == {f"c{k:02d}": (s := (k + 1) // 2, s, s, names[s - 1]) for k in range(1, 11)}
