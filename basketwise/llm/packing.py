@@ -14,6 +14,8 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,8 @@ from basketwise.llm.words import _hash_words, blocks, column, text_bytes
 SEQUENCE = 1024
 #: The id after the last token of a document.
 END_ID = 2
-#: Encoded text pieces a task remembers.
-REMEMBERED = 400_000
+#: Encoded text pieces a Python worker remembers.
+REMEMBERED = 1_000_000
 #: White space outside ASCII and special tokens: texts that hold them are encoded whole.
 _WHOLE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]|<\|endoftext\|>"
 
@@ -38,7 +40,8 @@ class Encoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
     Its split pattern never joins characters across the start of a word (with
-    the space before it), so words can be encoded by themselves.
+    the space before it) or from a letter to a mark, so those parts can be
+    encoded by themselves.
     """
 
     def __init__(self, path: str):
@@ -49,8 +52,10 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
+        #: For each piece's hash its row; for each row where its ids start. Row 0 is the end of a text.
         self._row: dict[int, int] = {}
-        self._ids: list[np.ndarray] = []
+        self._ids = np.array([END_ID], np.uint32)
+        self._at = np.array([0, 1])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by END_ID, and where each text's begin."""
@@ -66,6 +71,10 @@ class Encoder:
             # Other white space before a word: its last character stands alone.
             cut[start[~spaced] - 1] = True
             cut[ends] = True
+            # A mark after a letter starts a new piece as well.
+            letter = ((data | np.uint8(32)) - np.uint8(97)) < 26
+            mark = (data > 32) & (data < 128) & ~letter & ((data - np.uint8(48)) >= 10)
+            cut[1:-1] |= letter[:-1] & mark[1:]
             whole = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _WHOLE), False).to_numpy(zero_copy_only=False))
             for row in whole:
                 cut[offsets[row] : offsets[row + 1]] = False
@@ -75,29 +84,34 @@ class Encoder:
         rows = np.array([self._row.get(p, -1) for p in pieces.tolist()], np.int64)
         new = np.flatnonzero(rows < 0)
         if len(new):
-            if len(self._ids) > REMEMBERED:
+            if len(self._at) > REMEMBERED:
                 self._forget()
                 rows, new = np.full(len(pieces), -1), np.arange(len(pieces))
             raw = data.tobytes()
-            strings = [raw[at[i] : at[i + 1]].decode() for i in first[new].tolist()]
-            rows[new] = len(self._ids) + np.arange(len(new))
-            self._ids += [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch(strings, add_special_tokens=False)]
+            strings = [raw[a:b].decode() for a, b in zip(at[first[new]].tolist(), at[first[new] + 1].tolist(), strict=True)]
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            rows[new] = len(self._at) - 1 + np.arange(len(new))
             self._row.update(zip(pieces[new].tolist(), rows[new].tolist(), strict=True))
-        known = [self._ids[r] for r in rows.tolist()]
-        known.append(np.array([END_ID], np.uint32))
-        sizes = np.array([len(k) for k in known])
+            self._at = np.append(self._at, self._at[-1] + np.cumsum([len(i) for i in ids]))
+            self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(ids), np.uint32))
         # Each text's pieces, then its end.
-        order = np.insert(inverse, np.searchsorted(at, offsets[1:]), len(known) - 1)
+        order = np.insert(rows[inverse], np.searchsorted(at, offsets[1:]), 0)
         text_at = np.searchsorted(at, offsets) + np.arange(len(offsets))
-        length = sizes[order]
+        begin = self._at[order]
+        length = self._at[order + 1] - begin
         stop = np.cumsum(length)
-        begin = (np.cumsum(sizes) - sizes)[order]
-        ids = np.concatenate(known)[np.repeat(begin - stop + length, length) + np.arange(stop[-1] if len(stop) else 0)]
+        ids = self._ids[np.repeat(begin - stop + length, length) + np.arange(stop[-1] if len(stop) else 0)]
         return ids, np.append(0, stop)[text_at]
 
 
+@cache
+def _encoder(path: str) -> Encoder:
+    """The encoder that all tasks of a Python worker share."""
+    return Encoder(path)
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, size: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(path)
+    encoder = _encoder(path)
     seen = np.zeros(size + 1, np.int64)
     part = TaskContext.get().partitionId()
     for block in blocks(batches):
