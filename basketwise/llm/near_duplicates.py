@@ -4,7 +4,9 @@ Every document gets a MinHash signature of its word shingles. A tree of the
 forest is the list of all signatures, sorted by that tree's own part of the
 values. Documents that agree on a long prefix stand side by side there, so a
 document's candidates are its neighbours with the longest common prefix: in a
-crowded region they agree on many values, in a sparse one on few. Trees are
+crowded region they agree on many values, in a sparse one on few. A crowded
+region's centre is a candidate for all its members as well, because copies that
+were each changed in their own way may resemble the original only. Trees are
 sorted by ranges of the signature and the document's id, so that a group of any size is
 spread over tasks.
 
@@ -37,6 +39,8 @@ DEPTH = 8
 LEAST_PREFIX = 2
 #: Neighbours on either side that are taken as candidates.
 NEIGHBOURS = 3
+#: Sorted rows that a task looks at together, which bounds its memory (about 120 bytes a row).
+GATHERED = 100_000
 #: Candidates whose signatures differ more than this far below the similarity can't reach it (over five standard deviations).
 MARGIN = 0.2
 
@@ -92,35 +96,83 @@ def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), column(batch, "doc_id"), pa.array(last, pa.binary())], ["key", "doc_id", "sketch"])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, sketches and ids of about GATHERED rows at a time."""
+    held, rows = [], 0
+
+    def arrays() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        flat = lambda name: np.frombuffer(b"".join(v for batch in held for v in column(batch, name).to_pylist()), np.uint8).reshape(rows, -1)
+        return flat("key"), flat("sketch"), np.concatenate([column(batch, "doc_id").to_numpy() for batch in held])
+
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            rows += batch.num_rows
+        if rows >= GATHERED:
+            yield arrays()
+            held, rows = [], 0
+    if rows:
+        yield arrays()
+
+
+def _centres(keys: np.ndarray, sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (centre, member) of rows, for every crowded prefix of the sorted keys.
+
+    The centre is the row that agrees best with the commonest signature values
+    of the rows that share the prefix. Copies with changes of their own may
+    each be similar to the centre alone.
+    """
+    centres, members = [], []
+    deepest = np.zeros(len(keys), np.int64)
+    change = keys[1:] != keys[:-1]
+    deepest[1:] = np.where(change.any(axis=1), (change.argmax(axis=1) - 1) // 4, DEPTH)
+    for depth in range(LEAST_PREFIX, DEPTH + 1, 2):
+        first = np.flatnonzero(deepest < depth)
+        for start, end in zip(first, np.append(first[1:], len(keys)), strict=True):
+            if end - start <= 2 * NEIGHBOURS:
+                continue
+            run = sketch[start:end]
+            values = np.arange(run.shape[1]) * 256 + run
+            common = np.bincount(values.ravel(), minlength=run.shape[1] * 256).reshape(-1, 256).argmax(axis=1)
+            centres.append(np.full(end - start, start + (run == common).sum(axis=1).argmax()))
+            members.append(np.arange(start, end))
+    if not centres:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    pairs = np.unique(np.concatenate(centres) * len(keys) + np.concatenate(members))
+    return pairs // len(keys), pairs % len(keys)
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows that stand near each other in a sorted partition."""
+    """Pairs of rows that stand near each other in a sorted partition, and of crowded regions' centres and members."""
+
+    def alike(src: np.ndarray, dst: np.ndarray, central: bool) -> pa.RecordBatch:
+        share = (sketch[src] == sketch[dst]).mean(axis=1)
+        src, dst, share = (x[(share >= least) & (ids[src] != ids[dst])] for x in (src, dst, share))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids[src]), pa.array(ids[dst]), pa.array(np.full(len(src), central)), pa.array(share)], ["src", "dst", "central", "alike"]
+        )
+
     kept = None
-    for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        keys = np.frombuffer(b"".join(column(batch, "key").to_pylist()), np.uint8).reshape(n, -1)
-        sketch = np.frombuffer(b"".join(column(batch, "sketch").to_pylist()), np.uint8).reshape(n, -1)
-        ids = column(batch, "doc_id").to_numpy()
+    for keys, sketch, ids in _gathered(batches):
+        yield alike(*_centres(keys, sketch), True)
+        new = len(ids)
         if kept:
             keys, sketch, ids = (np.concatenate(x) for x in zip(kept, (keys, sketch, ids), strict=True))
-        start = len(ids) - n
+        start = len(ids) - new
         for step in range(1, NEIGHBOURS + 1):
             right = np.arange(max(start, step), len(ids))
             left = right - step
             same = (keys[left, : 1 + 4 * LEAST_PREFIX] == keys[right, : 1 + 4 * LEAST_PREFIX]).all(axis=1)
             left, right = left[same], right[same]
-            alike = (sketch[left] == sketch[right]).mean(axis=1)
-            left, right, alike = (x[alike >= least] for x in (left, right, alike))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(ids[left], ids[right])), pa.array(np.maximum(ids[left], ids[right])), pa.array(alike)],
-                ["src", "dst", "alike"],
-            )
+            swap = ids[left] > ids[right]
+            yield alike(np.where(swap, right, left), np.where(swap, left, right), False)
         kept = tuple(x[-NEIGHBOURS:] for x in (keys, sketch, ids))
 
 
 def candidates(signatures: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Distinct pairs (src < dst) of neighbours in some tree, with the share of equal signature values.
+    """Distinct candidates (src, dst, central, alike) of all trees; ``alike`` is the share of equal signature values.
+
+    ``central`` tells that src is the centre of a crowded region around dst.
 
     Neighbours that fall on two sides of a range bound meet in the other trees.
     """
@@ -130,9 +182,9 @@ def candidates(signatures: DataFrame, similarity: int = SIMILARITY) -> DataFrame
     pairs = (
         rows.repartitionByRange(parts, "key", "doc_id")
         .sortWithinPartitions("key", "doc_id")
-        .mapInArrow(lambda batches: _neighbours(batches, least), "src bigint, dst bigint, alike double")
+        .mapInArrow(lambda batches: _neighbours(batches, least), "src bigint, dst bigint, central boolean, alike double")
     )
-    return pairs.filter("src < dst").groupBy("src", "dst").agg(F.max("alike").alias("alike"))
+    return pairs.groupBy("src", "dst").agg(F.max("central").alias("central"), F.max("alike").alias("alike"))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
@@ -170,7 +222,8 @@ def _between(pairs: DataFrame, components: DataFrame) -> DataFrame:
         pairs.join(label("src"), "src", "left")
         .join(label("dst"), "dst", "left")
         .filter(F.coalesce("src_label", "src") != F.coalesce("dst_label", "dst"))
-        .select("src", "dst", "alike")
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct()
     )
 
 
@@ -193,8 +246,8 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         some.groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("_m")).select("_m.*")
     )
     pairs = checkpoint(candidates(first, similarity))
-    # Each document is compared with its most similar earlier candidate; that settles most groups.
-    best = pairs.groupBy("dst").agg(F.max(F.struct("alike", "src")).alias("_m")).select("_m.src", "dst")
+    # Each document is compared with the centre of its region, or else its most similar earlier candidate; that settles most groups.
+    best = pairs.groupBy("dst").agg(F.max(F.struct("central", "alike", "src")).alias("_m")).select("_m.src", "dst")
     links = checkpoint(confirmed(best, docs, similarity))
     rest = _between(pairs.join(best, ["src", "dst"], "left_anti"), connected_components(links))
     links = links.unionByName(checkpoint(confirmed(rest, docs, similarity)))
