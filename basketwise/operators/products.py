@@ -232,8 +232,11 @@ def _top_n(df: DataFrame, order, n: int, rank_col: str) -> DataFrame:
 
 
 def product_pareto(share: DataFrame, n: int = 20) -> DataFrame:
-    """Top n products by revenue with revenue share and cumulative share of all products."""
-    positive = share.filter(F.col("sales_revenue") > 0)
+    """Top n products by revenue with revenue share and cumulative share of all products.
+
+    The per-product table is stored first: both the total and the top n read it.
+    """
+    positive = checkpoint(share.filter(F.col("sales_revenue") > 0))
     total = positive.agg(F.sum("sales_revenue").alias("_total"))
     top = _top_n(positive, revenue_order(), n, "pareto_rank")
     running = Window.orderBy("pareto_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)

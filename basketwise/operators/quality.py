@@ -4,6 +4,8 @@ Each check is one aggregation; distinct counts are exact (never the
 approximate form) and run as partial aggregates before the shuffle.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,13 +42,18 @@ def date_range(clean: DataFrame) -> DataFrame:
 
 
 def entity_counts(sales: DataFrame) -> DataFrame:
-    """Exact distinct customers, invoices, products and countries among valid sales."""
-    return sales.agg(
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("invoice").alias("unique_invoices"),
-        F.countDistinct("stock_code").alias("unique_products"),
-        F.countDistinct("country").alias("unique_countries"),
-    )
+    """Exact distinct customers, invoices, products and countries among valid sales.
+
+    Each column is counted on its own, from its distinct values. One aggregate
+    over all four would copy every line once for each column.
+    """
+    columns = {
+        "customer_id": "unique_customers",
+        "invoice": "unique_invoices",
+        "stock_code": "unique_products",
+        "country": "unique_countries",
+    }
+    return reduce(DataFrame.crossJoin, [sales.agg(F.countDistinct(c).alias(name)) for c, name in columns.items()])
 
 
 def revenue_by_country(sales: DataFrame) -> DataFrame:
@@ -62,12 +69,7 @@ def revenue_by_country(sales: DataFrame) -> DataFrame:
 
 
 def quality_report(clean: DataFrame) -> DataFrame:
-    """All checks in one pass over the clean layer, returned as one row."""
-    valid = F.col("is_valid_sales_row") == 1
-
-    def distinct_valid(c: str, alias: str):
-        return F.countDistinct(F.when(valid, F.col(c))).alias(alias)
-
+    """All checks of the clean layer, returned as one row."""
     return clean.agg(
         F.count(F.lit(1)).alias("total_raw_rows"),
         _count_flag("is_valid_sales_row", "valid_sales_rows"),
@@ -77,8 +79,4 @@ def quality_report(clean: DataFrame) -> DataFrame:
         _count_flag("is_zero_or_negative_price", "zero_or_negative_price_rows"),
         F.min("invoice_date").alias("first_invoice_date"),
         F.max("invoice_date").alias("last_invoice_date"),
-        distinct_valid("customer_id", "unique_customers"),
-        distinct_valid("invoice", "unique_invoices"),
-        distinct_valid("stock_code", "unique_products"),
-        distinct_valid("country", "unique_countries"),
-    )
+    ).crossJoin(entity_counts(clean.filter("is_valid_sales_row = 1")))

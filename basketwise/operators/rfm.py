@@ -39,15 +39,17 @@ def customer_metrics(sales: DataFrame, exact: bool = False) -> DataFrame:
     """Per customer: last purchase day, distinct invoices, gross revenue, recency.
 
     The analysis date (latest sale day plus one) is the latest last-purchase
-    day plus one, taken from the per-customer table rather than from another
-    pass over the lines, and attached by a broadcast join of exactly one row.
+    day plus one, attached by a broadcast join of exactly one row. The
+    per-customer table is stored first, so the lines are read once.
     Customer skew is absorbed by partial aggregation: the distinct-invoice
     count first shuffles on (customer, invoice).
     """
-    metrics = sales.groupBy("customer_id").agg(
-        F.max("invoice_date").alias("last_purchase_date"),
-        F.countDistinct("invoice").alias("frequency"),
-        F.sum("line_revenue").alias("monetary"),
+    metrics = checkpoint(
+        sales.groupBy("customer_id").agg(
+            F.max("invoice_date").alias("last_purchase_date"),
+            F.countDistinct("invoice").alias("frequency"),
+            F.sum("line_revenue").alias("monetary"),
+        )
     )
     snap = F.broadcast(
         metrics.agg(F.date_add(F.max("last_purchase_date"), 1).alias("analysis_date"))
