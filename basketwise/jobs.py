@@ -399,7 +399,7 @@ def pair_counts(spark, data_dir):
 
 def product_pairs(spark, data_dir):
     """Most frequently co-bought product pairs, ranked with ties kept, up to rank 100."""
-    return bk.product_pairs(pair_counts(spark, data_dir))
+    return bk.product_pairs(bk.pair_counts(bk.items_of_top_pairs(bk.basket_items(sales(spark, data_dir)))))
 
 
 def pair_association_rules(spark, data_dir):
@@ -416,21 +416,22 @@ def frequent_itemsets(spark, data_dir):
 
 
 def merge_feed_deliveries(spark, data_dir):
-    """Apply the delivered files to the stored current-version table and return it.
+    """Apply the delivered files to the stored line table and return its current versions.
 
-    The stored table is versioned: each application reads the newest version,
-    merges the deliveries into it and publishes the result as a new version.
+    Only deliveries that are newer than what is stored of their file are
+    written, each application as one version folder that counts once it is
+    complete. Readers take the newest delivery of each file.
     """
     from basketwise.operators import feed as fd
-    from basketwise.operators.feed import FEED_OUTPUT
-    from basketwise.sources.tables import INVOICE_FEED, latest_version, write_version
-
-    table_dir = _input_dir(spark, data_dir, INVOICE_FEED, "current_feed_lines")
-    previous = latest_version(spark, table_dir)
-    current = spark.read.parquet(previous) if previous else None
-    merged = fd.apply_deliveries(current, read_table(spark, data_dir, INVOICE_FEED))
-    path = write_version(merged, table_dir)
-    return spark.read.parquet(path).select(*FEED_OUTPUT)
+    from basketwise.sources.tables import INVOICE_FEED, complete_versions, write_version
+
+    table_dir = _input_dir(spark, data_dir, INVOICE_FEED, "feed_lines")
+    versions = complete_versions(spark, table_dir)
+    stored = spark.read.parquet(*versions) if versions else None
+    new = fd.newer_deliveries(stored, read_table(spark, data_dir, INVOICE_FEED))
+    if stored is None or not new.isEmpty():
+        versions.append(write_version(new, table_dir))
+    return fd.merge_feed_deliveries(spark.read.parquet(*versions))
 
 
 def feed_version_diff(spark, data_dir):

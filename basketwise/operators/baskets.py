@@ -97,6 +97,28 @@ def pair_counts(items: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
     ).agg(F.count(F.lit(1)).alias("times_bought_together"))
 
 
+def items_of_top_pairs(items: DataFrame, max_rank: int = 100, leading: int = 200) -> DataFrame:
+    """The items that can be part of the ``max_rank`` most frequent pairs, ties included.
+
+    The pairs among the ``leading`` most frequent items are counted first.
+    Their ``max_rank``-th largest count is one that the final ranking reaches
+    as well, and a pair is never more frequent than either of its items, so
+    rarer items are dropped before the other pairs are built.
+    """
+    items = checkpoint(items)
+    keys = ("stock_code", "description")
+    frequency = checkpoint(items.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+
+    def only(some: DataFrame) -> DataFrame:
+        a, b = items.alias("a"), some.alias("b")
+        return a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys], "left_semi")
+
+    top = frequency.orderBy(F.col("_n").desc(), *keys).limit(leading)
+    counts = pair_counts(only(F.broadcast(top))).orderBy(F.col("times_bought_together").desc()).limit(max_rank)
+    pairs, least = counts.agg(F.count(F.lit(1)), F.min("times_bought_together")).first()
+    return only(frequency.filter(F.col("_n") >= least)) if pairs == max_rank else items
+
+
 def product_pairs(counts: DataFrame, max_rank: int = 100) -> DataFrame:
     """Pairs ranked by count with gaps, ties kept, up to ``max_rank``.
 

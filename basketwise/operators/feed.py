@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwise.config import checkpoint
 from basketwise.schema import RAW_COLUMNS
 
 FEED_OUTPUT = ("file_name", "delivery_id", "line_no", *RAW_COLUMNS)
@@ -45,20 +46,20 @@ def merge_feed_deliveries(feed: DataFrame, keep_delivered_at: bool = False) -> D
     return feed.join(winners, "delivery_id", "left_semi").select(*cols)
 
 
-def apply_deliveries(current: DataFrame | None, deliveries: DataFrame) -> DataFrame:
-    """Next state of the stored current-version table after some deliveries.
+def newer_deliveries(stored: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """Rows of the arriving deliveries that replace a stored version or start a new file.
 
-    ``current`` is the stored table (with delivered_at) or None when empty.
-    Rows are identified by (delivery_id, line_no), so a delivery applied twice
-    adds nothing, and the newest version per file wins whatever the order of
-    application.
+    Deliveries that are stored already, or older than the stored version of
+    their file, have no such rows. Only the tables of deliveries are compared.
     """
-    rows = deliveries.select(*FEED_OUTPUT, "delivered_at")
-    if current is not None:
-        rows = current.select(*FEED_OUTPUT, "delivered_at").unionByName(rows).dropDuplicates(
-            ["delivery_id", "line_no"]
-        )
-    return merge_feed_deliveries(rows, keep_delivered_at=True)
+    rows = merge_feed_deliveries(arriving, keep_delivered_at=True)
+    if stored is None:
+        return rows
+    best = F.max(F.struct("delivered_at", "delivery_id"))
+    new = deliveries(rows).groupBy("file_name").agg(best.alias("_new"))
+    old = deliveries(stored).groupBy("file_name").agg(best.alias("_old"))
+    changed = new.join(old, "file_name", "left").filter(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+    return rows.join(changed.select("_new.delivery_id"), "delivery_id", "left_semi").select(*FEED_OUTPUT, "delivered_at")
 
 
 def version_pairs(feed: DataFrame) -> DataFrame:
@@ -82,8 +83,10 @@ def feed_version_diff(feed: DataFrame) -> DataFrame:
     line_no ignored). Each version's rows are first counted per distinct raw
     row, so a file's lines never meet in one task.
     """
-    pairs = version_pairs(feed).select("file_name", "delivery_id", "previous_delivery_id", "lines")
-    counts = feed.groupBy("delivery_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    pairs = checkpoint(version_pairs(feed).select("file_name", "delivery_id", "previous_delivery_id", "lines"))
+    # Most files are delivered once; their lines are not counted.
+    paired = pairs.select(F.explode(F.array("delivery_id", "previous_delivery_id")).alias("delivery_id"))
+    counts = feed.join(paired, "delivery_id", "left_semi").groupBy("delivery_id", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     cur = counts.join(pairs.select("delivery_id"), "delivery_id").select(
         F.col("delivery_id").alias("pair_id"), *RAW_COLUMNS, F.col("n").alias("n_cur")
     )

@@ -7,8 +7,6 @@ are equal-count tiles over global orders, computed by range partitioning
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +62,22 @@ def customer_metrics(sales: DataFrame, exact: bool = False) -> DataFrame:
     return out
 
 
-def _score(base: DataFrame, order: Sequence[Column], name: str, tiles: int) -> DataFrame:
-    """(customer_id, score) for one metric order, computed from ``base`` alone."""
-    keys = base.select("customer_id", *[c for c in ("recency_days", "frequency", "monetary")])
-    ranked = with_global_position(keys, order, position_col="_pos", total_col="_total")
-    return ranked.select("customer_id", tile_of_position(F.col("_pos"), F.col("_total"), tiles).alias(name))
+def _cuts(metrics: DataFrame, value: Column, name: str, tiles: int) -> DataFrame:
+    """One row: the (value, customer_id) keys at which tiles 2, 3, ... begin, in order."""
+    keys = metrics.select(value.alias("value"), "customer_id")
+    ranked = with_global_position(keys, [F.col("value").asc(), F.col("customer_id").asc()], "_pos", "_total")
+
+    def tile(position: Column) -> Column:
+        return tile_of_position(position, F.col("_total"), tiles)
+
+    first = ranked.filter((F.col("_pos") > 0) & (tile(F.col("_pos")) != tile(F.col("_pos") - 1)))
+    return first.agg(F.sort_array(F.collect_list(F.struct("value", "customer_id"))).alias(name))
+
+
+def _reached(cuts: str, value: Column) -> Column:
+    """The tile of a customer: one more than the number of keys at or before its own."""
+    key = F.struct(value.alias("value"), "customer_id")
+    return F.size(F.filter(cuts, lambda cut: cut <= key)) + 1
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
@@ -76,16 +85,18 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
 
     Orders: recency descending with NULL first, frequency ascending, exact
     monetary ascending; ties always broken by customer_id in binary order.
-    The metrics are checkpointed once so every range sampling sees the same
-    input; the three scores are independent range-partitioned positions over
-    that copy, joined back on customer_id.
+    Exact positions give the keys at which each tile begins, ``tiles`` - 1 for
+    each metric. Those are broadcast, and a customer's score is one more than
+    the number of keys it has reached, so nothing is joined by customer.
     """
     base = checkpoint(metrics)
-    cid = F.col("customer_id").asc()
-    r = _score(base, [F.col("recency_days").desc_nulls_first(), cid], "recency_score", tiles)
-    f = _score(base, [F.col("frequency").asc(), cid], "frequency_score", tiles)
-    m = _score(base, [F.col("monetary").asc(), cid], "monetary_score", tiles)
-    return base.join(r, "customer_id").join(f, "customer_id").join(m, "customer_id")
+    # Negated, the longest absence comes first, after NULL.
+    values = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("frequency"), "monetary_score": F.col("monetary")}
+    scored = base
+    for name, value in values.items():
+        cuts = F.broadcast(_cuts(base, value, "_cuts", tiles))
+        scored = scored.crossJoin(cuts).select(*scored.columns, _reached("_cuts", value).alias(name))
+    return scored
 
 
 def _in(col: Column, bounds) -> Column:

@@ -29,7 +29,7 @@ def dashboard_marts(clean: DataFrame) -> dict[str, DataFrame]:
         "vw_dashboard2_retention_curve": co.retention_curve(retention),
         "vw_dashboard3_product_performance": pr.product_performance(clean),
         "vw_dashboard3_monthly_revenue_returns": tr.monthly_revenue_returns(clean),
-        "vw_dashboard3_product_pairs": bk.product_pairs(bk.pair_counts(bk.basket_items(sales))),
+        "vw_dashboard3_product_pairs": bk.product_pairs(bk.pair_counts(bk.items_of_top_pairs(bk.basket_items(sales)))),
         "vw_dashboard3_product_pareto_top20": pr.product_pareto(share),
         "vw_dashboard3_product_return_risk_top20": risk,
         "vw_dashboard3_product_return_risk_top20_corrected": risk,

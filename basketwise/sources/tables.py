@@ -99,21 +99,20 @@ def mark_complete(spark: SparkSession, path: str) -> None:
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")).close()
 
 
-def latest_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the newest complete version, or None when there is none."""
+def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of all complete versions, oldest first."""
     base = table_dir.rstrip("/")
     fs, hpath = _filesystem(spark, base)
     if not fs.exists(hpath):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()),
-        reverse=True,
-    )
-    jvm = spark.sparkContext._jvm
-    for name in names:
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/_SUCCESS")):
-            return f"{base}/{name}"
-    return None
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [f"{base}/{n}" for n in names if n.startswith("v") and fs.exists(path(f"{base}/{n}/_SUCCESS"))]
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Path of the newest complete version, or None when there is none."""
+    return next(reversed(complete_versions(spark, table_dir)), None)
 
 
 def read_latest(spark: SparkSession, table_dir: str, fmt: str = "parquet", **options) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketwise.config import checkpoint
 from basketwise.operators.cleaning import clean_lines
 from basketwise.operators.feed import FEED_OUTPUT, merge_feed_deliveries
 from basketwise.operators.ranking import with_running_max_before
@@ -55,12 +56,8 @@ def run_feed_to_raw(feed_stream: DataFrame, state_dir: str) -> None:
 
 
 def feed_to_raw_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Compact the ledger into a new version of the stored current table and return it."""
-    from basketwise.sources.tables import write_version
-
-    ledger = read_ledger(spark, f"{state_dir}/current", CURRENT_SCHEMA).drop("batch_id")
-    path = write_version(merge_feed_deliveries(ledger), f"{state_dir}/table")
-    return spark.read.parquet(path)
+    """The current table: of the stored deliveries, the newest version of each file."""
+    return merge_feed_deliveries(read_ledger(spark, f"{state_dir}/current", CURRENT_SCHEMA))
 
 
 # --------------------------------------------------------- delivery profile
@@ -159,7 +156,12 @@ def cutoff_batch(
     greatest event time of all earlier used deliveries; a line more than the
     allowed lateness behind it is dropped and counted as late.
     """
-    clean = clean_lines(batch, keep=("delivery_id", "file_name", "delivered_at"))
+    # Stored once, as the marks and both results are computed from it.
+    clean = checkpoint(
+        clean_lines(batch, keep=("delivery_id", "file_name", "delivered_at")).select(
+            "delivery_id", "file_name", "delivered_at", "invoice", "invoice_datetime", "invoice_date", "line_revenue", "is_valid_sales_row"
+        )
+    )
     per_delivery = clean.groupBy("file_name", "delivery_id", "delivered_at").agg(
         F.max("invoice_datetime").alias("max_event")
     )

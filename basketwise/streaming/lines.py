@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketwise.operators.cleaning import clean_lines, return_condition
-from basketwise.streaming.ledger import latest_per_key, read_ledger, run_available, write_batch
+from basketwise.streaming.ledger import BATCH, latest_per_key, read_ledger, run_available, write_batch
 
-SUMS_SCHEMA = T.StructType(
+INVOICES_SCHEMA = T.StructType(
     [
         T.StructField("invoice_month", T.DateType()),
+        T.StructField("invoice", T.StringType()),
         T.StructField("sales_sum", T.DecimalType(38, 4)),
         T.StructField("returns_sum", T.DecimalType(38, 4)),
+        T.StructField("has_sale", T.BooleanType()),
+        T.StructField("has_return", T.BooleanType()),
     ]
 )
-ORDERS_SCHEMA = T.StructType(
+MONTHS_SCHEMA = T.StructType(
     [
         T.StructField("invoice_month", T.DateType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("orders", T.LongType()),
+        T.StructField("invoice_month_label", T.StringType()),
+        T.StructField("sales_revenue", T.DoubleType()),
+        T.StructField("sales_orders", T.LongType()),
+        T.StructField("returned_value", T.DoubleType()),
+        T.StructField("return_orders", T.LongType()),
     ]
 )
 FIRST_DAY_SCHEMA = T.StructType(
@@ -28,71 +34,58 @@ FIRST_DAY_SCHEMA = T.StructType(
 )
 
 
-def _monthly_sums(clean: DataFrame) -> DataFrame:
-    valid = F.col("is_valid_sales_row") == 1
-    return clean.groupBy("invoice_month").agg(
+def _invoice_sums(clean: DataFrame) -> DataFrame:
+    """Sales and returns of each invoice in each month."""
+    valid, returned = F.col("is_valid_sales_row") == 1, return_condition()
+    return clean.groupBy("invoice_month", "invoice").agg(
         F.sum(F.when(valid, F.col("line_revenue"))).cast("decimal(38,4)").alias("sales_sum"),
-        F.sum(F.when(return_condition(), F.col("line_revenue"))).cast("decimal(38,4)").alias("returns_sum"),
+        F.sum(F.when(returned, F.col("line_revenue"))).cast("decimal(38,4)").alias("returns_sum"),
+        F.coalesce(F.bool_or(valid), F.lit(False)).alias("has_sale"),
+        F.coalesce(F.bool_or(returned), F.lit(False)).alias("has_return"),
     )
 
 
-def _monthly_orders(clean: DataFrame) -> DataFrame:
-    """Distinct invoices per (month, kind): streaming de-duplication, then a count.
+def _months(invoices: DataFrame) -> DataFrame:
+    """Monthly sales and returns; an invoice that arrived in several batches counts once."""
 
-    The de-duplication state holds one entry per (month, kind, invoice), spread
-    over the state store's partitions, so an invoice whose lines arrive in
-    several batches counts once.
-    """
-    valid = F.col("is_valid_sales_row") == 1
-    kinds = F.array(
-        F.when(valid, F.lit("sale")),
-        F.when(return_condition() & F.col("invoice").isNotNull(), F.lit("return")),
-    )
-    tagged = clean.select("invoice_month", "invoice", F.explode(kinds).alias("kind")).filter(
-        F.col("kind").isNotNull()
-    )
-    return (
-        tagged.dropDuplicates(["invoice_month", "kind", "invoice"])
-        .groupBy("invoice_month", "kind")
-        .agg(F.count(F.lit(1)).alias("orders"))
+    def orders(flag: str):
+        return F.countDistinct(F.when(F.col(flag), F.col("invoice")))
+
+    def total(name: str):
+        return F.coalesce(F.sum(name), F.lit(0).cast("decimal(38,4)"))
+
+    return invoices.groupBy("invoice_month").agg(
+        F.date_format("invoice_month", "yyyy-MM").alias("invoice_month_label"),
+        total("sales_sum").cast("double").alias("sales_revenue"),
+        orders("has_sale").alias("sales_orders"),
+        F.abs(total("returns_sum")).cast("double").alias("returned_value"),
+        orders("has_return").alias("return_orders"),
     )
 
 
 def run_monthly_revenue_returns(raw_stream: DataFrame, state_dir: str) -> None:
-    """Run the two stateful aggregations over everything available, into ledgers."""
-    clean = clean_lines(raw_stream)
-    run_available(
-        _monthly_sums(clean),
-        f"{state_dir}/checkpoint_sums",
-        lambda df, bid: write_batch(df, f"{state_dir}/sums", bid),
-    )
-    run_available(
-        _monthly_orders(clean),
-        f"{state_dir}/checkpoint_orders",
-        lambda df, bid: write_batch(df, f"{state_dir}/orders", bid),
-    )
+    """Add each batch's invoices to a ledger and publish the months they belong to.
+
+    A month is published complete, from all its invoices so far, so the months
+    ledger can be read after any batch.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ledger = f"{state_dir}/invoices"
+        write_batch(_invoice_sums(clean_lines(batch)), ledger, batch_id)
+        seen = read_ledger(batch.sparkSession, ledger, INVOICES_SCHEMA).filter(F.col(BATCH) <= batch_id)
+        # At most one row for each calendar month.
+        changed = F.broadcast(seen.filter(F.col(BATCH) == batch_id).select("invoice_month").distinct())
+        a, b = seen.alias("a"), changed.alias("b")
+        of_changed = a.join(b, F.col("a.invoice_month").eqNullSafe(F.col("b.invoice_month")), "left_semi")
+        write_batch(_months(of_changed), f"{state_dir}/months", batch_id)
+
+    run_available(raw_stream, f"{state_dir}/checkpoint", handle, output_mode="append")
 
 
 def monthly_revenue_returns_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current monthly sales and returns table from the ledgers."""
-    sums = latest_per_key(read_ledger(spark, f"{state_dir}/sums", SUMS_SCHEMA), ["invoice_month"])
-    orders = latest_per_key(
-        read_ledger(spark, f"{state_dir}/orders", ORDERS_SCHEMA), ["invoice_month", "kind"]
-    )
-    counts = orders.groupBy("invoice_month").agg(
-        F.sum(F.when(F.col("kind") == "sale", F.col("orders"))).alias("sales_orders"),
-        F.sum(F.when(F.col("kind") == "return", F.col("orders"))).alias("return_orders"),
-    )
-    joined = sums.join(counts, sums["invoice_month"].eqNullSafe(counts["invoice_month"]), "left")
-    zero = F.lit(0).cast("decimal(38,4)")
-    return joined.select(
-        sums["invoice_month"],
-        F.date_format(sums["invoice_month"], "yyyy-MM").alias("invoice_month_label"),
-        F.coalesce(F.col("sales_sum"), zero).cast("double").alias("sales_revenue"),
-        F.coalesce(F.col("sales_orders"), F.lit(0)).cast("long").alias("sales_orders"),
-        F.abs(F.coalesce(F.col("returns_sum"), zero)).cast("double").alias("returned_value"),
-        F.coalesce(F.col("return_orders"), F.lit(0)).cast("long").alias("return_orders"),
-    )
+    """Each month as last published."""
+    return latest_per_key(read_ledger(spark, f"{state_dir}/months", MONTHS_SCHEMA), ["invoice_month"])
 
 
 def run_new_customers(raw_stream: DataFrame, state_dir: str) -> None:

@@ -47,6 +47,23 @@ def test_text_order_and_rank_ties(spark):
     assert ranks == [1, 2, 2]
 
 
+def test_top_pairs_without_rare_items(spark):
+    rnd = random.Random(3)
+    # Low numbers are bought more often, as P0 in nearly every basket; some products have no description.
+    items = sorted(
+        {(f"i{i}", f"P{int(rnd.paretovariate(0.7))}", rnd.choice(["a", None])) for i in range(400) for _ in range(8)}, key=str
+    )
+    df = spark.createDataFrame(items, "invoice string, stock_code string, description string")
+    counts = _brute_pairs(items)
+    for rank in (1, 5, 20):
+        least = sorted(counts.values(), reverse=True)[rank - 1]
+        kept = bk.items_of_top_pairs(df, rank, leading=12)
+        assert kept.count() < len(items)
+        got = {tuple(r[:4]): r[4] for r in bk.product_pairs(bk.pair_counts(kept), rank).collect()}
+        assert got == {pair: n for pair, n in counts.items() if n >= least}
+    assert bk.items_of_top_pairs(df, 10**6).count() == len(items)
+
+
 def test_frequent_itemsets_match_brute_force(spark, sf0001):
     from basketwise import jobs
 

@@ -45,7 +45,7 @@ def test_refresh_all_is_repeatable(spark, sf0001):
 
 def test_applying_deliveries_is_idempotent_and_order_free(spark, sf0001):
     from basketwise.config import checkpoint
-    from basketwise.operators.feed import apply_deliveries, merge_feed_deliveries
+    from basketwise.operators.feed import merge_feed_deliveries, newer_deliveries
 
     feed = spark.read.parquet(os.path.join(sf0001, "invoice_feed.parquet"))
     ids = sorted(r.delivery_id for r in feed.select("delivery_id").distinct().collect())
@@ -53,14 +53,25 @@ def test_applying_deliveries_is_idempotent_and_order_free(spark, sf0001):
     late = feed.filter(F.col("delivery_id").isin(ids[: len(ids) // 2]))
     # Newer half first, then the older half, then everything again; each
     # state is stored, as the table is between applications.
-    state = checkpoint(apply_deliveries(None, early))
-    state = checkpoint(apply_deliveries(state, late))
-    state = checkpoint(apply_deliveries(state, feed))
+    state = checkpoint(newer_deliveries(None, early))
+    state = state.unionByName(checkpoint(newer_deliveries(state, late)))
+    assert newer_deliveries(state, feed).isEmpty()
     want = merge_feed_deliveries(feed)
-    got = state.drop("delivered_at")
+    got = merge_feed_deliveries(state)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_new_delivery_writes_only_its_own_lines(spark, sf0001):
+    from basketwise.operators.feed import newer_deliveries
+
+    feed = spark.read.parquet(os.path.join(sf0001, "invoice_feed.parquet"))
+    one = feed.orderBy(F.col("delivered_at").desc(), F.col("delivery_id").desc()).first()
+    is_new = F.col("delivery_id") == one.delivery_id
+    new = newer_deliveries(feed.filter(~is_new), feed)
+    assert {r.delivery_id for r in new.select("delivery_id").distinct().collect()} == {one.delivery_id}
+    assert new.count() == feed.filter(is_new).count()
+
+
 def test_signature_of_a_table_folder_changes_with_its_files(spark):
     from basketwise.sources.tables import file_signature
 

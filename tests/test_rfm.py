@@ -1,5 +1,6 @@
 import datetime as dt
 import itertools
+import random
 from collections import Counter
 from decimal import Decimal
 
@@ -46,6 +47,20 @@ def test_equal_customers_split_by_id(spark):
     assert sorted(r.monetary_score for r in three.collect()) == [1, 2, 3]
 
 
+def test_scores_equal_a_window_over_all_customers(spark):
+    rnd = random.Random(5)
+    rows = [(f"c{i}", rnd.choice([None, 1, 2, 3, 40]), rnd.randrange(1, 4), Decimal(rnd.randrange(6))) for i in range(333)]
+    metrics = spark.createDataFrame(rows, "customer_id string, recency_days int, frequency long, monetary decimal(20,4)")
+    scored = rfm.rfm_scores(metrics)
+    want = metrics.selectExpr(
+        "*",
+        "ntile(5) OVER (ORDER BY recency_days DESC NULLS FIRST, customer_id) AS recency_score",
+        "ntile(5) OVER (ORDER BY frequency, customer_id) AS frequency_score",
+        "ntile(5) OVER (ORDER BY monetary, customer_id) AS monetary_score",
+    )
+    assert sorted(map(str, scored.collect())) == sorted(map(str, want.collect()))
+
+
 def test_summary_laws(spark, sf0001):
     from basketwise import jobs
 

@@ -6,6 +6,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from basketwise.operators.cleaning import clean_lines
+from basketwise.operators.trends import monthly_revenue_returns
 from basketwise.schema import RAW_SCHEMA
 from basketwise.streaming import feed as feed_jobs
 from basketwise.streaming import lines as sl
@@ -62,6 +64,10 @@ def test_monthly_stream_many_batches_and_restart(spark, sf):
     for name in files[:3]:
         os.rename(os.path.join(staged, name), os.path.join(landing, name))
     sl.run_monthly_revenue_returns(stream_source(spark, landing, RAW_SCHEMA, 1), state)
+    # What is published by then equals the batch answer over the lines seen so far.
+    half = sorted(map(str, sl.monthly_revenue_returns_result(spark, state).collect()))
+    seen = monthly_revenue_returns(clean_lines(spark.read.schema(RAW_SCHEMA).parquet(landing)))
+    assert half == sorted(map(str, seen.collect()))
     for name in files[3:]:
         os.rename(os.path.join(staged, name), os.path.join(landing, name))
     sl.run_monthly_revenue_returns(stream_source(spark, landing, RAW_SCHEMA, 1), state)
