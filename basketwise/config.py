@@ -8,6 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 WORKSPACE_CONF = "spark.basketwise.workspace"
+INPUT_PARTITIONS_CONF = "spark.basketwise.inputPartitions"
+
+
+def input_partitions(spark: SparkSession) -> int:
+    """Partitions that raw lines are dealt out to before they are cleaned.
+
+    ``spark.basketwise.inputPartitions`` is for tables of a few large row
+    groups. By default lines are cleaned as the files lie, without a shuffle.
+    """
+    return int(spark.conf.get(INPUT_PARTITIONS_CONF, "0"))
 
 
 def _is_local(spark: SparkSession) -> bool:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.config import checkpoint
+from basketwise.config import checkpoint, input_partitions
 from basketwise.operators import baskets as bk
 from basketwise.operators import cleaning as cl
 from basketwise.operators import cohorts as co
@@ -21,9 +21,13 @@ from basketwise.operators import trends as tr
 from basketwise.sources.tables import INVOICE_LINES, read_table, spread
 
 
+def _spread_lines(spark, data_dir):
+    return spread(read_table(spark, data_dir, INVOICE_LINES), input_partitions(spark))
+
+
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice-line table in its eight typed columns."""
-    return cl.conform_raw(spread(read_table(spark, data_dir, INVOICE_LINES)))
+    return cl.conform_raw(_spread_lines(spark, data_dir))
 
 
 def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     table_dir = _input_dir(spark, data_dir, INVOICE_LINES, "clean_invoice_lines")
     path = latest_version(spark, table_dir)
     if path is None:
-        path = write_version(cl.clean_lines(spread(read_table(spark, data_dir, INVOICE_LINES))), table_dir)
+        path = write_version(cl.clean_lines(_spread_lines(spark, data_dir)), table_dir)
     return spark.read.parquet(path)
 
 

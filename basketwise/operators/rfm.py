@@ -7,6 +7,8 @@ are equal-count tiles over global orders, computed by range partitioning
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,22 +64,19 @@ def customer_metrics(sales: DataFrame, exact: bool = False) -> DataFrame:
     return out
 
 
-def _cuts(metrics: DataFrame, value: Column, name: str, tiles: int) -> DataFrame:
-    """One row: the (value, customer_id) keys at which tiles 2, 3, ... begin, in order."""
-    keys = metrics.select(value.alias("value"), "customer_id")
-    ranked = with_global_position(keys, [F.col("value").asc(), F.col("customer_id").asc()], "_pos", "_total")
+def _tile_keys(metrics: DataFrame, values: Sequence[Column], tiles: int) -> DataFrame:
+    """One row: the sorted (metric, value, customer_id) keys at which tiles 2, 3, ... of each metric begin."""
+    keys = metrics.select("customer_id", F.posexplode(F.array(*values)).alias("metric", "value"))
+    ranked = with_global_position(keys, [F.col(c).asc() for c in ("metric", "value", "customer_id")], "_pos", "_total")
+    # Every metric has a row for each customer.
+    customers = (F.col("_total") / len(values)).cast("long")
+    place = F.col("_pos") - F.col("metric") * customers
 
     def tile(position: Column) -> Column:
-        return tile_of_position(position, F.col("_total"), tiles)
-
-    first = ranked.filter((F.col("_pos") > 0) & (tile(F.col("_pos")) != tile(F.col("_pos") - 1)))
-    return first.agg(F.sort_array(F.collect_list(F.struct("value", "customer_id"))).alias(name))
-
+        return tile_of_position(position, customers, tiles)
 
-def _reached(cuts: str, value: Column) -> Column:
-    """The tile of a customer: one more than the number of keys at or before its own."""
-    key = F.struct(value.alias("value"), "customer_id")
-    return F.size(F.filter(cuts, lambda cut: cut <= key)) + 1
+    first = ranked.filter((place > 0) & (tile(place) != tile(place - 1)))
+    return first.agg(F.sort_array(F.collect_list(F.struct("metric", "value", "customer_id"))).alias("_keys"))
 
 
 def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
@@ -85,18 +84,26 @@ def rfm_scores(metrics: DataFrame, tiles: int = 5) -> DataFrame:
 
     Orders: recency descending with NULL first, frequency ascending, exact
     monetary ascending; ties always broken by customer_id in binary order.
-    Exact positions give the keys at which each tile begins, ``tiles`` - 1 for
-    each metric. Those are broadcast, and a customer's score is one more than
-    the number of keys it has reached, so nothing is joined by customer.
+    One sort of all three metrics gives the keys at which each tile begins,
+    ``tiles`` - 1 for each metric. Those are broadcast, and a customer's score
+    is one more than the number of keys it has reached, so nothing is joined
+    by customer.
     """
     base = checkpoint(metrics)
+    kind = base.schema["monetary"].dataType
     # Negated, the longest absence comes first, after NULL.
-    values = {"recency_score": -F.col("recency_days"), "frequency_score": F.col("frequency"), "monetary_score": F.col("monetary")}
-    scored = base
-    for name, value in values.items():
-        cuts = F.broadcast(_cuts(base, value, "_cuts", tiles))
-        scored = scored.crossJoin(cuts).select(*scored.columns, _reached("_cuts", value).alias(name))
-    return scored
+    values = [c.cast(kind) for c in (-F.col("recency_days"), F.col("frequency"), F.col("monetary"))]
+
+    def score(metric: int) -> Column:
+        own = F.struct(F.lit(metric).alias("metric"), values[metric].alias("value"), "customer_id")
+        return F.size(F.filter("_keys", lambda key: (key["metric"] == metric) & (key <= own))) + 1
+
+    return base.crossJoin(F.broadcast(_tile_keys(base, values, tiles))).select(
+        *base.columns,
+        score(0).alias("recency_score"),
+        score(1).alias("frequency_score"),
+        score(2).alias("monetary_score"),
+    )
 
 
 def _in(col: Column, bounds) -> Column:

@@ -36,21 +36,17 @@ def read_relation(spark: SparkSession, name: str, url: str | None = None, **jdbc
     return read_jdbc(spark, url, name, properties=jdbc_options or None)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
+def spread(df: DataFrame, partitions: int) -> DataFrame:
+    """The rows of a scan dealt out to so many partitions; 0 leaves them as the files lie.
 
-    A large table arrives in many file splits and is returned unchanged. A
-    table stored as a few large row groups would otherwise run all its
-    row-level cleaning in a few tasks; its rows are spread by a hash of their
-    position in the scan instead. Identical copies of a row therefore still
+    A table stored as a few large row groups would otherwise run all its
+    row-level cleaning in a few tasks. Rows are dealt by a hash of their
+    position in the scan. Identical copies of a row therefore still
     land in different partitions, the hash reads no data column (so column
     pruning still reaches the scan), and a file split always yields its rows
     in the same order, so a retried task sends each row to the same place.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, F.xxhash64(F.monotonically_increasing_id()))
+    return df.repartition(partitions, F.xxhash64(F.monotonically_increasing_id())) if partitions else df
 
 
 def new_version_name() -> str:
