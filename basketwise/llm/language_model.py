@@ -1,23 +1,20 @@
 """A Katz back-off language model over words, and the scores it gives to texts.
 
-Counts cover all training texts. Unigram counts of all words stay in a Parquet
-table, sharded by the word's hash. Longer n-grams are kept from a share of all
-training tokens on (``LEAST_SHARE``), which is the same at every corpus size
-and bounds their number by its inverse; those tables and the words they can
-consist of are sent to all tasks.
+Counts cover all n-grams of all training texts. They grow with the corpus, so
+they stay in Parquet tables, and the n-grams of the texts to score are joined
+to them. No task and no driver holds a part of the model that grows.
 
 P(w | h) is the Good-Turing discounted share of w among the tokens after h when
-the n-gram is kept. Otherwise it is a(h) P(w | shorter h), where a(h) is what
-the kept n-grams leave over, divided by what their words leave over in the
-shorter model. The probabilities after every history thus sum to one. A word
-that training lacks is one more type, with the probability of all new words.
+the n-gram occurs in training. Otherwise it is a(h) P(w | shorter h), where a(h)
+is what the n-grams after h leave over, divided by what their words leave over
+in the shorter model. The probabilities after every history thus sum to one. A
+word that training lacks is one more type, with the probability of all new words.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,44 +22,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.config import checkpoint
-from basketwise.llm.words import blocks, column, signed, split_words, text_bytes
+from basketwise.llm.words import blocks, column, mix, signed, split_words, text_bytes
 
 ORDER = 3
-#: N-grams of two and more words are kept from this share of the training tokens on.
-LEAST_SHARE = 2.0**-20
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: The token after the last word of a text; it also stands before the first.
+#: The token after the last word of a text; as many as a history is long stand before the first.
 END = np.uint64(0x454E44)
 
 
 @dataclass
 class Model:
-    """What every task gets: bounded tables, whatever the size of the corpus."""
-
     tokens: int
     types: int
-    #: log10 probability of a word by its count, up to DISCOUNTED; index 0: a new word.
-    rare: np.ndarray
-    words: np.ndarray
-    counts: np.ndarray
-    #: For each order from 2: sorted keys (history * number of words + word) and their log10 probabilities.
-    keys: list[np.ndarray] = field(default_factory=list)
-    logs: list[np.ndarray] = field(default_factory=list)
-    #: For each order from 2: log10 a(h) of each history.
-    backoffs: list[np.ndarray] = field(default_factory=list)
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words that occur so often in training."""
-        return np.where(counts <= DISCOUNTED, self.rare[np.minimum(counts, DISCOUNTED)], np.log10(np.maximum(counts, 1) / self.tokens))
-
-
-def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The place of each value in the sorted table, -1 where it's missing."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
+    #: log10 probability of a new word.
+    new: float
+    #: For each order from 1: (key, log, seen), the n-grams' log10 probability and the count of their last word.
+    grams: list[DataFrame]
+    #: For each order from 2: (history, backoff), log10 a(h).
+    backoffs: list[DataFrame]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,22 +49,20 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.offsets[1:], END), words.offsets + np.arange(len(words.offsets))
 
 
-def _histories(model: Model, ids: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
-    """For each order from 2: the kept n-gram before each token (-1: none), counting from the tokens' places.
+def _keys(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Keys of the n-grams that end at each token, for each order from 1, and of their histories, from 2.
 
-    ``ids`` are the places of tokens in ``model.words``, ``first`` marks the
-    first token of each text, before which stands one end.
+    ``first`` has the place of each text's first token.
     """
-    end = _find(model.words, np.array([END]))[0]
-    before = np.append(end, ids[:-1])
-    before[first] = end
-    yield before
-    for keys in model.keys:
-        key = np.where((before >= 0) & (ids >= 0), before * len(model.words) + ids, -1)
-        here = _find(keys, key)
-        before = np.append(-1, here[:-1])
-        before[first] = -1
-        yield before
+    longer = lambda history, word: mix(history + np.uint64(1)) + word
+    keys, histories, start = [tokens], [], np.array([END])
+    for _ in range(2, order + 1):
+        history = np.append(start, keys[-1][:-1])
+        history[first] = start
+        histories.append(history)
+        keys.append(longer(history, tokens))
+        start = longer(start, END)
+    return keys, histories
 
 
 def _unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,14 +83,15 @@ def _unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield total()
 
 
-def _longer(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Counts of n-grams one longer than the model's, whose parts are all kept."""
+def _longer(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """Each block's n-grams of that order; ``lower`` is the key without the first word."""
     for block in blocks(batches, size=1 << 23):
         tokens, at = _tokens(column(block, "text"))
-        ids = _find(model.words, tokens)
-        *_, before = _histories(model, ids, at[:-1])
-        keys, counts = np.unique((before * len(model.words) + ids)[(before >= 0) & (ids >= 0)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+        keys, histories = _keys(tokens, at[:-1], order)
+        found, place, counts = np.unique(keys[-1], return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays(
+            [signed(found), signed(histories[-1][place]), signed(keys[-2][place]), pa.array(counts)], ["key", "history", "lower", "n"]
+        )
 
 
 def _discounts(of: dict[int, int]) -> np.ndarray:
@@ -132,19 +109,17 @@ def _discounts(of: dict[int, int]) -> np.ndarray:
     return out
 
 
-def _arrays(table: DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
-    rows = table.select(key, "n").toArrow()
-    keys, counts = rows[key].to_numpy(), rows["n"].to_numpy()
-    keys = keys.view(np.uint64) if key == "word" else keys
-    order = np.argsort(keys)
-    return keys[order], counts[order]
+def _discounted(factors: np.ndarray) -> Column:
+    """The count n times its factor."""
+    factor = F.element_at(F.array(*[F.lit(float(x)) for x in factors]), (F.least("n", F.lit(DISCOUNTED)) + 1).cast("int"))
+    return F.when(F.col("n") <= DISCOUNTED, F.col("n") * factor).otherwise(F.col("n").cast("double"))
 
 
 def _of_counts(table: DataFrame) -> dict[int, int]:
     return {r["n"]: r["count"] for r in table.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
 
-def _start(unigrams: DataFrame, share: float) -> Model:
+def _start(unigrams: DataFrame) -> Model:
     totals = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, types = int(totals[0]), int(totals[1])
     of = _of_counts(unigrams)
@@ -156,105 +131,74 @@ def _start(unigrams: DataFrame, share: float) -> Model:
     new = float((seen * (1 - factors)).sum()) / tokens if tokens else 1.0
     if tokens and new == 0:  # no type is rare enough to give something up
         new = 1 / (tokens + 1)
-    with np.errstate(divide="ignore"):
-        rare = np.log10(factors * r / max(tokens, 1))
-    rare[0] = math.log10(new)
-    words, counts = _arrays(unigrams.filter(F.col("n") >= share * tokens), "word")
-    return Model(tokens, types, rare, words, counts)
-
-
-def _extend(model: Model, table: DataFrame, histories: np.ndarray) -> None:
-    """Add an order: ``histories`` has the count of each history as such."""
-    size = len(model.words)
-    keys, counts = _arrays(table, "key")
-    factors = _discounts(_of_counts(table))
-    history, word = keys // max(size, 1), keys % max(size, 1)
-    part = counts * np.where(counts <= DISCOUNTED, factors[np.minimum(counts, DISCOUNTED)], 1.0)
-    kept = np.bincount(history, part, len(histories))
+    log = F.log10(_discounted(factors) / float(max(tokens, 1)))
+    return Model(tokens, types, float(np.log10(new)), [unigrams.select(F.col("word").alias("key"), log.alias("log"), F.col("n").alias("seen"))], [])
+
+
+def _extend(model: Model, counted: DataFrame) -> None:
+    """Add an order from its table (key, history, lower, n)."""
+    shorter = model.grams[-1].select(F.col("key").alias("lower"), F.col("log").alias("shorter"), "seen")
+    parts = counted.withColumn("part", _discounted(_discounts(_of_counts(counted))))
+    # Every n-gram's end is an n-gram of the shorter model.
+    parts = checkpoint(parts.join(shorter, "lower").select("key", "history", "n", "part", "shorter", "seen"))
+    sums = parts.groupBy("history").agg(F.sum("n").alias("n"), F.sum("part").alias("kept"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("shorter"))
     # A history that leaves nothing to other words sets one count aside for them.
-    total = np.where(histories - kept < 1e-9 * np.maximum(histories, 1), histories + 1, histories)
-    shorter = np.bincount(history, 10 ** _shorter(model, history, word), len(histories))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        left = np.where(kept > 0, (1 - kept / total) / np.maximum(1 - shorter, 1e-12), 1.0)
-        model.backoffs.append(np.log10(left))
-        model.logs.append(np.log10(part / total[history]))
-    model.keys.append(keys)
-
-
-def _shorter(model: Model, history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """log10 P(word | history without its first word) in the model so far."""
-    size = len(model.words)
-    if not model.keys:
-        return model.unigram(model.counts[word])
-    # A kept n-gram (a, b) as history: without a, it is the n-gram (b), found by order.
-    return _evaluate(model, [h[history] for h in _suffixes(model)], word, model.unigram(model.counts[word]))
-
-
-def _suffixes(model: Model) -> list[np.ndarray]:
-    """For each n-gram of the longest order: its last words as kept n-grams of each shorter order."""
-    size = len(model.words)
-    out = [np.arange(size)]
-    for order, keys in enumerate(model.keys):
-        before, last = keys // size, keys % size
-        shorter = [last]
-        for k in range(order):
-            at = out[k][before]
-            shorter.append(np.where(at >= 0, _find(model.keys[k], np.where(at >= 0, at * size + last, -1)), -1))
-        out = shorter
-    return out
+    total = F.when(F.col("n") - F.col("kept") < 1e-9 * F.col("n"), F.col("n") + 1).otherwise(F.col("n"))
+    left = (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("shorter"), F.lit(1e-12))
+    histories = checkpoint(sums.withColumn("total", total).select("history", "total", F.log10(left).alias("backoff")))
+    model.backoffs.append(histories.select("history", "backoff"))
+    model.grams.append(
+        checkpoint(parts.join(histories.select("history", "total"), "history").select("key", F.log10(F.col("part") / F.col("total")).alias("log"), "seen"))
+    )
 
 
-def _evaluate(model: Model, before: list[np.ndarray], ids: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """Katz's recursion from unigram ``logs`` up; ``before`` has each token's kept history by order."""
-    for keys, values, backoffs, history in zip(model.keys, model.logs, model.backoffs, before, strict=False):
-        known = history >= 0
-        at = _find(keys, np.where(known & (ids >= 0), history * len(model.words) + ids, -1))
-        shorter = logs + np.where(known, backoffs[np.maximum(history, 0)] if len(backoffs) else 0.0, 0.0)
-        logs = np.where(at >= 0, values[np.maximum(at, 0)] if len(values) else 0.0, shorter)
-    return logs
+def train(texts: DataFrame, order: int = ORDER) -> Model:
+    """The model of all n-grams of the column ``text``."""
+    model = _start(checkpoint(texts.select("text").mapInArrow(_unigrams, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))))
+    for k in range(2, order + 1):
+        counted = texts.select("text").mapInArrow(lambda b, k=k: _longer(b, k), "key bigint, history bigint, lower bigint, n bigint")
+        _extend(model, checkpoint(counted.groupBy("key", "history", "lower").agg(F.sum("n").alias("n"))))
+    return model
 
 
-def train(texts: DataFrame, order: int = ORDER, share: float = LEAST_SHARE) -> tuple[DataFrame, Model]:
-    """The table of all unigram counts (word, n), and the model. ``texts`` has a column text."""
-    unigrams = checkpoint(texts.select("text").mapInArrow(_unigrams, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    model = _start(unigrams, share)
-    histories = model.counts
-    for _ in range(2, order + 1):
-        known = model
-        counted = texts.select("text").mapInArrow(lambda b, m=known: _longer(b, m), "key bigint, n bigint")
-        table = checkpoint(counted.groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= share * model.tokens))
-        _extend(model, table, histories)
-        histories = _arrays(table, "key")[1]
-    return unigrams, model
+def log_probabilities(grams: DataFrame, model: Model) -> DataFrame:
+    """``grams`` with ``log``, the log10 probability of each last word, and ``seen``, its count in training.
 
+    The columns key1, key2, ... and history2, ... are those of ``_keys``.
+    """
+    log, seen = F.lit(model.new), F.lit(0)
+    for k, table in enumerate(model.grams, 1):
+        grams = grams.join(table.select(F.col("key").alias(f"key{k}"), F.col("log").alias(f"log{k}"), *([F.col("seen").alias("seen1")] if k == 1 else [])), f"key{k}", "left")
+        if k > 1:
+            backoffs = model.backoffs[k - 2].select(F.col("history").alias(f"history{k}"), F.col("backoff").alias(f"backoff{k}"))
+            grams = grams.join(backoffs, f"history{k}", "left")
+            log = log + F.coalesce(f"backoff{k}", F.lit(0.0))
+        log = F.coalesce(f"log{k}", log)
+    return grams.withColumns({"log": log, "seen": F.coalesce("seen1", seen)})
 
-def _score(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    """Sums over the tokens whose counts the model holds, and the other words of each text."""
-    base_of = lambda counts: np.log10((counts + 1) / (model.tokens + model.types + 1))
+
+def _requests(batches: Iterator[pa.RecordBatch], order: int, lower: bool) -> Iterator[pa.RecordBatch]:
+    """A row for each token with its longest n-gram, or with all that ``log_probabilities`` wants.
+
+    The first token of a text carries its doc_id and number of tokens.
+    """
     for block in blocks(batches):
         tokens, at = _tokens(column(block, "text"))
-        ids = _find(model.words, tokens)
-        known = ids >= 0
-        counts = model.counts[np.maximum(ids, 0)] if len(model.counts) else np.zeros(len(ids), np.int64)
-        logs = np.where(known, model.unigram(counts), 0.0)
-        logs = _evaluate(model, list(_histories(model, ids, at[:-1])), ids, logs)
-        add = lambda x: pa.array(np.add.reduceat(x, at[:-1]))
-        rare = np.append(0, np.cumsum(~known))[at]
-        yield pa.RecordBatch.from_arrays(
-            [
-                column(block, "doc_id"),
-                column(block, "held_out"),
-                pa.array(np.diff(at)),
-                add(known.astype(np.int64)),
-                add(np.where(known, base_of(counts), 0.0)),
-                add(logs),
-                pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), signed(tokens[~known])),
-            ],
-            ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"],
-        )
+        keys, histories = _keys(tokens, at[:-1], order)
+        wanted = [*keys, *histories] if lower else keys[-1:]
+        size = np.zeros(len(tokens), np.int64)
+        size[at[:-1]] = np.diff(at)
+        text = np.repeat(np.arange(block.num_rows), np.diff(at))
+        ids = column(block, "doc_id").take(pa.array(text, mask=size == 0))
+        yield pa.RecordBatch.from_arrays([column(block, "row").take(pa.array(text)), ids, pa.array(size), *map(signed, wanted)], _names(order, lower))
+
 
+def _names(order: int, lower: bool) -> list[str]:
+    keys = [f"key{k}" for k in range(1, order + 1)]
+    return ["row", "doc_id", "n_tokens", *([*keys, *[f"history{k}" for k in range(2, order + 1)]] if lower else keys[-1:])]
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, share: float = LEAST_SHARE) -> DataFrame:
+
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     The model learns from the rows where ``held_out`` is false and scores all.
@@ -263,29 +207,23 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, share: fl
     true. Repeated rows give repeated rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    unigrams, model = train(docs.filter(~F.col("held_out")), order, share)
-    sums = ["n_tokens", "n_known", "base_score", "score"]
-    scored = docs.mapInArrow(
-        lambda b: _score(b, model),
-        "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>",
-    )
-    # The first row of a document carries its sums; every rare word adds its own.
-    rows = scored.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", "doc_id", "held_out", *sums, F.posexplode_outer("rare").alias("place", "word")
-    )
-    first = F.coalesce(F.col("place"), F.lit(0)) == 0
-    rows = rows.withColumns({c: F.when(first, F.col(c)).otherwise(F.lit(0)) for c in sums})
-    rows = rows.withColumn("has", F.col("word").isNotNull()).withColumn("word", F.coalesce("word", "row"))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    rare = F.element_at(F.array(*[F.lit(float(x)) for x in model.rare]), (F.least(n, F.lit(DISCOUNTED)) + 1).cast("int"))
-    more = {
-        "n_known": (n > 0).cast("bigint"),
-        "base_score": F.log10((n + 1) / F.lit(float(model.tokens + model.types + 1))),
-        "score": F.when(n <= DISCOUNTED, rare).otherwise(F.log10(n / F.lit(float(max(model.tokens, 1))))),
-    }
-    joined = rows.join(unigrams, "word", "left").withColumns({c: F.col(c) + F.when(F.col("has"), v).otherwise(F.lit(0)) for c, v in more.items()})
-    return (
-        joined.groupBy("row", "doc_id", "held_out")
-        .agg(*[F.sum(c).alias(c) for c in sums])
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
-    )
+    model = train(docs.filter(~F.col("held_out")), order)
+
+    def scored(new: bool) -> DataFrame:
+        rows = docs.filter(F.col("held_out") == new).select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+        tokens = rows.mapInArrow(lambda b: _requests(b, order, new), ", ".join(f"{name} bigint" for name in _names(order, new)))
+        # The longest n-grams of training texts are all in the table.
+        tokens = log_probabilities(tokens, model) if new else tokens.join(model.grams[-1].withColumnRenamed("key", f"key{order}"), f"key{order}")
+        return (
+            tokens.groupBy("row")
+            .agg(
+                F.max("doc_id").alias("doc_id"),
+                F.sum("n_tokens").alias("n_tokens"),
+                F.sum((F.col("seen") > 0).cast("bigint")).alias("n_known"),
+                F.sum(F.log10((F.col("seen") + 1) / F.lit(float(model.tokens + model.types + 1)))).alias("base_score"),
+                F.sum("log").alias("score"),
+            )
+            .select("doc_id", F.lit(new).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+        )
+
+    return scored(False).unionByName(scored(True))
