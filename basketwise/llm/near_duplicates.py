@@ -41,8 +41,8 @@ LEAST_PREFIX = 2
 NEIGHBOURS = 3
 #: Sorted rows that a task looks at together, which bounds its memory (about 120 bytes a row).
 GATHERED = 100_000
-#: Candidates whose signatures differ more than this far below the similarity can't reach it (over five standard deviations).
-MARGIN = 0.2
+#: Candidates whose signatures differ more than this far below the similarity can't reach it (over five standard deviations from 0.8 on).
+MARGIN = 0.23
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, and where each text's begin.
