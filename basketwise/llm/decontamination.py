@@ -1,7 +1,8 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
-Texts are turned into templates: words lose case and punctuation, and a number,
-a name or a unit becomes a placeholder of its type. Runs of template words are
+Texts are turned into templates: words lose case and punctuation, and adjacent
+numbers, names and units become one placeholder, so that "Paris" and "New York"
+or "5 km" and "5km" take the same place. Runs of template words are
 hash-joined between documents and benchmark. A match counts if the values
 behind the placeholders are consistent: one value of the question always stands
 for one value of the document.
@@ -21,6 +22,8 @@ from basketwise.llm.words import Sequences, _hash_words, blocks, column, signed,
 
 #: Template words in a run.
 WINDOW = 8
+#: Matching runs may be displaced by so many words against each other, where words were put in or left out.
+NEAR = 4
 #: Share of a question's runs that a document must hold.
 COVERED = 0.5
 #: Runs with fewer plain words than this say nothing.
@@ -33,8 +36,7 @@ UNITS = (
 #: Bits of the filter that spares the join runs of no question.
 FILTER_BITS = 24
 
-_NUMBER, _NAME, _UNIT = (np.uint64(n) for n in (1, 2, 3))
-
+_NUMBER, _NAME = np.uint64(1), np.uint64(2)
 
 
 def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,8 +67,14 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins[offsets[:-1][offsets[:-1] < len(begins)]] = True
     name = first & ~begins & ~number & (np.add.reduceat(capital.astype(np.int64), starts) == 1)
     unit = np.isin(plain, _UNIT_HASHES) & np.append(False, number[:-1])
-    out = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, plain)))
-    return out, np.where(number | name | unit, plain, np.uint64(0)), offsets
+    slot = number | name | unit
+    joined = slot & np.append(False, slot[:-1])
+    joined[offsets[:-1][offsets[:-1] < len(joined)]] = False
+    start = np.flatnonzero(~joined)
+    slot, number = slot[start], np.logical_or.reduceat(number, start)
+    values = Sequences(plain).hash(start, np.append(start[1:], len(plain)))
+    out = np.where(slot, np.where(number, _NUMBER, _NAME), plain[start])
+    return out, np.where(slot, values, np.uint64(0)), np.searchsorted(start, offsets)
 
 
 _UNIT_HASHES = _hash_words(np.frombuffer("".join(UNITS).encode(), np.uint8), np.array([len(u) for u in UNITS]))
@@ -115,7 +123,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A question is
     found if at least the share ``covered`` of its runs stands in a document at
-    equal distances and with consistent values. Questions of fewer than
+    nearly equal distances and with consistent values. Questions of fewer than
     ``size`` template words, null texts and rows without an id are never found;
     repeated rows are reported once.
     """
@@ -131,12 +139,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
         .withColumn("shift", F.col("place") - F.col("item_place"))
         .withColumn("pairs", F.array_distinct(F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)))
     )
-    found = matches.groupBy("id", "item_id", "shift").agg(
-        F.countDistinct("item_place").alias("n_runs"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
-    )
+    union = lambda name: F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
+    found = (
+        matches.groupBy("id", "item_id", "shift")
+        .agg(F.collect_set("item_place").alias("places"), union("pairs"))
+        .filter(consistent)
+    )
+    # Each shift counts by itself and together with those up to NEAR words on.
+    near = found.withColumn("shift", F.explode(F.sequence(F.col("shift") - NEAR, F.col("shift"))))
+    near = near.groupBy("id", "item_id", "shift").agg(union("places"), union("pairs")).filter(consistent)
     return (
-        found.filter(consistent)
+        found.unionByName(near)
+        .withColumn("n_runs", F.size("places").cast("bigint"))
         .join(totals, "item_id")
         .filter(F.col("n_runs") >= F.lit(covered) * F.col("item_runs"))
         .groupBy(F.col("id").alias("doc_id"), "item_id")
