@@ -26,7 +26,7 @@ WINDOW = 8
 NEAR = 4
 #: Share of a question's runs that a document must hold.
 COVERED = 0.5
-#: Runs with fewer plain words than this say nothing.
+#: Templates with fewer plain words than this say nothing without the values.
 PLAIN = 5
 #: Words that are units of measure or money when they follow a number.
 UNITS = (
@@ -80,33 +80,56 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _UNIT_HASHES = _hash_words(np.frombuffer("".join(UNITS).encode(), np.uint8), np.array([len(u) for u in UNITS]))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], size: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Each run's place and hash, and the values behind its placeholders."""
+def _runs(batches: Iterator[pa.RecordBatch], size: int, kinds: list[int] | None, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Each run's place, kind and hash, and the values behind its placeholders.
+
+    A run's kind is its number of template words, negative if its hash covers the
+    values too. Without ``kinds``, texts give runs of ``size`` words, or if none
+    of those has enough plain words, one run of their whole length.
+    """
+    least = min(PLAIN, size)
     for block in blocks(batches):
         words, values, offsets = template(column(block, "text"))
-        text = np.repeat(np.arange(block.num_rows), np.diff(offsets))
-        start = np.arange(len(words))
-        start = start[start + size <= np.repeat(offsets[1:], np.diff(offsets))]
+        counts = np.diff(offsets)
+        text = np.repeat(np.arange(block.num_rows), counts)
         plain = np.append(0, np.cumsum(values == 0))
-        start = start[plain[start + size] - plain[start] >= min(PLAIN, size)]
-        run = Sequences(words).hash(start, start + size)
-        if wanted is not None:
-            slot = run >> np.uint64(64 - FILTER_BITS)
-            keep = (wanted[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            start, run = start[keep], run[keep]
-        slots = values[start[:, None] + np.arange(size)].view(np.int64)
+        by_template, by_value = Sequences(words), Sequences(np.where(values == 0, words, values))
+        found = []
+        for kind in kinds or [size]:
+            start = np.arange(len(words))
+            start = start[start + abs(kind) <= np.repeat(offsets[1:], counts)]
+            if kind > 0:
+                start = start[plain[start + kind] - plain[start] >= least]
+            run = (by_template if kind > 0 else by_value).hash(start, start + abs(kind))
+            if wanted is not None:
+                slot = run >> np.uint64(64 - FILTER_BITS)
+                keep = (wanted[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                start, run = start[keep], run[keep]
+            found.append((start, np.full(len(start), kind), run))
+        if not kinds:
+            whole = counts > 0
+            whole[text[found[0][0]]] = False
+            start, end = offsets[:-1][whole], offsets[1:][whole]
+            few = plain[end] - plain[start] < least
+            run = np.where(few, by_value.hash(start, end), by_template.hash(start, end))
+            found.append((start, np.where(few, start - end, end - start), run))
+        start, kind, run = (np.concatenate(x) for x in zip(*found, strict=True))
+        length = np.abs(kind)
+        at = np.append(0, np.cumsum(length))
+        slots = values[np.repeat(start - at[:-1], length) + np.arange(at[-1])]
         yield pa.RecordBatch.from_arrays(
             [
                 column(block, "id").take(pa.array(text[start])),
                 pa.array(start - offsets[text[start]]),
+                pa.array(kind),
                 signed(run),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(start) + 1, dtype=np.int32) * size), pa.array(slots.ravel())),
+                pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), signed(slots)),
             ],
-            ["id", "place", "run", "slots"],
+            ["id", "place", "kind", "run", "slots"],
         )
 
 
-_KINDS = "id bigint, place bigint, run bigint, slots array<bigint>"
+_KINDS = "id bigint, place bigint, kind bigint, run bigint, slots array<bigint>"
 
 
 def _filter(runs: DataFrame) -> np.ndarray:
@@ -123,19 +146,21 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, cove
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A question is
     found if at least the share ``covered`` of its runs stands in a document at
-    nearly equal distances and with consistent values. Questions of fewer than
-    ``size`` template words, null texts and rows without an id are never found;
-    repeated rows are reported once.
+    nearly equal distances and with consistent values. A question that is short or mostly numbers and names
+    has to stand there as a whole, and with its own values if it has few other
+    words. Questions without words, null texts and rows without an id are never
+    found; repeated rows are reported once.
     """
     questions = benchmark.select(F.col("item_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text")).filter("id IS NOT NULL")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string").alias("text")).filter("id IS NOT NULL")
-    known = checkpoint(questions.distinct().mapInArrow(lambda b: _runs(b, size, None), _KINDS))
+    known = checkpoint(questions.distinct().mapInArrow(lambda b: _runs(b, size, None, None), _KINDS))
     wanted = _filter(known)
+    kinds = [r["kind"] for r in known.select("kind").distinct().collect()] or [size]
     totals = known.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("item_runs"))
-    asked = known.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "run", F.col("slots").alias("item_slots"))
+    asked = known.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "kind", "run", F.col("slots").alias("item_slots"))
     matches = (
-        texts.mapInArrow(lambda b: _runs(b, size, wanted), _KINDS)
-        .join(asked, "run")
+        texts.mapInArrow(lambda b: _runs(b, size, kinds, wanted), _KINDS)
+        .join(asked, ["kind", "run"])
         .withColumn("shift", F.col("place") - F.col("item_place"))
         .withColumn("pairs", F.array_distinct(F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)))
     )
