@@ -11,7 +11,6 @@ that nest exactly or the OpenSSH header.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -32,12 +31,16 @@ _ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(rb"[0-9a-f]{16,}")
 _TOKEN = re.compile(rb"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
-#: Encoded data of 24 bytes and more; lines of a key file may be broken.
-_ENCODED = re.compile(rb"[A-Za-z0-9+/]{32,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: Between lines of a key file, which may be indented or have escaped line breaks.
+_BREAK = re.compile(rb"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+#: Encoded data of 24 bytes and more; the letter of an escaped line break before it isn't part of it.
+_ENCODED = re.compile(rb"(?!(?<=\\)[nrt])[A-Za-z0-9+/]{32,}(?:%b[A-Za-z0-9+/]+)*={0,2}" % _BREAK.pattern)
 _HEXADECIMAL = re.compile(rb"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 #: A text that this doesn't match holds none of the above.
 _ANY = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|[A-Za-z0-9_-]{16}\.[A-Za-z0-9_-]{2}|[A-Za-z0-9+/]{32}"
 
+_OPENSSH = b"openssh-key-v1\0"
+
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
@@ -72,7 +75,7 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a PKCS#1, SEC 1 or PKCS#8 private key, or an OpenSSH one."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(_OPENSSH):
         return True
     outer = _elements(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
@@ -89,12 +92,46 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 6 and set(tags) == {0x02}  # PKCS#1 and DSA: integers only
 
 
-def _decoded(found: bytes) -> bytes:
-    found = b"".join(found.split())
-    try:
-        return base64.b64decode(found + b"=" * (-len(found) % 4))
-    except binascii.Error:
-        return b""
+def _key_size(data: bytes) -> int:
+    """The bytes that the key at the start of ``data`` takes by its own lengths, at most all."""
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
+        number = lambda: int.from_bytes(data[at : at + 4], "big")
+        for _ in range(3):  # cipher, key derivation and its options
+            at += 4 + number()
+        keys = number()
+        at += 4
+        for _ in range(keys + 1):  # public keys, then the private ones
+            if at >= len(data):
+                break
+            at += 4 + number()
+        return min(at, len(data))
+    digits = data[1] & 0x7F if len(data) > 1 and data[1] & 0x80 else 0
+    size = int.from_bytes(data[2 : 2 + digits], "big") if digits else int.from_bytes(data[1:2], "big")
+    return min(2 + digits + size, len(data))
+
+
+def _key_end(found: bytes) -> int:
+    """Where the private key at the start of encoded data ends, 0 if there is none.
+
+    Lines of other text may follow it.
+    """
+    body = found.rstrip(b"=")
+    encoded = _BREAK.sub(b"", body)
+    encoded = encoded[: len(encoded) - (len(encoded) % 4 == 1)]
+    data = base64.b64decode(encoded + b"=" * (-len(encoded) % 4))
+    size = _key_size(data)
+    if not is_private_key(data[:size]):
+        return 0
+    wanted, at = -(-size * 4 // 3), 0
+    for end, following in [*(m.span() for m in _BREAK.finditer(body)), (len(body), 0)]:
+        wanted -= end - at
+        if wanted <= 0:
+            break
+        at = following
+    if wanted < 0 and not data.startswith(_OPENSSH):
+        return 0
+    return len(found) if end == len(body) else end
 
 
 def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
@@ -106,7 +143,7 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
         header = _header(m[1])
         if header and isinstance(header.get("alg"), str) and _header(m[2]) is not None:
             out.append(("token", *m.span()))
-    out += [("key", *m.span()) for m in _ENCODED.finditer(text) if is_private_key(_decoded(m[0]))]
+    out += [("key", m.start(), m.start() + end) for m in _ENCODED.finditer(text) if (end := _key_end(m[0]))]
     out += [("key", *m.span()) for m in _HEXADECIMAL.finditer(text) if is_private_key(bytes.fromhex(m[0].decode()))]
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
