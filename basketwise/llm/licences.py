@@ -9,6 +9,8 @@ notices and unwrapped licences stand on a line of their own.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,12 @@ _BSD = """Redistribution and use in source and binary forms, with or without mod
 _BSD_NAME = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
 _BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
-#: (licence, text): whole licences, and the notices that name one.
+#: Long licences, whole, each in a file of its name.
+TEXTS = Path(__file__).parent / "licence_texts"
+#: Many copies of a licence end here, without the advice on how to apply it.
+_END = "END OF TERMS AND CONDITIONS"
+
+#: (licence, text): short licences, whole, and the notices that name one.
 KNOWN = [
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
@@ -59,8 +66,13 @@ KNOWN = [
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The table (licence, text) of KNOWN."""
-    return spark.createDataFrame(KNOWN, "licence string, text string")
+    """The table (licence, text) of KNOWN and the files in TEXTS."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+    short = [(licence, text[: text.index(_END) + len(_END)]) for licence, text in texts if _END in text]
+    return spark.createDataFrame(KNOWN + texts + short, "licence string, text string")
+
+#: A copyright line, not a line of a wrapped sentence on copyright.
+_COPYRIGHT = r"^copyright (?!(license|notice|holder|owner|law|statement|interest|disclaimer|treat|protection)|(on|and|or|in|to|under|for) )|^(c|©) [0-9]{4}"
 
 
 def _lines(text: Column) -> Column:
@@ -71,7 +83,7 @@ def _lines(text: Column) -> Column:
     for spelt, canonical in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelt} "), F.lit(f" {canonical} "))
     lines = F.transform(F.split(words, "\n"), lambda line: F.trim(line))
-    return F.filter(lines, lambda line: (line != "") & ~line.startswith("copyright ") & ~line.rlike("^(c|©) [0-9]{4}"))
+    return F.filter(lines, lambda line: (line != "") & ~line.rlike(_COPYRIGHT))
 
 
 def _digest(text: Column) -> Column:
