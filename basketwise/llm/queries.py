@@ -8,10 +8,12 @@ otherwise.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.config import ensure_checkpoint_dir
 from basketwise.llm import (
     decontamination,
     language_id,
@@ -19,10 +21,13 @@ from basketwise.llm import (
     licences,
     near_duplicates,
     packing,
+    phrases,
     quality_model,
     quality_rules,
     repeated_spans,
     secrets,
+    vector_codes,
+    warc,
 )
 from basketwise.sources.tables import read_table
 
@@ -95,3 +100,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, secrets.BASE_KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every usable vector and how far it is from the vector."""
+    return vector_codes.vector_codes(read_table(spark, data_dir, "embeddings")).drop("label")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written as a web archive and read back, a row for each page."""
+    path = f"{ensure_checkpoint_dir(spark)}/archives/{uuid.uuid4().hex}"
+    warc.write_archive(read_table(spark, data_dir, "pages"), path)
+    return warc.archived_pages(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
