@@ -7,6 +7,7 @@ from basketwise.functions.dates import (
 )
 from basketwise.functions.labels import rank_label
 from basketwise.functions.numeric import (
+    half_up_ratio,
     mean_of_hundredths,
     pct_half_up,
     pct_hundredths,
@@ -20,6 +21,7 @@ __all__ = [
     "invoice_time_matches",
     "parse_invoice_datetime",
     "rank_label",
+    "half_up_ratio",
     "mean_of_hundredths",
     "pct_half_up",
     "pct_hundredths",

@@ -23,7 +23,7 @@ def _int_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast(_WIDE)
 
 
-def _half_up_ratio(num: Column, den: Column) -> Column:
+def half_up_ratio(num: Column, den: Column) -> Column:
     """round(num / den) half away from zero for wide integers; NULL when den is 0."""
     sign = F.signum(num) * F.signum(den)
     an = F.abs(num)
@@ -36,7 +36,7 @@ def pct_hundredths(numerator: Column, denominator: Column) -> Column:
     """round(100 * n / d, 2) expressed in hundredths of a percent, as a long."""
     n = _scaled(numerator)
     d = _scaled(denominator)
-    return _half_up_ratio((n * F.lit(10000)).cast(_WIDE), d)
+    return half_up_ratio((n * F.lit(10000)).cast(_WIDE), d)
 
 
 def pct_half_up(numerator: Column, denominator: Column) -> Column:
@@ -49,7 +49,7 @@ def pct_half_up(numerator: Column, denominator: Column) -> Column:
 
 def mean_of_hundredths(total_hundredths: Column, count: Column) -> Column:
     """Mean of values given in hundredths, rounded half away from zero to 2 places."""
-    return _half_up_ratio(
+    return half_up_ratio(
         total_hundredths.cast(_WIDE), count.cast(_WIDE)
     ).cast("double") / F.lit(100.0)
 

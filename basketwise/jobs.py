@@ -48,17 +48,20 @@ def clean_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _input_dir(spark, data_dir, table, name):
-    """Work folder for a result derived from one input table, keyed by the
-    input file's path, size and modification time."""
+def _keyed_dir(spark, key, name):
     import hashlib
 
     from basketwise.config import workspace_dir
+
+    return f"{workspace_dir(spark)}/inputs/{hashlib.sha1(key.encode()).hexdigest()[:16]}/{name}"
+
+
+def _input_dir(spark, data_dir, table, name):
+    """Work folder for a result derived from one input table, keyed by the
+    input file's path, size and modification time."""
     from basketwise.sources.tables import file_signature
 
-    signature = file_signature(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
-    tag = hashlib.sha1(signature.encode()).hexdigest()[:16]
-    return f"{workspace_dir(spark)}/inputs/{tag}/{name}"
+    return _keyed_dir(spark, file_signature(spark, f"{data_dir.rstrip('/')}/{table}.parquet"), name)
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -426,13 +429,20 @@ def merge_feed_deliveries(spark, data_dir):
     written, each application as one version folder that counts once it is
     complete. Readers take the newest delivery of each file.
     """
+    from itertools import count
+
     from basketwise.operators import feed as fd
     from basketwise.sources.tables import INVOICE_FEED, complete_versions, write_version
 
-    table_dir = _input_dir(spark, data_dir, INVOICE_FEED, "feed_lines")
-    versions = complete_versions(spark, table_dir)
-    stored = spark.read.parquet(*versions) if versions else None
-    new = fd.newer_deliveries(stored, read_table(spark, data_dir, INVOICE_FEED))
+    feed = read_table(spark, data_dir, INVOICE_FEED)
+    for start in count():
+        table_dir = f"{_state_dir(spark, data_dir, INVOICE_FEED, 'feed_lines')}/{start}"
+        versions = complete_versions(spark, table_dir)
+        stored = spark.read.parquet(*versions) if versions else None
+        # If a stored delivery has gone from the feed, the lines are stored anew.
+        if stored is None or stored.join(feed, ["file_name", "delivery_id"], "left_anti").isEmpty():
+            break
+    new = fd.newer_deliveries(stored, feed)
     if stored is None or not new.isEmpty():
         versions.append(write_version(new, table_dir))
     return fd.merge_feed_deliveries(spark.read.parquet(*versions))
@@ -446,6 +456,33 @@ def feed_version_diff(spark, data_dir):
     return fd.feed_version_diff(read_table(spark, data_dir, INVOICE_FEED))
 
 
+def monthly_revenue_as_known(spark, data_dir):
+    """Monthly sales as they were known after each day's deliveries, to explain earlier reports."""
+    from basketwise.operators import feed as fd
+    from basketwise.sources.tables import INVOICE_FEED
+
+    feed = spread(read_table(spark, data_dir, INVOICE_FEED), input_partitions(spark))
+    return fd.monthly_revenue_as_known(cl.clean_lines(feed, keep=("delivery_id", "file_name", "delivered_at")))
+
+
+def refresh_marts_from_feed(spark, data_dir):
+    """Bring the stored lines and all marts up to date with new deliveries; return what changed in each mart.
+
+    Deliveries up to 31 days before the latest are taken in by a run of their own,
+    so that the report shows what the last month's deliveries changed.
+    """
+    from basketwise.plans.feed_refresh import refresh_marts_from_feed as refresh
+    from basketwise.sources.tables import INVOICE_FEED
+
+    feed = read_table(spark, data_dir, INVOICE_FEED)
+    day = F.col("delivered_at").cast("date")
+    latest = feed.agg(F.max(day)).first()[0]
+    old = F.datediff(F.lit(latest), day) > 30
+    workspace = _state_dir(spark, data_dir, INVOICE_FEED, "marts")
+    refresh(spark, feed.filter(old), workspace)
+    return refresh(spark, feed.filter(~old), workspace)
+
+
 # ------------------------------------------------------------------ loading
 
 
@@ -493,9 +530,14 @@ def reconcile_load(spark, data_dir):
 
 
 def _state_dir(spark, data_dir, table, name):
-    """State folder for a streaming job over one input table: a rerun over the
-    same input resumes from its checkpoint, new input starts fresh."""
-    return _input_dir(spark, data_dir, table, f"stream_{name}")
+    """State folder for a job that reads only what is new in one input table.
+
+    A table that is a folder of files keeps its state when files arrive; a
+    single file that was replaced starts fresh.
+    """
+    from basketwise.sources.tables import source_identity
+
+    return _keyed_dir(spark, source_identity(spark, f"{data_dir.rstrip('/')}/{table}.parquet"), f"state_{name}")
 
 
 def stream_monthly_revenue_returns(spark, data_dir):
@@ -594,6 +636,54 @@ def product_recommendations(spark, data_dir):
     return learning.product_recommendations(sales(spark, data_dir))
 
 
+def product_categories(spark, data_dir):
+    """Categories of products, learned from the words of their descriptions."""
+    from basketwise.operators import categories
+
+    return categories.product_categories(pr.product_sales(sales(spark, data_dir)))
+
+
+def demand_forecast(spark, data_dir):
+    """Weekly units of each product for the next four weeks, and the same forecast for the last four."""
+    from basketwise.operators import forecast
+
+    return forecast.demand_forecast(sales(spark, data_dir))
+
+
+# ------------------------------------------------------- customers over time
+
+
+def returns_to_purchases(spark, data_dir):
+    """The purchases that each customer's returns reverse, latest first."""
+    from basketwise.operators import settlement
+
+    return settlement.returns_to_purchases(clean_layer(spark, data_dir))
+
+
+def segment_migration(spark, data_dir):
+    """Customers who moved from one RFM segment to another, by month."""
+    from basketwise.operators import migration
+
+    return migration.segment_migration(sales(spark, data_dir))
+
+
+def next_order_products(spark, data_dir):
+    """Products that customers buy in the order after one with a given product."""
+    from basketwise.operators import next_orders
+
+    return next_orders.next_order_products(clean_layer(spark, data_dir).filter(cl.valid_sale_condition()))
+
+
+def second_purchase_curve(spark, data_dir):
+    """Share of each monthly cohort that has bought again, by days since the first purchase."""
+    return co.second_purchase_curve(sales(spark, data_dir))
+
+
+def revenue_change_drivers(spark, data_dir):
+    """Each product's monthly change in revenue, split into units, prices and range."""
+    return tr.revenue_change_drivers(sales(spark, data_dir))
+
+
 # ----------------------------------------------------------- refresh, export
 
 

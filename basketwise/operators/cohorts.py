@@ -186,3 +186,42 @@ def new_vs_returning_revenue(sales: DataFrame) -> DataFrame:
         ),
     )
 
+
+
+def second_purchase_curve(sales: DataFrame) -> DataFrame:
+    """Share of each cohort that has bought again within so many days of the first purchase day.
+
+    Customers without a second purchase day count as at risk for as long as they
+    could be observed, up to the latest sale of all (the Kaplan-Meier estimate).
+    A day is a row if someone in the cohort waited that long.
+    """
+    days = sales.filter(F.col("invoice_date").isNotNull()).select("customer_id", "invoice_date").distinct()
+    # At most one row a customer and calendar day.
+    per_customer = Window.partitionBy("customer_id").orderBy("invoice_date")
+    first = days.select(
+        F.col("invoice_date").alias("first_day"),
+        F.lead("invoice_date").over(per_customer).alias("second_day"),
+        F.row_number().over(per_customer).alias("n"),
+    ).filter("n = 1")
+    latest = sales.agg(F.max("invoice_date").alias("latest"))
+    waits = first.crossJoin(F.broadcast(latest)).select(
+        F.trunc("first_day", "month").alias("cohort_month"),
+        F.datediff(F.coalesce("second_day", "latest"), "first_day").alias("days_since_first"),
+        F.col("second_day").isNotNull().cast("long").alias("bought"),
+    )
+    per_day = waits.groupBy("cohort_month", "days_since_first").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("bought").alias("second_buyers")
+    )
+    by_day = Window.partitionBy("cohort_month").orderBy("days_since_first")
+    at_risk = F.sum("customers").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rows = per_day.withColumn("customers_at_risk", at_risk).filter(F.col("second_buyers") > 0)
+    still_waiting = F.product(1 - F.col("second_buyers") / F.col("customers_at_risk")).over(
+        by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return rows.select(
+        "cohort_month",
+        "days_since_first",
+        "customers_at_risk",
+        "second_buyers",
+        (1 - still_waiting).alias("repurchased_share"),
+    )

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise.config import checkpoint
+from basketwise.functions import to_double
+from basketwise.operators.cleaning import valid_sale_condition
 from basketwise.schema import RAW_COLUMNS
 
 FEED_OUTPUT = ("file_name", "delivery_id", "line_no", *RAW_COLUMNS)
@@ -118,3 +120,59 @@ def feed_version_diff(feed: DataFrame) -> DataFrame:
         F.coalesce(F.col("lines_added"), F.lit(0)).cast("long").alias("lines_added"),
         F.coalesce(F.col("lines_removed"), F.lit(0)).cast("long").alias("lines_removed"),
     )
+
+
+def version_periods(feed: DataFrame) -> DataFrame:
+    """(delivery_id, from_day, to_day): the days on which each delivery was its file's latest at the end.
+
+    ``to_day`` is the day that a later version replaced it, NULL for current
+    ones. Deliveries replaced on their own day have no such days.
+    """
+    of_file = Window.partitionBy("file_name").orderBy("delivered_at", "delivery_id")
+    day = F.col("delivered_at").cast("date")
+    periods = deliveries(feed).select("delivery_id", day.alias("from_day"), F.lead(day).over(of_file).alias("to_day"))
+    return periods.filter(F.col("to_day").isNull() | (F.col("from_day") < F.col("to_day")))
+
+
+def monthly_revenue_as_known(clean_feed: DataFrame) -> DataFrame:
+    """Monthly sales as a report made at the end of each delivery day would have shown them.
+
+    ``clean_feed`` has the clean columns and those of the delivery. Lines are added
+    up for each delivery, month and invoice; totals then change only on the days
+    on which a version begins or stops to count. An invoice that several files
+    hold counts from the first to the last of them.
+    """
+    sums = clean_feed.filter(valid_sale_condition()).groupBy("delivery_id", "invoice_month", "invoice").agg(F.sum("line_revenue").alias("revenue"))
+    starts_and_stops = F.explode(F.array(F.struct(F.col("from_day").alias("day"), F.lit(1).alias("sign")), F.struct(F.col("to_day").alias("day"), F.lit(-1).alias("sign"))))
+    moves = (
+        sums.join(version_periods(clean_feed), "delivery_id")
+        .select("invoice_month", "invoice", "revenue", starts_and_stops.alias("at"))
+        .filter("at.day IS NOT NULL")
+        .groupBy("invoice_month", "invoice", F.col("at.day").alias("day"))
+        .agg(F.sum(F.col("revenue") * F.col("at.sign")).alias("revenue"), F.sum("at.sign").alias("versions"))
+    )
+    of_invoice = Window.partitionBy("invoice_month", "invoice").orderBy("day")
+    held = F.sum("versions").over(of_invoice)
+    known = (held > 0).cast("long")
+    before = ((held - F.col("versions")) > 0).cast("long")
+    changes = checkpoint(
+        moves.select("invoice_month", "day", "revenue", (known - before).alias("orders"))
+        .groupBy("invoice_month", "day")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    )
+    # From here on there is a row for each month and day of the calendar at most.
+    of_month = Window.partitionBy("invoice_month").orderBy("day")
+    totals = changes.select(
+        "invoice_month",
+        "day",
+        F.lead("day").over(of_month).alias("until"),
+        F.sum("revenue").over(of_month).alias("revenue"),
+        F.sum("orders").over(of_month).alias("orders"),
+    )
+    days = clean_feed.agg(F.sort_array(F.collect_set(F.col("delivered_at").cast("date"))).alias("days"))
+    covered = F.filter("days", lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return (
+        totals.filter(F.col("orders") > 0)
+        .crossJoin(F.broadcast(days))
+        .select(F.explode(covered).alias("known_on"), "invoice_month", to_double(F.col("revenue")).alias("sales_revenue"), F.col("orders").alias("sales_orders"))
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions import pct_half_up, to_double
+from basketwise.functions import half_up_ratio, pct_half_up, to_double
 from basketwise.operators.cleaning import return_condition
 
 def _zero_money():
@@ -188,3 +188,54 @@ def customer_return_summary(clean: DataFrame) -> DataFrame:
         "return_orders",
         pct_half_up(rq, F.col("sales_quantity") + rq).alias("return_share_pct"),
     )
+
+
+def revenue_change_drivers(sales: DataFrame) -> DataFrame:
+    """Each product's change in revenue from one month to the next, by what caused it.
+
+    Months without sales in the calendar month before are left out. For products
+    sold in both months, ``volume_effect`` is the change in units at the earlier
+    month's average price and ``price_effect`` the rest; otherwise the whole
+    change is the ``range_effect``. The three add up to the change exactly.
+    """
+    dated = sales.filter(F.col("invoice_month").isNotNull())
+    sold = dated.groupBy("invoice_month", "stock_code").agg(
+        F.sum("quantity").alias("q"), F.sum("line_revenue").cast("decimal(30,4)").alias("r")
+    )
+    none = F.lit(0)
+    both = F.explode(
+        F.array(
+            F.struct("invoice_month", F.lit(True).alias("now"), "q", "r"),
+            F.struct(F.add_months("invoice_month", 1).alias("invoice_month"), F.lit(False).alias("now"), "q", "r"),
+        )
+    )
+
+    def part(column, now):
+        return F.coalesce(F.sum(F.when(F.col("now") == now, F.col(column))), none)
+
+    # A month stays if it and the one before have sales.
+    months = sold.select("invoice_month").distinct()
+    follows = F.broadcast(
+        months.join(months.select(F.add_months("invoice_month", 1).alias("invoice_month")), "invoice_month", "left_semi")
+    )
+    changes = (
+        sold.select("stock_code", both.alias("m"))
+        .select("stock_code", "m.*")
+        .join(follows, "invoice_month", "left_semi")
+        .groupBy("invoice_month", "stock_code")
+        .agg(part("q", False).alias("q0"), part("r", False).alias("r0"), part("q", True).alias("q1"), part("r", True).alias("r1"))
+    )
+    change = (F.col("r1") - F.col("r0")).cast("decimal(31,4)")
+    in_both = (F.col("q0") > 0) & (F.col("q1") > 0)
+    # Prices have four decimals, so a hundredth is a hundred units of the scaled revenue.
+    scaled = (F.col("r0") * 10_000).cast("decimal(26,0)")
+    hundredths = half_up_ratio((F.col("q1") - F.col("q0")).cast("decimal(12,0)") * scaled, F.col("q0").cast("decimal(18,0)") * 100)
+    volume = F.when(in_both, (hundredths.cast("decimal(20,0)") / 100).cast("decimal(31,4)")).otherwise(none)
+    return changes.select(
+        "invoice_month",
+        "stock_code",
+        to_double(change).alias("revenue_change"),
+        to_double(volume).alias("volume_effect"),
+        to_double(F.when(in_both, change - volume).otherwise(none)).alias("price_effect"),
+        to_double(F.when(in_both, none).otherwise(change)).alias("range_effect"),
+    )

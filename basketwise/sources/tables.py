@@ -89,6 +89,17 @@ def file_signature(spark: SparkSession, path: str) -> str:
     return f"{name}|{count}|{total}|{latest}"
 
 
+def source_identity(spark: SparkSession, path: str) -> str:
+    """A key for what has been read of the table at ``path``.
+
+    A folder gains files, so its path names it and what was read stays read. A
+    single file can only be replaced, and is then another source.
+    """
+    fs, hpath = _filesystem(spark, path)
+    status = fs.getFileStatus(hpath)
+    return status.getPath().toString() if status.isDirectory() else file_signature(spark, path)
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Mark a version folder that holds several tables as complete."""
     fs, _ = _filesystem(spark, path)
