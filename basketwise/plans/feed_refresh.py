@@ -42,9 +42,13 @@ def table_changes(old: DataFrame | None, new: DataFrame) -> DataFrame:
     rows = new.withColumn("_sign", F.lit(1))
     if old is not None:
         rows = rows.unionByName(old.withColumn("_sign", F.lit(-1)))
-    per_row = rows.groupBy(*new.columns).agg(F.sum("_sign").alias("more"), F.sum((F.col("_sign") > 0).cast("long")).alias("n"))
-    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
-    return per_row.agg(total("n").alias("row_count"), total(F.greatest("more", F.lit(0))).alias("rows_added"), total(F.greatest(-F.col("more"), F.lit(0))).alias("rows_removed"))
+    per_row = rows.groupBy(*new.columns).agg(F.sum("_sign").alias("_more"), F.sum((F.col("_sign") > 0).cast("long")).alias("_rows"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+    return per_row.agg(
+        total("_rows").alias("row_count"),
+        total(F.greatest("_more", F.lit(0))).alias("rows_added"),
+        total(F.greatest(-F.col("_more"), F.lit(0))).alias("rows_removed"),
+    )
 
 
 def runs(spark: SparkSession, workspace: str) -> list[str]:

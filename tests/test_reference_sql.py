@@ -25,7 +25,7 @@ def test_matches_reference_sql(spark, sf001, duck, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["customer_metrics", "cohort_retention", "product_performance", "pair_counts", "kpi_summary"],
+    ["customer_metrics", "cohort_activity", "product_sales", "pair_counts", "monthly_revenue_returns"],
 )
 def test_odd_tables(spark, duck, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
