@@ -40,6 +40,8 @@ _HEXADECIMAL = re.compile(rb"(?:[0-9a-f]{2}){24,}|(?:[0-9A-F]{2}){24,}")
 _ANY = r"(?i:password|passwd|secret|token|api_?key)|AKIA|[0-9a-f]{16}|[A-Za-z0-9_-]{16}\.[A-Za-z0-9_-]{2}|[A-Za-z0-9+/]{32}"
 
 _OPENSSH = b"openssh-key-v1\0"
+#: What an encoded ASN.1 sequence of a key's size and the OpenSSH header begin with.
+_KEY_START = re.compile(rb"M[B-I]|b3BlbnNzaC1rZXktdjE")
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
@@ -116,7 +118,14 @@ def _key_end(found: bytes) -> int:
 
     Lines of other text may follow it.
     """
-    body = found.rstrip(b"=")
+    whole = found.rstrip(b"=")
+    body = whole
+    if found.startswith(b"M"):
+        # The outer length tells how much to decode; line breaks take less room than the data.
+        start = _BREAK.sub(b"", whole[:64])[:8]
+        digits = base64.b64decode(start + b"=" * (-len(start) % 4))[1:6]
+        size = int.from_bytes(digits[1 : 1 + (digits[0] & 0x7F)], "big") if digits[0] & 0x80 else digits[0]
+        body = whole[: 64 + 3 * size]
     encoded = _BREAK.sub(b"", body)
     encoded = encoded[: len(encoded) - (len(encoded) % 4 == 1)]
     data = base64.b64decode(encoded + b"=" * (-len(encoded) % 4))
@@ -131,7 +140,17 @@ def _key_end(found: bytes) -> int:
         at = following
     if wanted < 0 and not data.startswith(_OPENSSH):
         return 0
-    return len(found) if end == len(body) else end
+    return len(found) if end == len(whole) else end
+
+
+def _keys(text: bytes) -> Iterator[tuple[str, int, int]]:
+    """Private keys that begin on any line of encoded data, which other lines of letters may precede."""
+    for m in _ENCODED.finditer(text):
+        after = 0
+        for start in [0, *(b.end() for b in _BREAK.finditer(m[0]))]:
+            if start >= after and _KEY_START.match(m[0], start) and (end := _key_end(m[0][start:])):
+                after = start + end
+                yield "key", m.start() + start, m.start() + after
 
 
 def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
@@ -143,7 +162,7 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
         header = _header(m[1])
         if header and isinstance(header.get("alg"), str) and _header(m[2]) is not None:
             out.append(("token", *m.span()))
-    out += [("key", m.start(), m.start() + end) for m in _ENCODED.finditer(text) if (end := _key_end(m[0]))]
+    out += _keys(text)
     out += [("key", *m.span()) for m in _HEXADECIMAL.finditer(text) if is_private_key(bytes.fromhex(m[0].decode()))]
     return sorted(out, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
