@@ -97,15 +97,26 @@ def _longer(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.Record
 def _discounts(of: dict[int, int]) -> np.ndarray:
     """Katz's factors d_0 to d_DISCOUNTED from the numbers of types seen r times.
 
-    They are 1 (no discount) where the numbers are too few to give factors between 0 and 1.
+    Texts that occur several times can raise some of these numbers so that a
+    factor isn't between 0 and 1. They are then taken from a line through the
+    logarithms, to which common numbers count more. The factors are 1 (no
+    discount) if the numbers don't fall fast enough for any to be given up.
     """
     out = np.ones(DISCOUNTED + 1)
     k = DISCOUNTED
-    if of.get(1, 0) and all(of.get(r, 0) for r in range(1, k + 2)):
-        a = (k + 1) * of[k + 1] / of[1]
-        factors = [((r + 1) * of[r + 1] / (r * of[r]) - a) / (1 - a) if a != 1 else 0.0 for r in range(1, k + 1)]
-        if all(0 < d <= 1 for d in factors):
-            out[1:] = factors
+
+    def factors(number: dict[int, float]) -> list[float]:
+        a = (k + 1) * number[k + 1] / number[1]
+        return [((r + 1) * number[r + 1] / (r * number[r]) - a) / (1 - a) if a != 1 else 0.0 for r in range(1, k + 1)]
+
+    seen = [r for r in range(1, k + 2) if of.get(r, 0)]
+    if len(seen) == k + 1 and all(0 < d < 1 for d in factors(of)):
+        out[1:] = factors(of)
+    elif len(seen) > 1:
+        logs = np.log([[r, of[r]] for r in seen])
+        slope, _ = np.polyfit(*logs.T, 1, w=np.sqrt([of[r] for r in seen]))
+        if slope < -1.01:
+            out[1:] = factors({r: float(r) ** slope for r in range(1, k + 2)})
     return out
 
 
@@ -124,14 +135,11 @@ def _start(unigrams: DataFrame) -> Model:
     tokens, types = int(totals[0]), int(totals[1])
     of = _of_counts(unigrams)
     factors = _discounts(of)
-    if not (factors < 1).any():  # one count is set aside for new words
-        factors[1:] = tokens / (tokens + 1)
-    r = np.arange(DISCOUNTED + 1)
-    seen = np.array([of.get(int(i), 0) for i in r]) * r
-    new = float((seen * (1 - factors)).sum()) / tokens if tokens else 1.0
-    if tokens and new == 0:  # no type is rare enough to give something up
-        new = 1 / (tokens + 1)
-    log = F.log10(_discounted(factors) / float(max(tokens, 1)))
+    given_up = sum(of.get(r, 0) * r * (1 - factors[r]) for r in range(1, DISCOUNTED + 1))
+    # If no type gives anything up, one count is set aside for new words.
+    total = float(tokens if given_up else tokens + 1)
+    new = (given_up or 1) / total
+    log = F.log10(_discounted(factors) / total)
     return Model(tokens, types, float(np.log10(new)), [unigrams.select(F.col("word").alias("key"), log.alias("log"), F.col("n").alias("seen"))], [])
 
 

@@ -44,6 +44,7 @@ GATHERED = 100_000
 #: Candidates whose signatures differ more than this far below the similarity can't reach it (over five standard deviations from 0.8 on).
 MARGIN = 0.23
 
+
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, and where each text's begin.
 
@@ -169,18 +170,17 @@ def _neighbours(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
         kept = tuple(x[-NEIGHBOURS:] for x in (keys, sketch, ids))
 
 
-def candidates(signatures: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
-    """Distinct candidates (src, dst, central, alike) of all trees; ``alike`` is the share of equal signature values.
+def candidates(trees: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
+    """Distinct candidates (src, dst, central, alike) of all trees, from the rows of ``_trees``; ``alike`` is the share of equal signature values.
 
     ``central`` tells that src is the centre of a crowded region around dst.
 
     Neighbours that fall on two sides of a range bound meet in the other trees.
     """
-    rows = checkpoint(signatures.select("doc_id", "signature").mapInArrow(_trees, "key binary, doc_id bigint, sketch binary"))
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     least = similarity / 100 - MARGIN
     pairs = (
-        rows.repartitionByRange(parts, "key", "doc_id")
+        trees.repartitionByRange(parts, "key", "doc_id")
         .sortWithinPartitions("key", "doc_id")
         .mapInArrow(lambda batches: _neighbours(batches, least), "src bigint, dst bigint, central boolean, alike double")
     )
@@ -227,6 +227,19 @@ def _between(pairs: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _with_hubs(trees: DataFrame, links: DataFrame) -> DataFrame:
+    """(src, dst) of each crowded region's most linked document and its other members.
+
+    A region has the rows of a tree that share the shortest prefix of neighbours.
+    """
+    rows = trees.select(F.substring("key", 1, 1 + 4 * LEAST_PREFIX).alias("region"), "doc_id")
+    crowded = checkpoint(rows.groupBy("region").agg(F.count("*").alias("n")).filter(F.col("n") > 2 * NEIGHBOURS).select("region"))
+    rows = checkpoint(rows.join(crowded, "region", "left_semi"))
+    linked = links.select(F.explode(F.array("src", "dst")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
+    hubs = checkpoint(rows.join(linked, "doc_id").groupBy("region").agg(F.max_by("doc_id", F.struct("links", "doc_id")).alias("src")))
+    return rows.join(hubs, "region").select("src", F.col("doc_id").alias("dst")).filter("src != dst").distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -245,12 +258,15 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     first = checkpoint(
         some.groupBy(*same).agg(F.min(F.struct("doc_id", "signature")).alias("_m")).select("_m.*")
     )
-    pairs = checkpoint(candidates(first, similarity))
+    trees = checkpoint(first.mapInArrow(_trees, "key binary, doc_id bigint, sketch binary"))
+    pairs = checkpoint(candidates(trees, similarity))
     # Each document is compared with the centre of its region, or else its most similar earlier candidate; that settles most groups.
     best = pairs.groupBy("dst").agg(F.max(F.struct("central", "alike", "src")).alias("_m")).select("_m.src", "dst")
     links = checkpoint(confirmed(best, docs, similarity))
     rest = _between(pairs.join(best, ["src", "dst"], "left_anti"), connected_components(links))
     links = links.unionByName(checkpoint(confirmed(rest, docs, similarity)))
+    rest = _between(_with_hubs(trees, links), connected_components(links))
+    links = links.unionByName(checkpoint(confirmed(rest, docs, similarity)))
     labels = connected_components(links).select(F.col("node").alias("first"), "label")
     of_copies = copies.join(labels, "first", "left").select(*same, F.coalesce("label", "first").alias("component_id"))
     return (

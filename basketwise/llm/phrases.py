@@ -37,7 +37,7 @@ NO_LANGUAGE = "und"
 #: The filter has two to this power bits, 8 MB.
 FILTER_BITS = 26
 #: Text that a task adds up at a time.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 
 _BREAK = np.zeros(256, bool)
 _BREAK[list(b".,;:!?\n\v\f\r")] = True
@@ -65,7 +65,7 @@ class _Text:
         self.langs, self.lang = langs.dictionary, lang
         self.keys = mix(words.hashes + np.array(salts, np.uint64)[lang]) if len(lengths) else np.empty(0, np.uint64)
         # Words of one piece have the same number of breaks before them and lie in one text.
-        breaks = np.append(0, np.cumsum(_BREAK[data]))[words.starts]
+        breaks = np.cumsum(_BREAK[data], dtype=np.int32)[words.starts]
         new = np.ones(len(lengths), bool)
         new[1:] = breaks[1:] != breaks[:-1]
         new[words.offsets[:-1][words.counts > 0]] = True
