@@ -37,29 +37,20 @@ def dashboard_marts(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# Marts exported as one file in rank order; the others are written in parallel parts.
-RANKED_EXPORTS = {
-    "vw_dashboard3_product_pareto_top20": ["pareto_rank"],
-    "vw_dashboard3_product_return_risk_top20": ["return_risk_rank"],
-    "vw_dashboard3_product_return_risk_top20_corrected": ["return_risk_rank"],
-}
-# Marts with a small, fixed bound on their rows, also written as one file.
-SMALL_EXPORTS = {
+# The order of the rows in exported files; files of other marts are in no order.
+EXPORT_ORDER = {
     "vw_dashboard1_rfm_segment_summary": ["customer_segment"],
-    "vw_dashboard2_retention_curve": ["cohort_month_number"],
     "vw_dashboard2_cohort_retention": ["cohort_month", "cohort_month_number"],
+    "vw_dashboard2_retention_curve": ["cohort_month_number"],
     "vw_dashboard3_monthly_revenue_returns": ["invoice_month"],
-    "vw_dashboard3_kpi_summary": [],
+    "vw_dashboard3_product_pareto_top20": ["pareto_rank"],
+    "vw_dashboard3_product_return_risk_top20": ["return_risk_rank"],
+    "vw_dashboard3_product_return_risk_top20_corrected": ["return_risk_rank"],
 }
 
 
 def exports_of(marts: dict[str, DataFrame]) -> list[Export]:
-    out = []
-    for name, df in marts.items():
-        single = name in RANKED_EXPORTS or name in SMALL_EXPORTS
-        order = RANKED_EXPORTS.get(name) or SMALL_EXPORTS.get(name) or []
-        out.append(Export(name, df, single, order))
-    return out
+    return [Export(name, df, EXPORT_ORDER.get(name, ())) for name, df in marts.items()]
 
 
 def register_views(tables: dict[str, DataFrame]) -> None:

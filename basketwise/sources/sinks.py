@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwise.sources.tables import filesystem
+
 # Writer options for dashboard CSVs: UTF-8, one header line, a value quoted
 # only when it holds a comma, quote or line break (quotes doubled), spaces
 # kept, NULL written as an empty field.
@@ -28,31 +31,39 @@ CSV_OPTIONS = {
 
 @dataclass(frozen=True)
 class Export:
-    """A mart to export.
-
-    ``single_file`` is for marts with a small, fixed bound on their rows
-    (top-n lists, one row per segment or month): they are written as one
-    file, sorted by ``order_by``. Other marts grow with the data and are
-    written in parallel as several part files, each with its header.
-    """
+    """A stored mart to export as one file, sorted by ``order_by`` if given."""
 
     name: str
     frame: DataFrame
-    single_file: bool = False
     order_by: Sequence[str] = ()
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: Sequence[str] = ()) -> None:
-    """Write one export, replacing anything at ``path``."""
-    if single_file:
-        df = df.repartition(1)
-        if order_by:
-            df = df.sortWithinPartitions(*order_by)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as the one CSV file ``path``, replacing an earlier one.
+
+    Dashboards open files, not folders, so one task writes all rows. It holds a
+    few of them at a time; give it a stored table, so that nothing else runs in
+    that task. The file appears under its name when it is complete.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    folder, name = path.rsplit("/", 1)
+    parts = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    df = df.coalesce(1)
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
+    df.write.options(**CSV_OPTIONS).csv(parts)
+    fs, made = filesystem(spark, parts)
+    (part,) = [st.getPath() for st in fs.listStatus(made) if st.getPath().getName().startswith("part-")]
+    replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    target = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(path))
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(part, target, replace)
+    fs.delete(made, True)
 
 
 def written_rows(spark: SparkSession, path: str, schema) -> int:
-    """Data rows in a written export (read back, so the count is of the files)."""
+    """Data rows in a written export (read back, so the count is of the file)."""
     return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path).count()
 
 
@@ -62,7 +73,7 @@ def export_marts(spark: SparkSession, exports: Sequence[Export], out_dir: str) -
     rows = []
     for exp in exports:
         path = f"{out_dir.rstrip('/')}/{exp.name}.csv"
-        write_csv(exp.frame, path, exp.single_file, exp.order_by)
+        write_csv(exp.frame, path, exp.order_by)
         rows.append((exp.name, written_rows(spark, path, exp.frame.schema), len(exp.frame.columns)))
     return spark.createDataFrame(rows, "export_name string, row_count bigint, column_count int")
 

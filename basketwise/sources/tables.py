@@ -61,7 +61,8 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", **options
     return path
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -74,7 +75,7 @@ def file_signature(spark: SparkSession, path: str) -> str:
     files: the number of files, their total length and the latest
     modification time among them (file metadata only; no data is read).
     """
-    fs, hpath = _filesystem(spark, path)
+    fs, hpath = filesystem(spark, path)
     status = fs.getFileStatus(hpath)
     name = status.getPath().toString()
     if not status.isDirectory():
@@ -95,21 +96,21 @@ def source_identity(spark: SparkSession, path: str) -> str:
     A folder gains files, so its path names it and what was read stays read. A
     single file can only be replaced, and is then another source.
     """
-    fs, hpath = _filesystem(spark, path)
+    fs, hpath = filesystem(spark, path)
     status = fs.getFileStatus(hpath)
     return status.getPath().toString() if status.isDirectory() else file_signature(spark, path)
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Mark a version folder that holds several tables as complete."""
-    fs, _ = _filesystem(spark, path)
+    fs, _ = filesystem(spark, path)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")).close()
 
 
 def complete_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Paths of all complete versions, oldest first."""
     base = table_dir.rstrip("/")
-    fs, hpath = _filesystem(spark, base)
+    fs, hpath = filesystem(spark, base)
     if not fs.exists(hpath):
         return []
     names = sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

@@ -1,6 +1,5 @@
 """CSV export format, and plans free of Python UDFs and full-data single-partition steps."""
 
-import glob
 import os
 import tempfile
 
@@ -19,13 +18,24 @@ def test_csv_quotes_only_when_needed(spark):
         [(1, "A, B", 'say "hi"', "  pad  ", None)],
         "n int, comma string, quote string, spaces string, missing string",
     )
-    manifest = export_marts(spark, [Export("sample", df, True, ["n"])], out).collect()
+    manifest = export_marts(spark, [Export("sample", df, ["n"])], out).collect()
     assert [(r.export_name, r.row_count, r.column_count) for r in manifest] == [("sample", 1, 5)]
-    (part,) = glob.glob(os.path.join(out, "sample.csv", "part-*.csv"))
-    lines = open(part, encoding="utf-8").read().splitlines()
+    lines = open(os.path.join(out, "sample.csv"), encoding="utf-8").read().splitlines()
     assert lines == ["n,comma,quote,spaces,missing", '1,"A, B","say ""hi""",  pad  ,']
 
 
+def test_every_export_is_one_file(spark):
+    """Also an empty one and one of many partitions; a rerun replaces the file."""
+    out = tempfile.mkdtemp(prefix="export-")
+    many = spark.range(1000).repartition(7)
+    for _ in range(2):
+        manifest = export_marts(spark, [Export("many", many, ["id"]), Export("none", many.filter("false"))], out).collect()
+        assert {r.export_name: r.row_count for r in manifest} == {"many": 1000, "none": 0}
+    assert sorted(name for name in os.listdir(out) if not name.endswith(".crc")) == ["many.csv", "none.csv"]
+    assert open(os.path.join(out, "many.csv")).read().split() == ["id", *map(str, range(1000))]
+    assert open(os.path.join(out, "none.csv")).read() == "id\n"
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 
