@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketwise.config import checkpoint
-from basketwise.operators.cleaning import clean_lines
+from basketwise.functions import is_cancelled, parse_invoice_datetime
+from basketwise.operators.cleaning import clean_lines, normalize_text, valid_sale_condition
 from basketwise.operators.feed import FEED_OUTPUT, merge_feed_deliveries
 from basketwise.operators.ranking import with_running_max_before
 from basketwise.streaming.ledger import (
@@ -73,16 +74,7 @@ def run_delivery_quality(feed_stream: DataFrame, state_dir: str) -> None:
 
 
 def _profile(feed: DataFrame) -> DataFrame:
-    from basketwise.functions import is_cancelled, parse_invoice_datetime, trim_spaces_to_null
-
-    cust = trim_spaces_to_null(F.col("customer_id"))
-    valid = (
-        F.col("invoice").isNotNull()
-        & ~is_cancelled(F.col("invoice"))
-        & (F.col("quantity") > 0)
-        & (F.col("price") > 0)
-        & cust.isNotNull()
-    )
+    feed = normalize_text(feed, ("customer_id",))
     text = F.col("invoice_date_text")
 
     def n(cond):
@@ -90,8 +82,8 @@ def _profile(feed: DataFrame) -> DataFrame:
 
     return feed.groupBy("delivery_id", "file_name", "delivered_at").agg(
         F.count(F.lit(1)).alias("rows"),
-        n(valid).alias("valid_sales_rows"),
-        n(cust.isNull()).alias("missing_customer_rows"),
+        n(valid_sale_condition()).alias("valid_sales_rows"),
+        n(F.col("customer_id").isNull()).alias("missing_customer_rows"),
         n(is_cancelled(F.col("invoice"))).alias("cancelled_invoice_rows"),
         n(F.col("quantity") < 0).alias("negative_quantity_rows"),
         n(F.col("price") <= 0).alias("zero_or_negative_price_rows"),
