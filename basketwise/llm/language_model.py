@@ -1,46 +1,62 @@
 """A Katz back-off language model over words, and the scores it gives to texts.
 
-Counts cover all n-grams of all training texts. They grow with the corpus, so
-they stay in Parquet tables, and the n-grams of the texts to score are joined
-to them. No task and no driver holds a part of the model that grows.
-
 P(w | h) is the Good-Turing discounted share of w among the tokens after h when
 the n-gram occurs in training. Otherwise it is a(h) P(w | shorter h), where a(h)
 is what the n-grams after h leave over, divided by what their words leave over
 in the shorter model. The probabilities after every history thus sum to one. A
 word that training lacks is one more type, with the probability of all new words.
+
+Counts cover all n-grams of all training texts. They grow with the corpus, so
+they are never held in one place. Texts are encoded once, in blocks of some
+megabytes. Each block sends its distinct n-grams, with their counts in it, to
+buckets by the n-grams' hashes. The buckets answer with the counts in the whole
+corpus, and the same exchange adds up what follows each history. A frequent
+n-gram is thus one entry for each block, however often it occurs, and every
+block ends up with just the part of the model that its own texts need.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.config import checkpoint
-from basketwise.llm.words import blocks, column, mix, signed, split_words, text_bytes
+from basketwise.llm.words import blocks, column, mix, split_words, text_bytes
 
 ORDER = 3
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: The token after the last word of a text; as many as a history is long stand before the first.
 END = np.uint64(0x454E44)
+#: Text bytes of a block (one text is never split), and n-grams that a bucket is meant to hold.
+BLOCK_BYTES = 1 << 22
+BUCKET_KEYS = 1 << 21
+
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TEXTS = "block bigint, doc_id array<bigint>, held_out array<boolean>, n bigint, sizes binary, words binary, tokens binary"
+_REQUESTS = "block bigint, kind string, bucket int, keys binary, sums binary, asked binary"
+_ANSWERS = "block bigint, kind string, bucket int, sums binary, chosen binary, totals array<bigint>"
 
 
 @dataclass
 class Model:
+    """The few numbers of the model that all blocks need."""
+
     tokens: int
     types: int
-    #: log10 probability of a new word.
+    #: For each order from 1: Katz's factors d_0 to d_DISCOUNTED.
+    factors: list[np.ndarray]
+    #: What the discounted counts of words are divided by, and the probability of a new word.
+    total: float
     new: float
-    #: For each order from 1: (key, log, seen), the n-grams' log10 probability and the count of their last word.
-    grams: list[DataFrame]
-    #: For each order from 2: (history, backoff), log10 a(h).
-    backoffs: list[DataFrame]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,35 +81,6 @@ def _keys(tokens: np.ndarray, first: np.ndarray, order: int) -> tuple[list[np.nd
     return keys, histories
 
 
-def _unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each block, added up over some blocks."""
-    parts: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def total() -> pa.RecordBatch:
-        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([c for _, c in parts])).astype(np.int64)
-        return pa.RecordBatch.from_arrays([signed(keys), pa.array(counts)], ["word", "n"])
-
-    for block in blocks(batches):
-        parts.append(np.unique(_tokens(column(block, "text"))[0], return_counts=True))
-        if sum(len(k) for k, _ in parts) > 1 << 21:
-            yield total()
-            parts.clear()
-    if parts:
-        yield total()
-
-
-def _longer(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Each block's n-grams of that order; ``lower`` is the key without the first word."""
-    for block in blocks(batches, size=1 << 23):
-        tokens, at = _tokens(column(block, "text"))
-        keys, histories = _keys(tokens, at[:-1], order)
-        found, place, counts = np.unique(keys[-1], return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays(
-            [signed(found), signed(histories[-1][place]), signed(keys[-2][place]), pa.array(counts)], ["key", "history", "lower", "n"]
-        )
-
-
 def _discounts(of: dict[int, int]) -> np.ndarray:
     """Katz's factors d_0 to d_DISCOUNTED from the numbers of types seen r times.
 
@@ -120,118 +107,227 @@ def _discounts(of: dict[int, int]) -> np.ndarray:
     return out
 
 
-def _discounted(factors: np.ndarray) -> Column:
-    """The count n times its factor."""
-    factor = F.element_at(F.array(*[F.lit(float(x)) for x in factors]), (F.least("n", F.lit(DISCOUNTED)) + 1).cast("int"))
-    return F.when(F.col("n") <= DISCOUNTED, F.col("n") * factor).otherwise(F.col("n").cast("double"))
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a place of each, and the number among them of every key."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
 
 
-def _of_counts(table: DataFrame) -> dict[int, int]:
-    return {r["n"]: r["count"] for r in table.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each block of texts, with its distinct words and, for each token, the number of its word."""
+    at_block = TaskContext.get().partitionId() << 32
+    for block in blocks(batches, size=BLOCK_BYTES):
+        tokens, at = _tokens(column(block, "text"))
+        words, _, number = _distinct(tokens)
+        binary = [np.diff(at).astype(np.int32), words, number.astype(np.int32)]
+        lists = [pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), column(block, name)) for name in ("doc_id", "held_out")]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([at_block]), *lists, pa.array([len(tokens)]), *(pa.array([x.tobytes()], pa.binary()) for x in binary)],
+            ["block", "doc_id", "held_out", "n", "sizes", "words", "tokens"],
+        )
+        at_block += 1
+
 
+def _read(value: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind)
 
-def _start(unigrams: DataFrame) -> Model:
-    totals = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tokens, types = int(totals[0]), int(totals[1])
-    of = _of_counts(unigrams)
-    factors = _discounts(of)
-    given_up = sum(of.get(r, 0) * r * (1 - factors[r]) for r in range(1, DISCOUNTED + 1))
-    # If no type gives anything up, one count is set aside for new words.
-    total = float(tokens if given_up else tokens + 1)
-    new = (given_up or 1) / total
-    log = F.log10(_discounted(factors) / total)
-    return Model(tokens, types, float(np.log10(new)), [unigrams.select(F.col("word").alias("key"), log.alias("log"), F.col("n").alias("seen"))], [])
-
-
-def _extend(model: Model, counted: DataFrame) -> None:
-    """Add an order from its table (key, history, lower, n)."""
-    shorter = model.grams[-1].select(F.col("key").alias("lower"), F.col("log").alias("shorter"), "seen")
-    parts = counted.withColumn("part", _discounted(_discounts(_of_counts(counted))))
-    # Every n-gram's end is an n-gram of the shorter model.
-    parts = checkpoint(parts.join(shorter, "lower").select("key", "history", "n", "part", "shorter", "seen"))
-    sums = parts.groupBy("history").agg(F.sum("n").alias("n"), F.sum("part").alias("kept"), F.sum(F.pow(F.lit(10.0), "shorter")).alias("shorter"))
-    # A history that leaves nothing to other words sets one count aside for them.
-    total = F.when(F.col("n") - F.col("kept") < 1e-9 * F.col("n"), F.col("n") + 1).otherwise(F.col("n"))
-    left = (1 - F.col("kept") / F.col("total")) / F.greatest(1 - F.col("shorter"), F.lit(1e-12))
-    histories = checkpoint(sums.withColumn("total", total).select("history", "total", F.log10(left).alias("backoff")))
-    model.backoffs.append(histories.select("history", "backoff"))
-    model.grams.append(
-        checkpoint(parts.join(histories.select("history", "total"), "history").select("key", F.log10(F.col("part") / F.col("total")).alias("log"), "seen"))
-    )
 
+class _Block:
+    """A block's texts and, where the buckets have answered, what the model knows of their n-grams."""
 
-def train(texts: DataFrame, order: int = ORDER) -> Model:
-    """The model of all n-grams of the column ``text``."""
-    model = _start(checkpoint(texts.select("text").mapInArrow(_unigrams, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))))
-    for k in range(2, order + 1):
-        counted = texts.select("text").mapInArrow(lambda b, k=k: _longer(b, k), "key bigint, history bigint, lower bigint, n bigint")
-        _extend(model, checkpoint(counted.groupBy("key", "history", "lower").agg(F.sum("n").alias("n"))))
-    return model
+    def __init__(self, row: pa.Table | pa.RecordBatch, order: int, answers: pa.Table | None = None):
+        value = lambda name: row.column(row.schema.get_field_index(name))[0]
+        self.id, self.doc_id = value("block").as_py(), value("doc_id").values
+        self.sizes = _read(value("sizes"), np.int32).astype(np.int64)
+        self.first = np.cumsum(self.sizes) - self.sizes
+        self.held_out = value("held_out").values
+        #: Whether each token stands in a text to learn from.
+        self.learnt = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.sizes)
+        self.keys, self.histories = _keys(_read(value("words"), np.uint64)[_read(value("tokens"), np.int32)], self.first, order)
+        self.answers = answers
 
+    @cached_property
+    def grams(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        return [_distinct(keys) for keys in self.keys]
 
-def log_probabilities(grams: DataFrame, model: Model) -> DataFrame:
-    """``grams`` with ``log``, the log10 probability of each last word, and ``seen``, its count in training.
+    def _answer(self, kind: str, name: str) -> list[pa.Scalar]:
+        return list(self.answers.filter(pc.equal(self.answers["kind"], kind)).sort_by("bucket")[name])
 
-    The columns key1, key2, ... and history2, ... are those of ``_keys``.
-    """
-    log, seen = F.lit(model.new), F.lit(0)
-    for k, table in enumerate(model.grams, 1):
-        grams = grams.join(table.select(F.col("key").alias(f"key{k}"), F.col("log").alias(f"log{k}"), *([F.col("seen").alias("seen1")] if k == 1 else [])), f"key{k}", "left")
-        if k > 1:
-            backoffs = model.backoffs[k - 2].select(F.col("history").alias(f"history{k}"), F.col("backoff").alias(f"backoff{k}"))
-            grams = grams.join(backoffs, f"history{k}", "left")
-            log = log + F.coalesce(f"backoff{k}", F.lit(0.0))
-        log = F.coalesce(f"log{k}", log)
-    return grams.withColumns({"log": log, "seen": F.coalesce("seen1", seen)})
+    def sums(self, kind: str, rows: int) -> np.ndarray:
+        """The corpus's sums for the block's distinct keys of that kind."""
+        return np.concatenate([_read(x, np.float64).reshape(rows, -1) for x in self._answer(kind, "sums")], axis=1)
 
+    def chosen(self, kind: str) -> np.ndarray:
+        """Whether this is the one block that stands for a key."""
+        return np.concatenate([_read(x, bool) for x in self._answer(kind, "chosen")])
 
-def _requests(batches: Iterator[pa.RecordBatch], order: int, lower: bool) -> Iterator[pa.RecordBatch]:
-    """A row for each token with its longest n-gram, or with all that ``log_probabilities`` wants.
+    def counts(self, order: int) -> np.ndarray:
+        """The count in training of the n-gram that ends at each token."""
+        return self.sums(f"grams {order}", 1)[0][self.grams[order - 1][2]]
 
-    The first token of a text carries its doc_id and number of tokens.
+    def probabilities(self, model: Model, order: int) -> np.ndarray:
+        """The probability of each token after the ``order`` - 1 before it."""
+        count = self.counts(1)
+        p = np.where(count > 0, _discounted(count, model.factors[0]) / model.total, model.new)
+        for k in range(2, order + 1):
+            n, kept, shorter = self.sums(f"histories {k}", 3)
+            # A history that leaves nothing to other words sets one count aside for them.
+            total = np.where(n - kept < 1e-9 * n, n + 1, np.maximum(n, 1))
+            backoff = np.where(n > 0, (1 - kept / total) / np.maximum(1 - shorter, 1e-12), 1.0)
+            history, count = _distinct(self.histories[k - 2])[2], self.counts(k)
+            p = np.where(count > 0, _discounted(count, model.factors[k - 1]) / total[history], backoff[history] * p)
+        return p
+
+
+def _discounted(count: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return count * np.where(count <= DISCOUNTED, factors[np.minimum(count, DISCOUNTED).astype(int)], 1.0)
+
+
+def _requests(block: int, kind: str, keys: np.ndarray, sums: np.ndarray, asked: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Ask each bucket, a range of hashes, for its part of the ordered ``keys``."""
+    cuts = np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets))
+    for bucket, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(keys)], strict=True)):
+        if end > start:
+            binary = [keys[start:end], sums[:, start:end], asked[start:end]]
+            values = [pa.array([block]), pa.array([kind]), pa.array([bucket], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in binary)]
+            yield pa.RecordBatch.from_arrays(values, ["block", "kind", "bucket", "keys", "sums", "asked"])
+
+
+def _gram_requests(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            block = _Block(batch.slice(at, 1), order)
+            for k, (keys, _, number) in enumerate(block.grams, 1):
+                counts = np.bincount(number, block.learnt, len(keys))
+                yield from _requests(block.id, f"grams {k}", keys, counts[None], np.ones(len(keys), bool), buckets)
+
+
+def _history_requests(block: _Block, model: Model, order: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """What the n-grams that this block stands for add to their histories.
+
+    These are their counts, their discounted counts, and the probabilities of
+    their last words in the shorter model. The last is asked for only where a
+    text that wasn't learnt from has the history, as others never back off.
     """
-    for block in blocks(batches):
-        tokens, at = _tokens(column(block, "text"))
-        keys, histories = _keys(tokens, at[:-1], order)
-        wanted = [*keys, *histories] if lower else keys[-1:]
-        size = np.zeros(len(tokens), np.int64)
-        size[at[:-1]] = np.diff(at)
-        text = np.repeat(np.arange(block.num_rows), np.diff(at))
-        ids = column(block, "doc_id").take(pa.array(text, mask=size == 0))
-        yield pa.RecordBatch.from_arrays([column(block, "row").take(pa.array(text)), ids, pa.array(size), *map(signed, wanted)], _names(order, lower))
+    kind = f"grams {order}"
+    count, place = block.sums(kind, 1)[0], block.grams[order - 1][1]
+    keys, _, history = _distinct(block.histories[order - 2])
+    own = block.chosen(kind) & (count > 0)
+    count, place = count[own], place[own]
+    parts = [count, _discounted(count, model.factors[order - 1]), block.probabilities(model, order - 1)[place]]
+    sums = np.stack([np.bincount(history[place], part, len(keys)) for part in parts])
+    asked = np.bincount(history, ~block.learnt, len(keys)) > 0
+    yield from _requests(block.id, f"histories {order}", keys, sums, asked, buckets)
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """A bucket's answers: for each block's keys the sums over all blocks, the last of them only where asked.
+
+    One block is chosen to stand for each key. The first answer also has the
+    number of keys with the sums 1 to DISCOUNTED + 1, of all with a sum, and
+    their total.
+    """
+    keys = [_read(x, np.uint64) for x in rows["keys"]]
+    ends = np.cumsum([len(x) for x in keys])
+    distinct, place, number = _distinct(np.concatenate(keys))
+    sums = np.concatenate([_read(x, np.float64).reshape(-1, len(k)) for x, k in zip(rows["sums"], keys, strict=True)], axis=1)
+    sums = np.stack([np.bincount(number, x, len(distinct)) for x in sums])
+    chosen = np.zeros(len(number), bool)
+    chosen[place] = True
+    of = np.bincount(np.minimum(sums[0], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:]
+    totals = [*of[:-1].tolist(), int(of.sum()), int(sums[0].sum())]
+    answers = []
+    for start, end, asked in zip([0, *ends[:-1]], ends, rows["asked"], strict=True):
+        answer = sums[:, number[start:end]]
+        answer[-1] *= _read(asked, bool)
+        answers.append(answer.tobytes())
+    owners = [chosen[start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends, strict=True)]
+    return pa.table(
+        {
+            "block": rows["block"],
+            "kind": rows["kind"],
+            "bucket": rows["bucket"],
+            "sums": pa.array(answers, pa.binary()),
+            "chosen": pa.array(owners, pa.binary()),
+            "totals": pa.array([totals] + [None] * (len(answers) - 1), pa.list_(pa.int64())),
+        }
+    )
 
 
-def _names(order: int, lower: bool) -> list[str]:
-    keys = [f"key{k}" for k in range(1, order + 1)]
-    return ["row", "doc_id", "n_tokens", *([*keys, *[f"history{k}" for k in range(2, order + 1)]] if lower else keys[-1:])]
+def _stored(table: DataFrame) -> DataFrame:
+    """``table`` written and read again; its shuffle files, which nothing reads any more, are removed at once."""
+    conf = table.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        return checkpoint(table)
+    finally:
+        conf.set(_CLEANUP, before)
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
+def _answered(requests: DataFrame) -> DataFrame:
+    return _stored(requests.groupBy("kind", "bucket").applyInArrow(_add_up, _ANSWERS))
+
+
+def _with_answers(texts: DataFrame, answers: DataFrame, order: int, function: Callable[[_Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The rows that ``function`` makes of each block with its answers."""
+
+    def apply(text: pa.Table, answer: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(function(_Block(text, order, answer)))
+
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+
+
+def _model(answers: DataFrame, order: int) -> Model:
+    sums = answers.select("kind", F.posexplode("totals").alias("at", "n")).groupBy("kind", "at").agg(F.sum("n").alias("n")).collect()
+    n = {(row["kind"], row["at"]): row["n"] for row in sums}
+    of = [{r: n.get((f"grams {k}", r - 1), 0) for r in range(1, DISCOUNTED + 2)} for k in range(1, order + 1)]
+    types, tokens = (n.get(("grams 1", DISCOUNTED + at), 0) for at in (1, 2))
+    factors = [_discounts(x) for x in of]
+    given_up = sum(of[0][r] * r * (1 - factors[0][r]) for r in range(1, DISCOUNTED + 1))
+    # If no type gives anything up, one count is set aside for new words.
+    total = float(tokens if given_up else tokens + 1)
+    return Model(tokens, types, factors, total, (given_up or 1) / total)
+
+
+def _scores(block: _Block, model: Model, order: int, each: bool) -> Iterator[pa.RecordBatch]:
+    count, logs = block.counts(1), np.log10(block.probabilities(model, order))
+    text = lambda x: np.add.reduceat(x, block.first)
+    out = {
+        "doc_id": block.doc_id,
+        "held_out": block.held_out,
+        "n_tokens": pa.array(block.sizes),
+        "n_known": pa.array(text((count > 0).astype(np.int64))),
+        "train_tokens": pa.array(np.full(len(block.sizes), model.tokens)),
+        "base_score": pa.array(text(np.log10((count + 1) / (model.tokens + model.types + 1)))),
+        "score": pa.array(text(logs)),
+    }
+    if each:
+        out["token_scores"] = pa.ListArray.from_arrays(pa.array(np.append(block.first, len(logs)), pa.int32()), pa.array(logs))
+    yield pa.RecordBatch.from_pydict(out)
+
+
+def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, each: bool = False) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for every document.
 
     The model learns from the rows where ``held_out`` is false and scores all.
-    ``base_score`` is that of unigrams with one added to each count. Null texts
+    ``base_score`` is that of unigrams with one added to each count. ``each``
+    adds ``token_scores``, the log10 probability of each token. Null texts
     count as empty: their only token is the end. A null ``held_out`` counts as
     true. Repeated rows give repeated rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    model = train(docs.filter(~F.col("held_out")), order)
-
-    def scored(new: bool) -> DataFrame:
-        rows = docs.filter(F.col("held_out") == new).select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-        tokens = rows.mapInArrow(lambda b: _requests(b, order, new), ", ".join(f"{name} bigint" for name in _names(order, new)))
-        # The longest n-grams of training texts are all in the table.
-        tokens = log_probabilities(tokens, model) if new else tokens.join(model.grams[-1].withColumnRenamed("key", f"key{order}"), f"key{order}")
-        return (
-            tokens.groupBy("row")
-            .agg(
-                F.max("doc_id").alias("doc_id"),
-                F.sum("n_tokens").alias("n_tokens"),
-                F.sum((F.col("seen") > 0).cast("bigint")).alias("n_known"),
-                F.sum(F.log10((F.col("seen") + 1) / F.lit(float(model.tokens + model.types + 1)))).alias("base_score"),
-                F.sum("log").alias("score"),
-            )
-            .select("doc_id", F.lit(new).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
-        )
-
-    return scored(False).unionByName(scored(True))
+    texts = _stored(docs.mapInArrow(_encode, _TEXTS))
+    buckets = 1 + (texts.agg(F.sum("n")).first()[0] or 0) // BUCKET_KEYS
+    answers = _answered(texts.mapInArrow(lambda batches: _gram_requests(batches, order, buckets), _REQUESTS))
+    model = _model(answers, order)
+    answers = answers.drop("totals")
+    for k in range(2, order + 1):
+        requests = _with_answers(texts, answers, order, lambda block, k=k: _history_requests(block, model, k, buckets), _REQUESTS)
+        answers = answers.unionByName(_answered(requests).drop("totals", "chosen").withColumn("chosen", F.lit(None).cast("binary")))
+    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return _with_answers(texts, answers, order, lambda block: _scores(block, model, order, each), schema + ", token_scores array<double>" * each)
