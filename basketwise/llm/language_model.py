@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ DISCOUNTED = 5
 #: The token after the last word of a text; as many as a history is long stand before the first.
 END = np.uint64(0x454E44)
 #: Text bytes of a block (one text is never split), and n-grams that a bucket is meant to hold.
-BLOCK_BYTES = 1 << 22
-BUCKET_KEYS = 1 << 21
+BLOCK_BYTES = 1 << 23
+BUCKET_KEYS = 1 << 20
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXTS = "block bigint, doc_id array<bigint>, held_out array<boolean>, n bigint, sizes binary, words binary, tokens binary"
@@ -117,25 +118,40 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ordered[new], order[new], number
 
 
+def _packed(x: np.ndarray) -> bytes:
+    """The array compressed.
+
+    Integers have the first bytes of all numbers together, then the second
+    ones and so on. Floats stay whole, because few different ones occur.
+    """
+    if x.dtype.kind == "f":
+        return zstandard.compress(x.tobytes(), 3)
+    return zstandard.compress(np.ascontiguousarray(x).view(np.uint8).reshape(-1, x.itemsize).T.tobytes(), 1)
+
+
+def _read(value: pa.Scalar, kind: type) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(value.as_buffer()), np.uint8)
+    if np.dtype(kind).kind == "f":
+        return data.view(kind)
+    return np.ascontiguousarray(data.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each block of texts, with its distinct words and, for each token, the number of its word."""
     at_block = TaskContext.get().partitionId() << 32
     for block in blocks(batches, size=BLOCK_BYTES):
-        tokens, at = _tokens(column(block, "text"))
+        parts = [_tokens(column(part, "text")) for part in blocks([block])]
+        tokens = np.concatenate([part for part, _ in parts])
         words, _, number = _distinct(tokens)
-        binary = [np.diff(at).astype(np.int32), words, number.astype(np.int32)]
+        binary = [np.concatenate([np.diff(at) for _, at in parts]).astype(np.int32), np.diff(words, prepend=np.uint64(0)), number.astype(np.int32)]
         lists = [pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), column(block, name)) for name in ("doc_id", "held_out")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([at_block]), *lists, pa.array([len(tokens)]), *(pa.array([x.tobytes()], pa.binary()) for x in binary)],
+            [pa.array([at_block]), *lists, pa.array([len(tokens)]), *(pa.array([_packed(x)], pa.binary()) for x in binary)],
             ["block", "doc_id", "held_out", "n", "sizes", "words", "tokens"],
         )
         at_block += 1
 
 
-def _read(value: pa.Scalar, kind: type) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind)
-
-
 class _Block:
     """A block's texts and, where the buckets have answered, what the model knows of their n-grams."""
 
@@ -147,12 +163,14 @@ class _Block:
         self.held_out = value("held_out").values
         #: Whether each token stands in a text to learn from.
         self.learnt = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.sizes)
-        self.keys, self.histories = _keys(_read(value("words"), np.uint64)[_read(value("tokens"), np.int32)], self.first, order)
+        self.keys, self.histories = _keys(np.cumsum(_read(value("words"), np.uint64))[_read(value("tokens"), np.int32)], self.first, order)
         self.answers = answers
+        self._grams: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
 
-    @cached_property
-    def grams(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        return [_distinct(keys) for keys in self.keys]
+    def grams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if order not in self._grams:
+            self._grams[order] = _distinct(self.keys[order - 1])
+        return self._grams[order]
 
     def _answer(self, kind: str, name: str) -> list[pa.Scalar]:
         return list(self.answers.filter(pc.equal(self.answers["kind"], kind)).sort_by("bucket")[name])
@@ -167,19 +185,30 @@ class _Block:
 
     def counts(self, order: int) -> np.ndarray:
         """The count in training of the n-gram that ends at each token."""
-        return self.sums(f"grams {order}", 1)[0][self.grams[order - 1][2]]
+        return self.sums(f"grams {order}", 2)[0][self.grams(order)[2]]
+
+    def open_histories(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each token's history, and whether it takes the n-grams after it to know more.
+
+        A history is the shorter n-gram that ends one token before. If it is
+        rare, so is all that follows, which is thus discounted. Its count then
+        says enough, unless a text that wasn't learnt from may back off there.
+        """
+        count, other = self.sums(f"grams {order - 1}", 2)[:, self.grams(order - 1)[2]]
+        needed = np.roll((count > DISCOUNTED) | ((count > 0) & (other > 0)), 1)
+        needed[self.first] = True
+        return np.roll(count, 1), needed
 
     def probabilities(self, model: Model, order: int) -> np.ndarray:
         """The probability of each token after the ``order`` - 1 before it."""
         count = self.counts(1)
         p = np.where(count > 0, _discounted(count, model.factors[0]) / model.total, model.new)
         for k in range(2, order + 1):
-            n, kept, shorter = self.sums(f"histories {k}", 3)
-            # A history that leaves nothing to other words sets one count aside for them.
-            total = np.where(n - kept < 1e-9 * n, n + 1, np.maximum(n, 1))
-            backoff = np.where(n > 0, (1 - kept / total) / np.maximum(1 - shorter, 1e-12), 1.0)
-            history, count = _distinct(self.histories[k - 2])[2], self.counts(k)
-            p = np.where(count > 0, _discounted(count, model.factors[k - 1]) / total[history], backoff[history] * p)
+            total, needed = self.open_histories(k)
+            total, backoff = np.maximum(total + (model.factors[k - 1][1] == 1), 1), np.ones(len(total))
+            total[needed], backoff[needed] = self.sums(f"histories {k}", 2)[:, _distinct(self.histories[k - 2][needed])[2]]
+            count = self.counts(k)
+            p = np.where(count > 0, _discounted(count, model.factors[k - 1]) / total, backoff * p)
         return p
 
 
@@ -192,46 +221,59 @@ def _requests(block: int, kind: str, keys: np.ndarray, sums: np.ndarray, asked:
     cuts = np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // buckets))
     for bucket, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(keys)], strict=True)):
         if end > start:
-            binary = [keys[start:end], sums[:, start:end], asked[start:end]]
-            values = [pa.array([block]), pa.array([kind]), pa.array([bucket], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in binary)]
+            binary = [np.diff(keys[start:end], prepend=np.uint64(0)), sums[:, start:end], asked[start:end]]
+            values = [pa.array([block]), pa.array([kind]), pa.array([bucket], pa.int32()), *(pa.array([_packed(x)], pa.binary()) for x in binary)]
             yield pa.RecordBatch.from_arrays(values, ["block", "kind", "bucket", "keys", "sums", "asked"])
 
 
-def _gram_requests(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _gram_requests(batches: Iterator[pa.RecordBatch], order: int, longest: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The counts of the blocks' n-grams and, for those that are histories too, whether other texts than the learnt ones have them."""
     for batch in batches:
         for at in range(batch.num_rows):
             block = _Block(batch.slice(at, 1), order)
-            for k, (keys, _, number) in enumerate(block.grams, 1):
-                counts = np.bincount(number, block.learnt, len(keys))
-                yield from _requests(block.id, f"grams {k}", keys, counts[None], np.ones(len(keys), bool), buckets)
+            keys, _, number = _distinct(block.keys[order - 1])
+            counts = np.bincount(number, block.learnt, len(keys))
+            others = (np.bincount(number, ~block.learnt, len(keys)) > 0) * float(order < longest)
+            yield from _requests(block.id, f"grams {order}", keys, np.stack([counts, others]), np.ones(len(keys), bool), buckets)
 
 
 def _history_requests(block: _Block, model: Model, order: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """What the n-grams that this block stands for add to their histories.
 
     These are their counts, their discounted counts, and the probabilities of
-    their last words in the shorter model. The last is asked for only where a
-    text that wasn't learnt from has the history, as others never back off.
+    their last words in the shorter model. Only texts that weren't learnt from
+    ever back off, so the factor for that is asked for only where they have the
+    history.
     """
     kind = f"grams {order}"
-    count, place = block.sums(kind, 1)[0], block.grams[order - 1][1]
-    keys, _, history = _distinct(block.histories[order - 2])
-    own = block.chosen(kind) & (count > 0)
+    count, place = block.sums(kind, 2)[0], block.grams(order)[1]
+    _, needed = block.open_histories(order)
+    keys, _, number = _distinct(block.histories[order - 2][needed])
+    history = np.zeros(len(needed), np.int64)
+    history[needed] = number
+    own = block.chosen(kind) & (count > 0) & needed[place]
     count, place = count[own], place[own]
     parts = [count, _discounted(count, model.factors[order - 1]), block.probabilities(model, order - 1)[place]]
     sums = np.stack([np.bincount(history[place], part, len(keys)) for part in parts])
-    asked = np.bincount(history, ~block.learnt, len(keys)) > 0
+    asked = np.bincount(number, ~block.learnt[needed], len(keys)) > 0
     yield from _requests(block.id, f"histories {order}", keys, sums, asked, buckets)
 
 
+def _left_over(n: np.ndarray, kept: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    # A history that leaves nothing to other words sets one count aside for them.
+    total = np.where(n - kept < 1e-9 * n, n + 1, np.maximum(n, 1))
+    return np.stack([total, np.where(n > 0, (1 - kept / total) / np.maximum(1 - shorter, 1e-12), 1.0)])
+
+
 def _add_up(rows: pa.Table) -> pa.Table:
-    """A bucket's answers: for each block's keys the sums over all blocks, the last of them only where asked.
+    """A bucket's answers: for each block's keys the sums over all blocks.
 
-    One block is chosen to stand for each key. The first answer also has the
+    For histories these become what discounted counts are divided by and, where
+    asked, the back-off factor. One block is chosen to stand for each key. The first answer also has the
     number of keys with the sums 1 to DISCOUNTED + 1, of all with a sum, and
     their total.
     """
-    keys = [_read(x, np.uint64) for x in rows["keys"]]
+    keys = [np.cumsum(_read(x, np.uint64)) for x in rows["keys"]]
     ends = np.cumsum([len(x) for x in keys])
     distinct, place, number = _distinct(np.concatenate(keys))
     sums = np.concatenate([_read(x, np.float64).reshape(-1, len(k)) for x, k in zip(rows["sums"], keys, strict=True)], axis=1)
@@ -240,12 +282,13 @@ def _add_up(rows: pa.Table) -> pa.Table:
     chosen[place] = True
     of = np.bincount(np.minimum(sums[0], DISCOUNTED + 2).astype(int), minlength=DISCOUNTED + 3)[1:]
     totals = [*of[:-1].tolist(), int(of.sum()), int(sums[0].sum())]
+    sums = _left_over(*sums) if len(sums) == 3 else np.stack([sums[0], sums[1] > 0])
     answers = []
     for start, end, asked in zip([0, *ends[:-1]], ends, rows["asked"], strict=True):
         answer = sums[:, number[start:end]]
         answer[-1] *= _read(asked, bool)
-        answers.append(answer.tobytes())
-    owners = [chosen[start:end].tobytes() for start, end in zip([0, *ends[:-1]], ends, strict=True)]
+        answers.append(_packed(answer))
+    owners = [_packed(chosen[start:end]) for start, end in zip([0, *ends[:-1]], ends, strict=True)]
     return pa.table(
         {
             "block": rows["block"],
@@ -323,7 +366,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, each: boo
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
     texts = _stored(docs.mapInArrow(_encode, _TEXTS))
     buckets = 1 + (texts.agg(F.sum("n")).first()[0] or 0) // BUCKET_KEYS
-    answers = _answered(texts.mapInArrow(lambda batches: _gram_requests(batches, order, buckets), _REQUESTS))
+    counted = [_answered(texts.mapInArrow(lambda batches, k=k: _gram_requests(batches, k, order, buckets), _REQUESTS)) for k in range(1, order + 1)]
+    answers = reduce(DataFrame.unionByName, counted)
     model = _model(answers, order)
     answers = answers.drop("totals")
     for k in range(2, order + 1):
