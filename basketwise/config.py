@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.basketwise.workspace"
 INPUT_PARTITIONS_CONF = "spark.basketwise.inputPartitions"
@@ -70,8 +72,26 @@ def checkpoint(df):
     and the read-back has a fixed partitioning, so anything sampled from it
     (such as range bounds) is the same whenever a stage is recomputed.
     """
-    spark = df.sparkSession
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{base}/tables/{uuid.uuid4().hex}"
+    path = _new_table_path(df.sparkSession)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """A copy of ``df`` as ``checkpoint`` makes it, removed when the ``with`` block ends.
+
+    For large tables that only the next step reads.
+    """
+    spark = df.sparkSession
+    path = _new_table_path(spark)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
+def _new_table_path(spark: SparkSession) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
