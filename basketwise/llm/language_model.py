@@ -18,6 +18,7 @@ block ends up with just the part of the model that its own texts need.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,10 +27,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.config import checkpoint
+from basketwise.config import checkpoint, temporary_copy
 from basketwise.llm.words import blocks, column, mix, split_words, text_bytes
 
 ORDER = 3
@@ -40,6 +41,8 @@ END = np.uint64(0x454E44)
 #: Text bytes of a block (one text is never split), and n-grams that a bucket is meant to hold.
 BLOCK_BYTES = 1 << 23
 BUCKET_KEYS = 1 << 20
+#: Parts of the blocks that are brought together with their answers one after the other.
+PASSES = 3
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _TEXTS = "block bigint, doc_id array<bigint>, held_out array<boolean>, n bigint, sizes binary, words binary, tokens binary"
@@ -301,28 +304,36 @@ def _add_up(rows: pa.Table) -> pa.Table:
     )
 
 
-def _stored(table: DataFrame) -> DataFrame:
-    """``table`` written and read again; its shuffle files, which nothing reads any more, are removed at once."""
-    conf = table.sparkSession.conf
-    before = conf.get(_CLEANUP)
-    conf.set(_CLEANUP, "true")
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this, each query's shuffle files are removed as soon as it ends."""
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
     try:
-        return checkpoint(table)
+        yield
     finally:
-        conf.set(_CLEANUP, before)
+        spark.conf.set(_CLEANUP, before)
 
 
 def _answered(requests: DataFrame) -> DataFrame:
-    return _stored(requests.groupBy("kind", "bucket").applyInArrow(_add_up, _ANSWERS))
+    return checkpoint(requests.groupBy("kind", "bucket").applyInArrow(_add_up, _ANSWERS))
 
 
-def _with_answers(texts: DataFrame, answers: DataFrame, order: int, function: Callable[[_Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """The rows that ``function`` makes of each block with its answers."""
+def _with_answers(texts: DataFrame, answers: DataFrame, order: int, function: Callable[[_Block], Iterator[pa.RecordBatch]], schema: str) -> list[DataFrame]:
+    """The rows that ``function`` makes of each block with its answers, as one table for each pass.
+
+    If the tables are stored one by one, only a pass's share of the texts and
+    answers lies on disk a second time, in the shuffle.
+    """
 
     def apply(text: pa.Table, answer: pa.Table) -> pa.Table:
         return pa.Table.from_batches(function(_Block(text, order, answer)))
 
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    def rows(number: int) -> DataFrame:
+        mine = F.pmod(F.xxhash64("block"), F.lit(PASSES)) == number
+        return texts.filter(mine).groupBy("block").cogroup(answers.filter(mine).groupBy("block")).applyInArrow(apply, schema)
+
+    return [rows(number) for number in range(PASSES)]
 
 
 def _model(answers: DataFrame, order: int) -> Model:
@@ -364,14 +375,18 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, each: boo
     true. Repeated rows give repeated rows.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    texts = _stored(docs.mapInArrow(_encode, _TEXTS))
-    buckets = 1 + (texts.agg(F.sum("n")).first()[0] or 0) // BUCKET_KEYS
-    counted = [_answered(texts.mapInArrow(lambda batches, k=k: _gram_requests(batches, k, order, buckets), _REQUESTS)) for k in range(1, order + 1)]
-    answers = reduce(DataFrame.unionByName, counted)
-    model = _model(answers, order)
-    answers = answers.drop("totals")
-    for k in range(2, order + 1):
-        requests = _with_answers(texts, answers, order, lambda block, k=k: _history_requests(block, model, k, buckets), _REQUESTS)
-        answers = answers.unionByName(_answered(requests).drop("totals", "chosen").withColumn("chosen", F.lit(None).cast("binary")))
-    schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return _with_answers(texts, answers, order, lambda block: _scores(block, model, order, each), schema + ", token_scores array<double>" * each)
+    with _shuffles_removed(docs.sparkSession):
+        texts = checkpoint(docs.mapInArrow(_encode, _TEXTS))
+        buckets = 1 + (texts.agg(F.sum("n")).first()[0] or 0) // BUCKET_KEYS
+        counted = [_answered(texts.mapInArrow(lambda batches, k=k: _gram_requests(batches, k, order, buckets), _REQUESTS)) for k in range(1, order + 1)]
+        answers = reduce(DataFrame.unionByName, counted)
+        model = _model(answers, order)
+        answers = answers.drop("totals")
+        for k in range(2, order + 1):
+            passes = _with_answers(texts, answers, order, lambda block, k=k: _history_requests(block, model, k, buckets), _REQUESTS)
+            with ExitStack() as copies:
+                requests = reduce(DataFrame.unionByName, [copies.enter_context(temporary_copy(rows)) for rows in passes])
+                answers = answers.unionByName(_answered(requests).drop("totals", "chosen").withColumn("chosen", F.lit(None).cast("binary")))
+        schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+        scores = _with_answers(texts, answers, order, lambda block: _scores(block, model, order, each), schema + ", token_scores array<double>" * each)
+        return reduce(DataFrame.unionByName, map(checkpoint, scores))
