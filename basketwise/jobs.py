@@ -684,6 +684,30 @@ def revenue_change_drivers(spark, data_dir):
     return tr.revenue_change_drivers(sales(spark, data_dir))
 
 
+def first_purchase_loyalty(spark, data_dir):
+    """Products in first purchases, by how many of their buyers return within 30 days."""
+    from basketwise.operators import loyalty
+
+    return loyalty.first_purchase_loyalty(sales(spark, data_dir))
+
+
+def campaign_groups(spark, data_dir):
+    """Each RFM segment split into a campaign and a comparable control group."""
+    from basketwise.operators import similar
+
+    return similar.campaign_groups(rfm_customers(spark, data_dir))
+
+
+def anonymous_customer_groups(spark, data_dir):
+    """Averages of 10 or more similar customers; publishes them without customers and returns them with."""
+    from basketwise.operators import similar
+    from basketwise.sources.tables import write_version
+
+    groups = checkpoint(similar.anonymous_customer_groups(rfm_customers(spark, data_dir)))
+    write_version(similar.published_groups(groups), _input_dir(spark, data_dir, INVOICE_LINES, "published_customer_groups"))
+    return groups
+
+
 # ----------------------------------------------------------- refresh, export
 
 
