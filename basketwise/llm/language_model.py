@@ -41,7 +41,7 @@ END = np.uint64(0x454E44)
 #: Text bytes of a block (one text is never split), and n-grams that a bucket is meant to hold.
 BLOCK_BYTES = 1 << 23
 BUCKET_KEYS = 1 << 20
-#: Parts of the blocks that are brought together with their answers one after the other.
+#: Parts of the blocks, and of the buckets of histories, that are taken one after the other to save disk.
 PASSES = 3
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -166,15 +166,35 @@ class _Block:
         self.held_out = value("held_out").values
         #: Whether each token stands in a text to learn from.
         self.learnt = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.sizes)
-        self.keys, self.histories = _keys(np.cumsum(_read(value("words"), np.uint64))[_read(value("tokens"), np.int32)], self.first, order)
+        words, number = np.cumsum(_read(value("words"), np.uint64)), _read(value("tokens"), np.int32).astype(np.int64)
+        self.keys, self.histories = _keys(words[number], self.first, order)
         self.answers = answers
-        self._grams: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        place = np.empty(len(words), np.int64)
+        place[number] = np.arange(len(number))
+        #: Distinct n-grams by order. The words are stored in order, so only longer ones need a sort.
+        self._grams = {1: (words, place, number)}
 
     def grams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if order not in self._grams:
             self._grams[order] = _distinct(self.keys[order - 1])
         return self._grams[order]
 
+    def distinct_histories(self, order: int, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct histories of the ``needed`` tokens in order, and the number among them of each such token's.
+
+        A history is the shorter n-gram one token before, and these are in order
+        already. Only the one that all texts begin with has to be put among them.
+        """
+        shorter, _, number = self.grams(order - 1)
+        begin = self.histories[order - 2][self.first[:1]]
+        at = np.searchsorted(shorter, begin)
+        number = np.roll(number, 1)
+        number += number >= at
+        number[self.first] = at
+        used = np.zeros(len(shorter) + 1, bool)
+        used[number[needed]] = True
+        return np.insert(shorter, at, begin)[used], (np.cumsum(used) - 1)[number[needed]]
+
     def _answer(self, kind: str, name: str) -> list[pa.Scalar]:
         return list(self.answers.filter(pc.equal(self.answers["kind"], kind)).sort_by("bucket")[name])
 
@@ -197,10 +217,11 @@ class _Block:
         rare, so is all that follows, which is thus discounted. Its count then
         says enough, unless a text that wasn't learnt from may back off there.
         """
-        count, other = self.sums(f"grams {order - 1}", 2)[:, self.grams(order - 1)[2]]
-        needed = np.roll((count > DISCOUNTED) | ((count > 0) & (other > 0)), 1)
+        count, other = self.sums(f"grams {order - 1}", 2)
+        number = np.roll(self.grams(order - 1)[2], 1)
+        needed = ((count > DISCOUNTED) | ((count > 0) & (other > 0)))[number]
         needed[self.first] = True
-        return np.roll(count, 1), needed
+        return count[number], needed
 
     def probabilities(self, model: Model, order: int) -> np.ndarray:
         """The probability of each token after the ``order`` - 1 before it."""
@@ -209,7 +230,7 @@ class _Block:
         for k in range(2, order + 1):
             total, needed = self.open_histories(k)
             total, backoff = np.maximum(total + (model.factors[k - 1][1] == 1), 1), np.ones(len(total))
-            total[needed], backoff[needed] = self.sums(f"histories {k}", 2)[:, _distinct(self.histories[k - 2][needed])[2]]
+            total[needed], backoff[needed] = self.sums(f"histories {k}", 2)[:, self.distinct_histories(k, needed)[1]]
             count = self.counts(k)
             p = np.where(count > 0, _discounted(count, model.factors[k - 1]) / total, backoff * p)
         return p
@@ -234,7 +255,7 @@ def _gram_requests(batches: Iterator[pa.RecordBatch], order: int, longest: int,
     for batch in batches:
         for at in range(batch.num_rows):
             block = _Block(batch.slice(at, 1), order)
-            keys, _, number = _distinct(block.keys[order - 1])
+            keys, _, number = block.grams(order)
             counts = np.bincount(number, block.learnt, len(keys))
             others = (np.bincount(number, ~block.learnt, len(keys)) > 0) * float(order < longest)
             yield from _requests(block.id, f"grams {order}", keys, np.stack([counts, others]), np.ones(len(keys), bool), buckets)
@@ -251,7 +272,7 @@ def _history_requests(block: _Block, model: Model, order: int, buckets: int) ->
     kind = f"grams {order}"
     count, place = block.sums(kind, 2)[0], block.grams(order)[1]
     _, needed = block.open_histories(order)
-    keys, _, number = _distinct(block.histories[order - 2][needed])
+    keys, number = block.distinct_histories(order, needed)
     history = np.zeros(len(needed), np.int64)
     history[needed] = number
     own = block.chosen(kind) & (count > 0) & needed[place]
@@ -386,7 +407,9 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, each: boo
             passes = _with_answers(texts, answers, order, lambda block, k=k: _history_requests(block, model, k, buckets), _REQUESTS)
             with ExitStack() as copies:
                 requests = reduce(DataFrame.unionByName, [copies.enter_context(temporary_copy(rows)) for rows in passes])
-                answers = answers.unionByName(_answered(requests).drop("totals", "chosen").withColumn("chosen", F.lit(None).cast("binary")))
+                answered = [_answered(requests.filter(F.col("bucket") % PASSES == number)) for number in range(PASSES)]
+            histories = reduce(DataFrame.unionByName, answered).drop("totals", "chosen")
+            answers = answers.unionByName(histories.withColumn("chosen", F.lit(None).cast("binary")))
         schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
         scores = _with_answers(texts, answers, order, lambda block: _scores(block, model, order, each), schema + ", token_scores array<double>" * each)
         return reduce(DataFrame.unionByName, map(checkpoint, scores))
