@@ -11,8 +11,11 @@ is cut or sampled.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,50 +216,68 @@ def pair_association_rules(sales: DataFrame, min_together: int = 10, block_size:
     )
 
 
+def _bitmaps(batches: Iterator[pa.RecordBatch], codes: int) -> Iterator[pa.RecordBatch]:
+    """For each batch of baskets and each code one bit a basket: whether it holds the code."""
+    for batch in batches:
+        lists = batch.column(0)
+        held = np.zeros((codes, -(-len(lists) // 64) * 64), bool)
+        held[lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(held, axis=1).tobytes()], pa.binary())], ["bits"])
+
+
+def _holding(batches: Iterator[pa.RecordBatch], codes: int, sets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How many of a task's baskets hold all codes of each set."""
+    n = np.zeros(len(sets), np.int64)
+    for batch in batches:
+        for bits in batch.column(0):
+            held = np.frombuffer(bits.as_buffer(), np.uint64).reshape(codes, -1)
+            for at in range(0, len(sets), 256):
+                some = sets[at : at + 256]
+                all_held = held[some[:, 0]]
+                for column in some.T[1:]:
+                    all_held &= held[column]
+                n[at : at + 256] += np.bitwise_count(all_held).sum(axis=1, dtype=np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sets))), pa.array(n)], ["number", "n"])
+
+
+def _one_longer(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets of one more code, all of whose subsets of the size of ``sets`` are among them."""
+    known, ends = set(sets), {}
+    for *start, last in sets:
+        ends.setdefault(tuple(start), []).append(last)
+    longer = ((*start, *two) for start, last in ends.items() for two in combinations(sorted(last), 2))
+    return [s for s in longer if all(s[:i] + s[i + 1 :] in known for i in range(len(s) - 2))]
+
+
 def frequent_itemsets(sales: DataFrame, min_support: float = 0.02) -> DataFrame:
     """Every set of codes bought together in at least ``min_support`` of invoices.
 
-    Uses Spark ML's parallel FP-growth; counts are exact. Baskets are the
-    distinct non-NULL codes of each invoice. Codes below the support
-    threshold can belong to no frequent set, so they are removed before the
-    baskets are gathered: each basket array then holds at most the frequent
-    codes, of which there are at most (mean basket size / min_support),
-    however large any single invoice is.
+    Sets are counted by size, each size in one pass over all baskets: a set can
+    only be frequent if its subsets are. Codes below the support threshold are
+    removed first. At most (mean basket size / min_support) codes are left, and
+    baskets become one bit for each of them, so a task holds some megabytes
+    however many invoices there are. Counts are exact. The driver holds the
+    frequent sets, which are the result, but no baskets.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    items = code_baskets(sales)
+    spark = sales.sparkSession
+    items = checkpoint(code_baskets(sales))
     total = items.agg(F.countDistinct("invoice").alias("n")).first()["n"]
-    if total == 0:
-        return sales.sparkSession.createDataFrame(
-            [], "items array<string>, size int, support_invoices bigint, support double"
-        )
-    min_count = math.ceil(min_support * total)
-    frequent = (
-        items.groupBy("stock_code")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= min_count)
-        .select("stock_code")
-    )
-    baskets = (
-        items.join(frequent, "stock_code", "left_semi")
-        .groupBy("invoice")
-        .agg(F.collect_list("stock_code").alias("items"))
-    )
-    # FP-growth's threshold is a fraction of the baskets it is given; baskets
-    # left empty by the filter are absent, so rescale to the full count.
-    kept = baskets.count()
-    if kept == 0:
-        return sales.sparkSession.createDataFrame(
-            [], "items array<string>, size int, support_invoices bigint, support double"
-        )
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_count - 0.5) / kept), minConfidence=1.0).fit(
-        baskets
-    )
-    sets = model.freqItemsets.filter(F.col("freq") >= min_count)
-    return sets.select(
-        F.array_sort("items").alias("items"),
-        F.size("items").cast("int").alias("size"),
-        F.col("freq").cast("long").alias("support_invoices"),
-        (F.col("freq") / F.lit(float(total))).alias("support"),
-    )
+    min_count = max(1, math.ceil(min_support * total))
+    per_code = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count).collect()
+    support = {row["stock_code"]: row["n"] for row in per_code}
+    codes = sorted(support)
+    schema = "items array<string>, size int, support_invoices bigint, support double"
+    if not codes:
+        return spark.createDataFrame([], schema)
+    ids = spark.createDataFrame([(code, i) for i, code in enumerate(codes)], "stock_code string, id int")
+    baskets = items.join(F.broadcast(ids), "stock_code").groupBy("invoice").agg(F.collect_list("id").alias("items")).select("items")
+    bitmaps = checkpoint(baskets.mapInArrow(lambda batches: _bitmaps(batches, len(codes)), "bits binary"))
+    level = {(i,): support[code] for i, code in enumerate(codes)}
+    found = dict(level)
+    while sets := _one_longer([*level]):
+        table = np.array(sets, np.int32)
+        counts = bitmaps.mapInArrow(lambda batches, table=table: _holding(batches, len(codes), table), "number bigint, n bigint")
+        frequent = counts.groupBy("number").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).collect()
+        level = {sets[row["number"]]: row["n"] for row in frequent}
+        found |= level
+    return spark.createDataFrame([([codes[i] for i in s], len(s), n, n / total) for s, n in found.items()], schema)

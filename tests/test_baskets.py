@@ -1,7 +1,10 @@
 import itertools
+import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from basketwise.operators import baskets as bk
 
 
@@ -92,3 +95,21 @@ def test_frequent_itemsets_match_brute_force(spark, sf0001):
                 level[c] = n
         want.update(level)
     assert got == want
+
+
+def test_itemsets_of_more_baskets_than_a_batch(spark):
+    # Invoices hold 2, 3, 5 and 7 if they are divisible by them, so each set's count is known.
+    n = 25_000
+    sales = spark.range(1, n + 1).selectExpr("string(id) invoice", "explode(filter(array(2, 3, 5, 7), x -> id % x = 0)) code").selectExpr("invoice", "string(code) stock_code")
+    got = {tuple(r["items"]): r.support_invoices for r in bk.frequent_itemsets(sales, 0.01).collect()}
+    baskets = sum(any(i % p == 0 for p in (2, 3, 5, 7)) for i in range(1, n + 1))
+    sets = [s for size in range(1, 5) for s in itertools.combinations((2, 3, 5, 7), size)]
+    assert got == {tuple(map(str, s)): n // math.prod(s) for s in sets if n // math.prod(s) >= 0.01 * baskets}
+
+
+def test_itemset_tasks_keep_bits_not_baskets():
+    lists = pa.array([[0, 2], [2], [1, 0, 2]] * 1000, pa.list_(pa.int32()))
+    (bits,) = bk._bitmaps([pa.RecordBatch.from_arrays([lists], ["items"])], 3)
+    assert len(bits.column(0)[0].as_py()) == 3 * 47 * 8
+    (counts,) = bk._holding([bits], 3, np.array([[0, 2], [0, 1], [1, 2]]))
+    assert counts.column(1).to_pylist() == [2000, 1000, 1000]
