@@ -1,17 +1,13 @@
 """Baskets, co-purchase pairs, association rules and frequent itemsets.
 
-Pair generation is quadratic in basket size whatever the plan. To keep any
-one task bounded, a basket larger than ``block_size`` items is split into
-hash blocks; every block pair (i <= j) of the basket becomes its own join
-key, so a task sees at most two blocks and emits at most ``block_size``^2
-pairs. Small baskets form a single block and are not replicated. No basket
-is cut or sampled.
+Pairs are counted by ``operators.pairing``, which bounds what a task holds
+and what is shuffled. No basket is cut or sampled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -20,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwise.config import checkpoint
+from basketwise.operators.pairing import count_pairs
 
 DEFAULT_BLOCK_SIZE = 512
 
@@ -29,75 +26,21 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return sales.select("invoice", "stock_code", "description").distinct()
 
 
-def _blocked(items: DataFrame, basket: str, code: str, block_size: int) -> DataFrame:
-    """Tag each item with its hash block and replicate it to its block-pair keys."""
-    sizes = items.groupBy(basket).agg(F.count(F.lit(1)).alias("_size"))
-    nblocks = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(block_size))).cast("int")
-    tagged = items.join(sizes, basket).withColumn("_nb", nblocks).withColumn(
-        "_blk", F.pmod(F.xxhash64(F.col(code)), F.col("_nb")).cast("int")
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_other")
-    rep = tagged.select("*", other)
-    return rep.withColumn("_lo", F.least("_blk", "_other")).withColumn(
-        "_hi", F.greatest("_blk", "_other")
-    ).drop("_other", "_size", "_nb")
-
-
-def item_pairs(
-    items: DataFrame,
-    basket: str,
-    code: str,
-    attrs: Sequence[str] = (),
-    block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
-    """Every pair of items in the same basket with code_1 < code_2 (binary order).
-
-    ``items`` must be distinct per (basket, code, *attrs). Output columns:
-    basket, ``{code}_1``, ``{attr}_1``..., ``{code}_2``, ``{attr}_2``... One row
-    per basket and pair. NULL codes never pair; a code never pairs with itself.
-    """
-    cols = [basket, code, *attrs]
-    blocked = _blocked(items.filter(F.col(code).isNotNull()).select(*cols), basket, code, block_size)
-    # Both sides are the same plan, so Spark shuffles the blocked items once
-    # and reuses that exchange for the other side of the self-join.
-    a, b = blocked.alias("a"), blocked.alias("b")
-
-    def c(side, name):
-        return F.col(f"{side}.{name}")
-
-    cond = (
-        (c("a", basket) == c("b", basket))
-        & (c("a", "_lo") == c("b", "_lo"))
-        & (c("a", "_hi") == c("b", "_hi"))
-        & (c("a", code) < c("b", code))
-        & (
-            ((c("a", "_blk") == c("a", "_lo")) & (c("b", "_blk") == c("a", "_hi")))
-            | ((c("a", "_blk") == c("a", "_hi")) & (c("b", "_blk") == c("a", "_lo")))
-        )
-    )
-    pairs = a.join(b, cond)
-    return pairs.select(
-        c("a", basket).alias(basket),
-        c("a", code).alias(f"{code}_1"),
-        *[c("a", x).alias(f"{x}_1") for x in attrs],
-        c("b", code).alias(f"{code}_2"),
-        *[c("b", x).alias(f"{x}_2") for x in attrs],
-    )
-
-
 def pair_counts(items: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Invoices holding both items, per (code 1, description 1, code 2, description 2).
 
     Items are distinct per invoice, so each invoice yields a pair once and a
     plain count is the distinct-invoice count.
     """
-    pairs = item_pairs(items, "invoice", "stock_code", ("description",), block_size)
-    return pairs.groupBy(
+    keys = ("stock_code", "description")
+    pairs = count_pairs(items.filter(F.col("stock_code").isNotNull()), "invoice", keys, block_size=block_size)
+    return pairs.filter(F.col("stock_code_1") < F.col("stock_code_2")).select(
         F.col("stock_code_1").alias("product_1_code"),
         F.col("description_1").alias("product_1_description"),
         F.col("stock_code_2").alias("product_2_code"),
         F.col("description_2").alias("product_2_description"),
-    ).agg(F.count(F.lit(1)).alias("times_bought_together"))
+        F.col("together").alias("times_bought_together"),
+    )
 
 
 def items_of_top_pairs(items: DataFrame, max_rank: int = 100, leading: int = 200) -> DataFrame:
@@ -164,29 +107,23 @@ def code_baskets(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("stock_code").isNotNull()).select("invoice", "stock_code").distinct()
 
 
-def code_pair_counts(baskets: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Invoices holding both codes, per unordered code pair (code_1 < code_2)."""
-    pairs = item_pairs(baskets, "invoice", "stock_code", (), block_size)
-    return pairs.groupBy("stock_code_1", "stock_code_2").agg(F.count(F.lit(1)).alias("together"))
-
-
 def frequent_pair_counts(baskets: DataFrame, min_together: int, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Code pairs that share at least ``min_together`` invoices.
+    """Code pairs (code_1 < code_2) that share at least ``min_together`` invoices.
 
     A pair is never more frequent than either of its codes, so rarer codes are
     dropped before any pair is built.
     """
     frequent = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_together)
     kept = baskets.join(frequent.select("stock_code"), "stock_code", "left_semi")
-    return code_pair_counts(kept, block_size).filter(F.col("together") >= min_together)
+    return count_pairs(kept, "invoice", ("stock_code",), min_together, block_size)
 
 
 def pair_association_rules(sales: DataFrame, min_together: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Support, confidence and lift of both directions of frequently co-bought pairs."""
-    baskets = code_baskets(sales)
+    baskets = checkpoint(code_baskets(sales))
     per_code = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"))
     total = baskets.agg(F.countDistinct("invoice").alias("total_invoices"))
-    pairs = frequent_pair_counts(baskets, min_together, block_size)
+    pairs = checkpoint(frequent_pair_counts(baskets, min_together, block_size))
     both = pairs.select(
         F.col("stock_code_1").alias("antecedent_code"),
         F.col("stock_code_2").alias("consequent_code"),

@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+
 from basketwise.operators import baskets as bk
+from basketwise.operators import pairing
 
 
 def _brute_pairs(items):
@@ -113,3 +115,12 @@ def test_itemset_tasks_keep_bits_not_baskets():
     assert len(bits.column(0)[0].as_py()) == 3 * 47 * 8
     (counts,) = bk._holding([bits], 3, np.array([[0, 2], [0, 1], [1, 2]]))
     assert counts.column(1).to_pylist() == [2000, 1000, 1000]
+
+
+def test_a_task_sends_each_pair_once():
+    # 1,000 equal baskets of 40 items have 780,000 pairs, but only 780 different ones.
+    lists = pa.array([list(range(40))] * 1000, pa.list_(pa.int64()))
+    batch = pa.RecordBatch.from_arrays([lists, pa.array([0] * 1000, pa.int32())], ["items", "block"])
+    rows = [row for out in pairing._basket_pairs([batch], 40, 512) for row in out.to_pylist()]
+    assert [(row["pair"] // 40, row["pair"] % 40) for row in rows] == list(itertools.combinations(range(40), 2))
+    assert {row["n"] for row in rows} == {1000}
