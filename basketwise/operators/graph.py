@@ -1,9 +1,9 @@
 """Co-purchase graph analytics: connected clusters and hub-product ranks.
 
-Both are iterative DataFrame jobs. Each round is a join of the edge list
-with the current per-node values and an aggregation by node; the per-node
-table is checkpointed (reliably) every round, so lineage stays short and a
-lost executor recomputes one round only.
+Both are iterative DataFrame jobs. Each round joins the edges, or for ranks
+the baskets, with the current per-node values and aggregates by node; the
+per-node table is checkpointed (reliably) every round, so lineage stays short
+and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -15,25 +15,16 @@ from pyspark.sql import functions as F
 
 from basketwise.config import checkpoint
 from basketwise.operators.baskets import DEFAULT_BLOCK_SIZE, code_baskets, frequent_pair_counts
+from basketwise.operators.pairing import numbered, with_numbers
 
 
-def weighted_edges(sales: DataFrame, min_weight: int = 1, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def weighted_edges(sales: DataFrame, min_weight: int, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Undirected co-purchase edges (src < dst) weighted by shared invoices."""
     return frequent_pair_counts(code_baskets(sales), min_weight, block_size).select(
         F.col("stock_code_1").alias("src"), F.col("stock_code_2").alias("dst"), F.col("together").alias("w")
     )
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.select("src", "dst", *[c for c in edges.columns if c not in ("src", "dst")]).unionByName(
-        edges.select(
-            F.col("dst").alias("src"),
-            F.col("src").alias("dst"),
-            *[c for c in edges.columns if c not in ("src", "dst")],
-        )
-    )
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label): the smallest node (binary order) reachable from each node.
 
@@ -89,52 +80,52 @@ def copurchase_components(sales: DataFrame, min_invoices: int = 20) -> DataFrame
 
 
 def weighted_pagerank(
-    edges: DataFrame,
+    items: DataFrame,
     damping: float = 0.85,
     relative_error: float = 1e-6,
 ) -> DataFrame:
     """(node, rank): fixed point of r = (1-d)/N + d * sum_u r(u) w(u,v) / W(u).
 
-    Every node has at least one edge, so no rank mass leaks. Each round
+    ``items`` are the distinct (basket, node) rows. w(u, v) is the number of
+    baskets with both nodes, and W(u) the sum of u's weights. The pairs, of which
+    a basket has as many as its size squared, are never made. Each basket adds up
+    r(u) / W(u) over its nodes and hands the sum to each of them, less the node's
+    own part, which is the same flow.
+
+    Every node shares a basket with another, so no rank mass leaks. Each round
     shrinks the L1 distance to the fixed point, 2 at most to begin with, by d,
     and every rank is at least (1 - d) / N. That gives the number of rounds
     after which each rank is within a tenth of ``relative_error`` of the fixed
     point. The loop ends sooner if the last change already proves that.
     """
-    arcs = _both_directions(edges)
-    out_weight = arcs.groupBy("src").agg(F.sum("w").alias("_W"))
-    transitions = checkpoint(
-        arcs.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")).repartition("src")
-    )
-    nodes = transitions.select(F.col("src").alias("node")).distinct()
+    items = checkpoint(items.select("basket", "node"))
+    names = numbered(items, ["node"])
+    gathered = with_numbers(items, names, ["node"]).groupBy("basket").agg(F.collect_list("id").alias("ids")).filter(F.size("ids") > 1)
+    baskets = checkpoint(gathered.select(F.monotonically_increasing_id().alias("basket"), "ids"))
+    held = baskets.select(F.explode("ids").alias("id"), (F.size("ids") - 1).alias("others"))
+    nodes = checkpoint(held.groupBy("id").agg(F.count(F.lit(1)).alias("baskets"), F.sum("others").alias("weight")))
     n = nodes.count()
     if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+        return names.select("node", F.lit(None).cast("double").alias("rank")).limit(0)
     base = (1.0 - damping) / n
     tolerance = 0.1 * relative_error * base * (1.0 - damping) / damping
     ranks = checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     rounds = math.ceil(math.log(0.1 * relative_error * base / 2) / math.log(damping))
+    share = F.col("rank") / F.col("weight")
     for _ in range(rounds):
-        flow = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("rank") * F.col("p")).alias("_in"))
-        new = checkpoint(
-            nodes.join(flow, "node", "left").select(
-                "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-            )
-        )
-        change = (
-            new.join(ranks.withColumnRenamed("rank", "_old"), "node")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("_old"))))
-            .first()[0]
-        )
-        ranks = new
-        if change is not None and change < tolerance:
+        shares = ranks.select("id", share.alias("share"))
+        sums = baskets.select("basket", F.explode("ids").alias("id")).join(shares, "id").groupBy("basket").agg(F.sum("share").alias("sum"))
+        flow = baskets.join(sums, "basket").select(F.explode("ids").alias("id"), "sum").groupBy("id").agg(F.sum("sum").alias("in"))
+        rank = F.lit(base) + F.lit(damping) * (F.col("in") - F.col("baskets") * share)
+        new = checkpoint(ranks.join(flow, "id").select("id", "baskets", "weight", rank.alias("rank"), F.abs(rank - F.col("rank")).alias("change")))
+        change = new.agg(F.sum("change")).first()[0]
+        ranks = new.drop("change")
+        if change < tolerance:
             break
-    return ranks
+    return ranks.join(names, "id").select("node", "rank")
 
 
 def product_copurchase_rank(sales: DataFrame) -> DataFrame:
     """Centrality of each co-purchased product in the invoice-weighted graph."""
-    ranks = weighted_pagerank(weighted_edges(sales, 1))
+    ranks = weighted_pagerank(code_baskets(sales).toDF("basket", "node"))
     return ranks.select(F.col("node").alias("stock_code"), F.col("rank").alias("copurchase_rank"))

@@ -77,3 +77,10 @@ def test_components_of_a_long_chain(spark):
     edges = [*zip(order, order[1:]), (5000, 4000)]
     got = {r.node: r.label for r in graph.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == {**dict.fromkeys(range(3000), 0), 4000: 4000, 5000: 4000}
+
+
+def test_ranks_of_a_basket_with_many_products(spark):
+    # 30,000 products on one invoice make 450 million pairs; all are equally central.
+    items = spark.range(30_000).selectExpr("'1' basket", "string(id) node")
+    ranks = graph.weighted_pagerank(items).agg({"rank": "min", "*": "count"}).first()
+    assert ranks["count(1)"] == 30_000 and abs(ranks["min(rank)"] * 30_000 - 1) < 1e-6
