@@ -1,68 +1,60 @@
 """Text quality as perplexity under a language model of trusted text.
 
 The model is an interpolated Kneser-Ney bigram model with three discounts per
-order. It is trained on a bounded sample of trusted texts, so its tables are
-bounded too and go to every task, in shards by the word's hash. Each text is
-scored whole. What counts as too perplexing is a quantile of other trusted
-texts, taken for each language.
+order. Half of the trusted texts are counted, all of them and whole, and what
+is too perplexing is a quantile of the other half, taken for each language.
+
+The counts grow with the corpus, so they are never held in one place. They are
+dealt to buckets by the hashes of their words. Texts are encoded in blocks of
+some megabytes; each block asks the buckets for what they know of its distinct
+word pairs and words, and gets the part of the model that its own texts need.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.config import checkpoint
+from basketwise.config import checkpoint, temporary_copy
+from basketwise.llm.language_model import _distinct, _packed, _read, _shuffles_removed
 from basketwise.llm.words import blocks, column, mix, signed, split_words, text_bytes
 
-#: About so many trusted texts are trained on; a hash of the id picks them.
-SAMPLE_TEXTS = 6000
-#: Longer texts are not trained on.
-SAMPLE_LENGTH = 100_000
 #: This share of trusted text is less perplexing than the threshold.
 QUANTILE = 0.99
 #: The threshold is this factor above the quantile.
 MARGIN = 1.5
 #: Shorter texts are kept: their perplexity says little.
 LEAST_WORDS = 50
-SHARDS = 16
+#: Text bytes of a block (one text is never split), and words of all texts for each bucket.
+BLOCK_BYTES = 1 << 24
+BUCKET_WORDS = 1 << 22
+#: Parts of the buckets, and of the blocks, that are taken one after the other to save disk.
+PASSES = 4
 
 _START = np.uint64(0x53544152)
-
-
-@dataclass
-class Shard:
-    """Log-probabilities of the words and word pairs whose word hashes into the shard."""
-
-    words: np.ndarray
-    lower: np.ndarray
-    pairs: np.ndarray
-    discounted: np.ndarray
+#: What the model knows of a pair, of a history (two numbers) and of a word.
+_PAIR, _TOTAL, _LEFT, _WORD = range(4)
+_TEXTS = "block bigint, doc_id array<bigint>, lang array<string>, n bigint, sizes binary, words binary, numbers binary"
 
 
 @dataclass
 class Model:
-    shards: list[Shard]
-    #: Histories and the share each leaves to the lower order.
-    histories: np.ndarray
-    left: np.ndarray
-    unknown: float
+    """(key, value) for all that was counted, and the probability of a new word."""
 
-
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), missing)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+    values: DataFrame
+    unknown: float
 
 
-def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before + np.uint64(1)) + word
+def _key(kind: int, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before + np.uint64(1)) + word if kind == _PAIR else mix(word ^ np.uint64(kind << 60))
 
 
 def _before(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -90,63 +82,155 @@ def _discount(n: str, d: list[float]):
     return F.when(F.col(n) == 1, d[0]).when(F.col(n) == 2, d[1]).otherwise(d[2])
 
 
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        kinds, before, word = (column(batch, name).to_numpy() for name in ("kind", "before", "word"))
+        keys = np.empty(len(kinds), np.uint64)
+        for kind in (_PAIR, _TOTAL, _LEFT, _WORD):
+            at = kinds == kind
+            keys[at] = _key(kind, before[at].view(np.uint64), word[at].view(np.uint64))
+        yield pa.RecordBatch.from_arrays([signed(keys), column(batch, "value").cast(pa.float32())], ["key", "value"])
+
+
 def train(texts: DataFrame) -> Model:
-    """A model of the column ``text``; the caller bounds its size."""
-    pairs = checkpoint(texts.select("text").mapInArrow(_pairs, "before bigint, word bigint").groupBy("before", "word").agg(F.count(F.lit(1)).alias("n")))
-    d = _discounts(pairs)
-    histories = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(_discount("n", d)).alias("left"))
-    upper = pairs.join(histories.select("before", "total"), "before").select(
-        "before", "word", ((F.col("n") - _discount("n", d)) / F.col("total")).alias("p")
-    )
-    # The lower order counts the different words before a word.
-    lower = checkpoint(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    d = _discounts(lower)
-    total, left, types = lower.agg(F.sum("n"), F.sum(_discount("n", d)), F.count(F.lit(1))).first()
-    if not total:
-        return Model([Shard(*[np.empty(0, np.uint64), np.empty(0)] * 2)] * SHARDS, np.empty(0, np.uint64), np.empty(0), 1.0)
-    unknown = left / total / (types + 1)
-    words = lower.select("word", ((F.col("n") - _discount("n", d)) / float(total) + unknown).alias("p")).toArrow()
-    upper, histories = upper.toArrow(), histories.select("before", (F.col("left") / F.col("total")).alias("left")).toArrow()
-    hashed = lambda table, name: table[name].to_numpy().view(np.uint64)
-
-    def by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys)
-        return keys[order], values[order]
-
-    shards = []
-    word, pair_word = hashed(words, "word"), hashed(upper, "word")
-    pair = _pair(hashed(upper, "before"), pair_word)
-    for i in range(SHARDS):
-        a, b = word % np.uint64(SHARDS) == i, pair_word % np.uint64(SHARDS) == i
-        shards.append(Shard(*by_key(word[a], words["p"].to_numpy()[a]), *by_key(pair[b], upper["p"].to_numpy()[b])))
-    return Model(shards, *by_key(hashed(histories, "before"), histories["left"].to_numpy()), unknown)
-
-
-def _perplexity(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        words = split_words(*text_bytes(column(block, "text")))
-        before = _before(words.hashes, words.offsets)
-        # Each distinct pair of the block is looked up once, in its word's shard.
-        pairs, first, inverse = np.unique(_pair(before, words.hashes), return_index=True, return_inverse=True)
-        word = words.hashes[first]
-        p = _lookup(model.histories, model.left, before[first], 1.0)
-        shard = word % np.uint64(SHARDS)
-        for i, part in enumerate(model.shards):
-            at = np.flatnonzero(shard == i)
-            p[at] = p[at] * _lookup(part.words, part.lower, word[at], model.unknown) + _lookup(part.pairs, part.discounted, pairs[at], 0.0)
-        logs = np.append(0, np.cumsum(np.log(p)[inverse]))
-        total = logs[words.offsets[1:]] - logs[words.offsets[:-1]]
+    """A model of the whole column ``text``."""
+    counted = texts.select("text").mapInArrow(_pairs, "before bigint, word bigint").groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
+    with temporary_copy(counted) as pairs:
+        d = _discounts(pairs)
+        histories = checkpoint(pairs.groupBy("before").agg(F.sum("n").cast("double").alias("total"), F.sum(_discount("n", d)).alias("left")))
+        # The lower order counts the different words before a word.
+        lower = checkpoint(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+        lower_d = _discounts(lower)
+        total, left, types = lower.agg(F.sum("n"), F.sum(_discount("n", lower_d)), F.count(F.lit(1))).first()
+        unknown = left / total / (types + 1) if total else 1.0
+        row = lambda table, kind, before, word, value: table.select(F.lit(kind).alias("kind"), before.alias("before"), word.alias("word"), value.alias("value"))
+        none, before, word = F.lit(0).cast("bigint"), F.col("before"), F.col("word")
+        values = [
+            row(pairs, _PAIR, before, word, F.col("n") - _discount("n", d)),
+            row(histories, _TOTAL, none, before, F.col("total")),
+            row(histories, _LEFT, none, before, F.col("left") / F.col("total")),
+            row(lower, _WORD, none, word, (F.col("n") - _discount("n", lower_d)) / float(total or 1) + unknown),
+        ]
+        return Model(checkpoint(reduce(DataFrame.unionByName, values).mapInArrow(_keyed, "key bigint, value float")), unknown)
+
+
+def _bucket_width(buckets: int) -> np.uint64:
+    return np.uint64(((1 << 64) - 1) // (buckets + 1) + 1)
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], buckets: int, part: int) -> Iterator[pa.RecordBatch]:
+    """The model's values for a part of the buckets, which are ranges of keys."""
+    for batch in batches:
+        bucket = pa.array((column(batch, "key").to_numpy().view(np.uint64) // _bucket_width(buckets)).astype(np.int32))
+        out = pa.RecordBatch.from_arrays([bucket, column(batch, "key"), column(batch, "value")], ["bucket", "key", "value"])
+        yield out.filter(pa.array(bucket.to_numpy() % PASSES == part))
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each block of texts: its distinct words and, in order, the number of each text's words among them."""
+    at_block = TaskContext.get().partitionId() << 32
+    for block in blocks(batches, size=BLOCK_BYTES):
+        parts = [split_words(*text_bytes(column(part, "text"))) for part in blocks([block])]
+        words, _, number = _distinct(np.concatenate([part.hashes for part in parts])) if sum(len(part.hashes) for part in parts) else (np.empty(0, np.uint64), None, np.empty(0, np.int64))
+        lists = [pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), column(block, name)) for name in ("doc_id", "lang")]
+        binary = [np.concatenate([part.counts for part in parts]).astype(np.int32), np.diff(words, prepend=np.uint64(0)), number.astype(np.int32)]
         yield pa.RecordBatch.from_arrays(
-            [column(block, "doc_id"), column(block, "lang"), pa.array(words.counts), pa.array(np.exp(-total / np.maximum(words.counts, 1)))],
-            ["doc_id", "lang", "n_words", "perplexity"],
+            [pa.array([at_block]), *lists, pa.array([len(number)]), *(pa.array([_packed(x)], pa.binary()) for x in binary)],
+            ["block", "doc_id", "lang", "n", "sizes", "words", "numbers"],
         )
-
-
-def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, sample: int = SAMPLE_TEXTS) -> DataFrame:
+        at_block += 1
+
+
+class _Block:
+    """A block's texts, and the keys of all that they need of the model."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch):
+        value = lambda name: row.column(row.schema.get_field_index(name))[0]
+        self.id, self.doc_id, self.lang = value("block").as_py(), value("doc_id").values, value("lang").values
+        self.sizes = _read(value("sizes"), np.int32).astype(np.int64)
+        words = np.cumsum(_read(value("words"), np.uint64), dtype=np.uint64)
+        self.word = _read(value("numbers"), np.int32).astype(np.int64)
+        # The history of a text's first word comes after all words.
+        self.history = np.append(len(words), self.word)[:-1]
+        self.history[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = len(words)
+        histories = np.append(words, _START)
+        pairs, self.pair = np.empty(0, np.uint64), self.word
+        if len(self.word):
+            pairs, _, self.pair = _distinct(_key(_PAIR, histories[self.history], words[self.word]))
+        parts = [pairs, _key(_TOTAL, histories, histories), _key(_LEFT, histories, histories), _key(_WORD, words, words)]
+        keys = np.concatenate(parts)
+        self.ends = np.cumsum([len(part) for part in parts])[:-1]
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def logs(self, answers: np.ndarray, unknown: float) -> np.ndarray:
+        """The logarithm of each word's probability; ``answers`` are the model's values of all keys in order."""
+        values = np.empty(len(answers))
+        values[self.order] = answers
+        pair, total, left, word = np.split(values, self.ends)
+        known = np.nan_to_num(pair)[self.pair] / np.nan_to_num(total, nan=1.0)[self.history]
+        return np.log(known + np.nan_to_num(left, nan=1.0)[self.history] * np.nan_to_num(word, nan=unknown)[self.word])
+
+
+def _requests(batches: Iterator[pa.RecordBatch], buckets: int, part: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            block = _Block(batch.slice(at, 1))
+            cuts = np.searchsorted(block.keys, np.arange(1, buckets + 1, dtype=np.uint64) * _bucket_width(buckets))
+            for bucket, keys in enumerate(np.split(block.keys, cuts)):
+                if len(keys) and bucket % PASSES == part:
+                    packed = _packed(np.diff(keys, prepend=np.uint64(0)))
+                    yield pa.RecordBatch.from_arrays([pa.array([block.id]), pa.array([bucket], pa.int32()), pa.array([packed], pa.binary())], ["block", "bucket", "keys"])
+
+
+def _answer(requests: pa.Table, model: pa.Table) -> pa.Table:
+    """What the bucket's part of the model says of each block's keys; NaN where it has nothing."""
+    known, values = model["key"].to_numpy().view(np.uint64), model["value"].to_numpy()
+    order = np.argsort(known)
+    known, values = np.append(known[order], np.uint64(0)), np.append(values[order], np.float32(np.nan))
+    answers = []
+    for request in requests["keys"]:
+        keys = np.cumsum(_read(request, np.uint64), dtype=np.uint64)
+        at = np.searchsorted(known[:-1], keys)
+        answers.append(_packed(np.where(known[at] == keys, values[at], np.float32(np.nan))))
+    return pa.table({"block": requests["block"], "bucket": requests["bucket"], "answers": pa.array(answers, pa.binary())})
+
+
+def _perplexity(text: pa.Table, answers: pa.Table, unknown: float) -> pa.Table:
+    block = _Block(text)
+    logs = np.append(0, np.cumsum(block.logs(np.concatenate([_read(x, np.float32) for x in answers.sort_by("bucket")["answers"]]), unknown)))
+    end = np.cumsum(block.sizes)
+    perplexity = np.exp((logs[end - block.sizes] - logs[end]) / np.maximum(block.sizes, 1))
+    return pa.table({"doc_id": block.doc_id, "lang": block.lang, "n_words": block.sizes, "perplexity": perplexity})
+
+
+def perplexities(docs: DataFrame, model: Model) -> DataFrame:
+    """(doc_id, lang, n_words, perplexity) of every document."""
+    unknown = model.unknown
+    with ExitStack() as copies:
+        texts = copies.enter_context(temporary_copy(docs.mapInArrow(_encode, _TEXTS)))
+        buckets = 1 + (texts.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
+
+        def answered(part: int) -> DataFrame:
+            requests = texts.mapInArrow(lambda batches: _requests(batches, buckets, part), "block bigint, bucket int, keys binary")
+            values = model.values.mapInArrow(lambda batches: _dealt(batches, buckets, part), "bucket int, key bigint, value float")
+            return requests.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(_answer, "block bigint, bucket int, answers binary")
+
+        answers = reduce(DataFrame.unionByName, [copies.enter_context(temporary_copy(answered(part))) for part in range(min(PASSES, buckets + 1))])
+
+        def scored(part: int) -> DataFrame:
+            mine = F.pmod(F.xxhash64("block"), F.lit(PASSES)) == part
+            both = texts.filter(mine).groupBy("block").cogroup(answers.filter(mine).groupBy("block"))
+            return both.applyInArrow(lambda text, answer: _perplexity(text, answer, unknown), "doc_id bigint, lang string, n_words bigint, perplexity double")
+
+        return reduce(DataFrame.unionByName, [checkpoint(scored(part)) for part in range(PASSES)])
+
+
+def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """(doc_id, lang, n_words, perplexity, threshold, kept) for every document.
 
     ``docs`` has doc_id, text and lang; ``trusted`` has the doc_ids of texts
-    known to be good. Half of them, by a hash of the id, may be trained on, the
+    known to be good. Half of them, by a hash of the id, are learnt from, the
     others set the thresholds. A language without such texts gets the threshold
     of all of them, and if there are none at all, everything is kept. Texts of
     fewer than LEAST_WORDS words, null texts among them, are kept. Repeated
@@ -154,13 +238,11 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, sam
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     trusted = trusted.select(F.col("doc_id").cast("bigint").alias("doc_id")).filter("doc_id IS NOT NULL").distinct()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    half = 1 << 19
-    share = min(1.0, sample / max(1, trusted.filter(place < half).count()))
-    picked = trusted.filter(place < int(half * share))
-    model = train(docs.filter(F.length("text") <= SAMPLE_LENGTH).join(F.broadcast(picked), "doc_id", "left_semi"))
-    scored = checkpoint(docs.mapInArrow(lambda b: _perplexity(b, model), "doc_id bigint, lang string, n_words bigint, perplexity double"))
-    others = scored.filter(F.col("n_words") >= LEAST_WORDS).join(trusted.filter(place >= half), "doc_id", "left_semi")
+    learnt = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < 1 << 19
+    with _shuffles_removed(docs.sparkSession):
+        # The ids are sent to the texts, which are some hundred times larger.
+        scored = perplexities(docs, train(docs.join(F.broadcast(trusted.filter(learnt)), "doc_id", "left_semi")))
+    others = scored.filter(F.col("n_words") >= LEAST_WORDS).join(trusted.filter(~learnt), "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * MARGIN).alias("own")
     overall = others.agg(limit).first()[0]
     return (

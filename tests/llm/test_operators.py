@@ -237,6 +237,28 @@ def test_quality_model_tells_noise_from_prose(spark, documents):
     assert all(kept for doc, kept in got.items() if doc < 400)
 
 
+def test_quality_model_counts_all_trusted_text(spark):
+    # Made-up texts: one of them is long, and only its last words are like the text that is judged.
+    r = random.Random(5)
+    long = " ".join(r.choice("abcdefgh") for _ in range(60_000)) + " x y z" * 400
+    docs = [(i, long if i % 2 else " ".join(r.choice("abcdefgh") for _ in range(300)), "en") for i in range(12)] + [(99, "x y z " * 50, "en")]
+    docs = spark.createDataFrame(docs, "doc_id bigint, text string, lang string")
+    half = docs.filter("doc_id < 12 AND pmod(xxhash64(doc_id), 1 << 20) < 1 << 19").collect()
+    pairs = Counter(pair for row in half for w in [row.text.split()] for pair in zip(["", *w], w))
+    discount = lambda n: [0.5, 0.75, 0.9][min(n, 3) - 1] if n else 0
+    after, total = Counter(b for _, b in pairs), Counter()
+    for (a, _), n in pairs.items():
+        total[a] += n
+    left = lambda a: sum(discount(n) for (b, _), n in pairs.items() if b == a) / total[a]
+    given = sum(discount(n) for n in after.values()) / len(pairs)
+    lower = lambda w: (after[w] - discount(after[w])) / len(pairs) + given / (len(after) + 1)
+    p = lambda a, w: (pairs[a, w] - discount(pairs[a, w])) / total[a] + left(a) * lower(w)
+    words = ("x y z " * 50).split()
+    want = math.exp(-sum(math.log(p(a, w)) for a, w in zip(["", *words], words)) / len(words))
+    got = quality_model.quality(docs, docs.filter("doc_id < 12")).filter("doc_id = 99").first()
+    assert got.n_words == 150 and got.perplexity == pytest.approx(want, rel=1e-5)
+
+
 def test_quality_rules_equal_brute_force(spark, documents):
     shaped = [(3000, "a b c d e f a b c d e\n\nx $5\nx $5\n"), (3001, "w " * 40), (3002, "a b c d e a b c d e a")]
     docs = documents.select("doc_id", "text", "lang").unionByName(spark.createDataFrame([(*r, None) for r in shaped], "doc_id bigint, text string, lang string"))
