@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,3 +189,12 @@ def test_revenue_change_drivers(dated):
 )
 def test_no_lines(clean, operator):
     assert operator(clean.filter("false")).count() == 0
+
+
+def test_a_customer_split_over_tasks_counts_once():
+    # Customer 7 has the pair (0, 1) in rows of two parts, customers 8 and 9 have it whole and twice.
+    rows = [(7, 0, False), (7, 1, False), (8, 0, True), (8, 0, True), (9, 0, True), (9, 0, True)]
+    columns = dict(zip(("customer", "part", "whole"), map(list, zip(*rows, strict=True)), strict=True))
+    batch = pa.RecordBatch.from_pydict(columns | {"ids": [[0]] * 6, "next_ids": [[1]] * 6})
+    got = [tuple(row.values()) for out in next_orders._follow_ups([batch], 2) for row in out.to_pylist()]
+    assert sorted(got) == [(1, -1, 2), (1, 7, 1), (1, 7, 1)]
