@@ -124,3 +124,10 @@ def test_a_task_sends_each_pair_once():
     rows = [row for out in pairing._basket_pairs([batch], 40, 512) for row in out.to_pylist()]
     assert [(row["pair"] // 40, row["pair"] % 40) for row in rows] == list(itertools.combinations(range(40), 2))
     assert {row["n"] for row in rows} == {1000}
+
+
+def test_rules_of_equal_invoices_with_many_products(spark):
+    # 10 invoices hold the same 700 products, more than a block; another product is on 9 of them.
+    sales = spark.range(10).selectExpr("string(id) invoice", "explode(sequence(0, if(id < 9, 700, 699))) code").selectExpr("invoice", "string(code) stock_code")
+    rules = bk.pair_association_rules(sales)
+    assert rules.count() == 700 * 699 and rules.filter("antecedent_code = '700' OR together_invoices != 10 OR lift != 1").isEmpty()
