@@ -84,3 +84,12 @@ def test_ranks_of_a_basket_with_many_products(spark):
     items = spark.range(30_000).selectExpr("'1' basket", "string(id) node")
     ranks = graph.weighted_pagerank(items).agg({"rank": "min", "*": "count"}).first()
     assert ranks["count(1)"] == 30_000 and abs(ranks["min(rank)"] * 30_000 - 1) < 1e-6
+
+
+def test_components_need_enough_shared_invoices(spark):
+    # Products 0 to 599 share 20 invoices, 600 and 601 only 19.
+    shared = spark.range(20).selectExpr("string(id) invoice", "explode(sequence(0, 599)) code")
+    rare = spark.range(100, 119).selectExpr("string(id) invoice", "explode(sequence(600, 601)) code")
+    sales = shared.unionByName(rare).selectExpr("invoice", "string(code) stock_code")
+    got = graph.copurchase_components(sales).collect()
+    assert len(got) == 600 and {(r.component_id, r.component_size) for r in got} == {("0", 600)}
