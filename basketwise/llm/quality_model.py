@@ -89,7 +89,7 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for kind in (_PAIR, _TOTAL, _LEFT, _WORD):
             at = kinds == kind
             keys[at] = _key(kind, before[at].view(np.uint64), word[at].view(np.uint64))
-        yield pa.RecordBatch.from_arrays([signed(keys), column(batch, "value").cast(pa.float32())], ["key", "value"])
+        yield pa.RecordBatch.from_arrays([signed(keys), column(batch, "value").cast(pa.float64())], ["key", "value"])
 
 
 def train(texts: DataFrame) -> Model:
@@ -111,7 +111,7 @@ def train(texts: DataFrame) -> Model:
             row(histories, _LEFT, none, before, F.col("left") / F.col("total")),
             row(lower, _WORD, none, word, (F.col("n") - _discount("n", lower_d)) / float(total or 1) + unknown),
         ]
-        return Model(checkpoint(reduce(DataFrame.unionByName, values).mapInArrow(_keyed, "key bigint, value float")), unknown)
+        return Model(checkpoint(reduce(DataFrame.unionByName, values).mapInArrow(_keyed, "key bigint, value double")), unknown)
 
 
 def _bucket_width(buckets: int) -> np.uint64:
@@ -187,18 +187,18 @@ def _answer(requests: pa.Table, model: pa.Table) -> pa.Table:
     """What the bucket's part of the model says of each block's keys; NaN where it has nothing."""
     known, values = model["key"].to_numpy().view(np.uint64), model["value"].to_numpy()
     order = np.argsort(known)
-    known, values = np.append(known[order], np.uint64(0)), np.append(values[order], np.float32(np.nan))
+    known, values = np.append(known[order], np.uint64(0)), np.append(values[order], np.float64(np.nan))
     answers = []
     for request in requests["keys"]:
         keys = np.cumsum(_read(request, np.uint64), dtype=np.uint64)
         at = np.searchsorted(known[:-1], keys)
-        answers.append(_packed(np.where(known[at] == keys, values[at], np.float32(np.nan))))
+        answers.append(_packed(np.where(known[at] == keys, values[at], np.float64(np.nan))))
     return pa.table({"block": requests["block"], "bucket": requests["bucket"], "answers": pa.array(answers, pa.binary())})
 
 
 def _perplexity(text: pa.Table, answers: pa.Table, unknown: float) -> pa.Table:
     block = _Block(text)
-    logs = np.append(0, np.cumsum(block.logs(np.concatenate([_read(x, np.float32) for x in answers.sort_by("bucket")["answers"]]), unknown)))
+    logs = np.append(0, np.cumsum(block.logs(np.concatenate([_read(x, np.float64) for x in answers.sort_by("bucket")["answers"]]), unknown)))
     end = np.cumsum(block.sizes)
     perplexity = np.exp((logs[end - block.sizes] - logs[end]) / np.maximum(block.sizes, 1))
     return pa.table({"doc_id": block.doc_id, "lang": block.lang, "n_words": block.sizes, "perplexity": perplexity})
@@ -213,7 +213,7 @@ def perplexities(docs: DataFrame, model: Model) -> DataFrame:
 
         def answered(part: int) -> DataFrame:
             requests = texts.mapInArrow(lambda batches: _requests(batches, buckets, part), "block bigint, bucket int, keys binary")
-            values = model.values.mapInArrow(lambda batches: _dealt(batches, buckets, part), "bucket int, key bigint, value float")
+            values = model.values.mapInArrow(lambda batches: _dealt(batches, buckets, part), "bucket int, key bigint, value double")
             return requests.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(_answer, "block bigint, bucket int, answers binary")
 
         answers = reduce(DataFrame.unionByName, [copies.enter_context(temporary_copy(answered(part))) for part in range(min(PASSES, buckets + 1))])
