@@ -8,12 +8,13 @@ The counts grow with the corpus, so they are never held in one place. They are
 dealt to buckets by the hashes of their words. Texts are encoded in blocks of
 some megabytes; each block asks the buckets for what they know of its distinct
 word pairs and words, and gets the part of the model that its own texts need.
+A large corpus is taken in several passes, each with a share of the documents,
+so that only that share's words and messages lie on disk at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,28 +34,35 @@ QUANTILE = 0.99
 MARGIN = 1.5
 #: Shorter texts are kept: their perplexity says little.
 LEAST_WORDS = 50
-#: Text bytes of a block (one text is never split), and words of all texts for each bucket.
-BLOCK_BYTES = 1 << 24
-BUCKET_WORDS = 1 << 22
-#: Parts of the buckets, and of the blocks, that are taken one after the other to save disk.
-PASSES = 4
+#: Text bytes of a block (one text is never split), and of all texts for each bucket.
+BLOCK_BYTES = 1 << 23
+BUCKET_BYTES = 1 << 25
+#: Shares of the documents that are taken one after the other to save disk; small corpora take fewer.
+PASSES = 8
 
 _START = np.uint64(0x53544152)
-#: What the model knows of a pair, of a history (two numbers) and of a word.
-_PAIR, _TOTAL, _LEFT, _WORD = range(4)
 _TEXTS = "block bigint, doc_id array<bigint>, lang array<string>, n bigint, sizes binary, words binary, numbers binary"
 
 
+_PARTS = "bucket int, keys binary, values binary"
+
+
 @dataclass
 class Model:
-    """(key, value) for all that was counted, and the probability of a new word."""
+    """A row for each bucket with all that it knows, and the probability of a new word.
+
+    The first ``buckets`` have the discounted count of each word pair. As many
+    more have three numbers for each word: the count of pairs that it begins, the
+    share of them that goes to the lower order, and its own probability there.
+    """
 
-    values: DataFrame
+    parts: DataFrame
+    buckets: int
     unknown: float
 
 
-def _key(kind: int, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before + np.uint64(1)) + word if kind == _PAIR else mix(word ^ np.uint64(kind << 60))
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before + np.uint64(1)) + word
 
 
 def _before(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -82,48 +90,54 @@ def _discount(n: str, d: list[float]):
     return F.when(F.col(n) == 1, d[0]).when(F.col(n) == 2, d[1]).otherwise(d[2])
 
 
-def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kinds, before, word = (column(batch, name).to_numpy() for name in ("kind", "before", "word"))
-        keys = np.empty(len(kinds), np.uint64)
-        for kind in (_PAIR, _TOTAL, _LEFT, _WORD):
-            at = kinds == kind
-            keys[at] = _key(kind, before[at].view(np.uint64), word[at].view(np.uint64))
-        yield pa.RecordBatch.from_arrays([signed(keys), column(batch, "value").cast(pa.float64())], ["key", "value"])
+def _bucket_width(buckets: int) -> np.uint64:
+    """Buckets, of which there are two or more, are equal ranges of keys."""
+    return np.uint64((1 << 64) // buckets + 1)
 
 
-def train(texts: DataFrame) -> Model:
-    """A model of the whole column ``text``."""
-    counted = texts.select("text").mapInArrow(_pairs, "before bigint, word bigint").groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
-    with temporary_copy(counted) as pairs:
-        d = _discounts(pairs)
-        histories = checkpoint(pairs.groupBy("before").agg(F.sum("n").cast("double").alias("total"), F.sum(_discount("n", d)).alias("left")))
-        # The lower order counts the different words before a word.
-        lower = checkpoint(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-        lower_d = _discounts(lower)
-        total, left, types = lower.agg(F.sum("n"), F.sum(_discount("n", lower_d)), F.count(F.lit(1))).first()
-        unknown = left / total / (types + 1) if total else 1.0
-        row = lambda table, kind, before, word, value: table.select(F.lit(kind).alias("kind"), before.alias("before"), word.alias("word"), value.alias("value"))
-        none, before, word = F.lit(0).cast("bigint"), F.col("before"), F.col("word")
-        values = [
-            row(pairs, _PAIR, before, word, F.col("n") - _discount("n", d)),
-            row(histories, _TOTAL, none, before, F.col("total")),
-            row(histories, _LEFT, none, before, F.col("left") / F.col("total")),
-            row(lower, _WORD, none, word, (F.col("n") - _discount("n", lower_d)) / float(total or 1) + unknown),
-        ]
-        return Model(checkpoint(reduce(DataFrame.unionByName, values).mapInArrow(_keyed, "key bigint, value double")), unknown)
+def _steps(keys: np.ndarray) -> bytes:
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _bucket_width(buckets: int) -> np.uint64:
-    return np.uint64(((1 << 64) - 1) // (buckets + 1) + 1)
+def _stored(rows: DataFrame, buckets: int, values: list[str]) -> DataFrame:
+    """A row for each bucket with its keys in order and their ``values``; ``rows`` are of pairs if they have ``before``."""
+    pairs = "before" in rows.columns
 
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word = column(batch, "word").to_numpy().view(np.uint64)
+            keys = _pair_keys(column(batch, "before").to_numpy().view(np.uint64), word) if pairs else mix(word)
+            bucket = (keys // _bucket_width(buckets)).astype(np.int32) + np.int32(0 if pairs else buckets)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), signed(keys), *(column(batch, name) for name in values)], ["bucket", "key", *values])
 
-def _dealt(batches: Iterator[pa.RecordBatch], buckets: int, part: int) -> Iterator[pa.RecordBatch]:
-    """The model's values for a part of the buckets, which are ranges of keys."""
-    for batch in batches:
-        bucket = pa.array((column(batch, "key").to_numpy().view(np.uint64) // _bucket_width(buckets)).astype(np.int32))
-        out = pa.RecordBatch.from_arrays([bucket, column(batch, "key"), column(batch, "value")], ["bucket", "key", "value"])
-        yield out.filter(pa.array(bucket.to_numpy() % PASSES == part))
+    def gathered(table: pa.Table) -> pa.Table:
+        keys = table["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        numbers = np.column_stack([table[name].to_numpy() for name in values])[order]
+        return pa.table({"bucket": table["bucket"][:1], "keys": pa.array([_steps(keys[order])], pa.binary()), "values": pa.array([_packed(numbers.ravel())], pa.binary())})
+
+    schema = "bucket int, key bigint, " + ", ".join(f"{name} double" for name in values)
+    return rows.mapInArrow(dealt, schema).groupBy("bucket").applyInArrow(gathered, _PARTS)
+
+
+def train(texts: DataFrame, buckets: int = 2) -> Model:
+    """A model of the whole column ``text``."""
+    counted = texts.select("text").mapInArrow(_pairs, "before bigint, word bigint").groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
+    # The lower order counts the different words before a word.
+    lower = lambda pairs: pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    with temporary_copy(counted) as pairs, temporary_copy(lower(pairs)) as types:
+        d, lower_d = _discounts(pairs), _discounts(types)
+        total, left, many = types.agg(F.sum("n"), F.sum(_discount("n", lower_d)), F.count(F.lit(1))).first()
+        unknown = left / total / (many + 1) if total else 1.0
+        none = F.lit(None).cast("double")
+        begun = pairs.groupBy(F.col("before").alias("word")).agg(F.sum("n").cast("double").alias("total"), F.sum(_discount("n", d)).alias("left"))
+        histories = begun.select("word", "total", (F.col("left") / F.col("total")).alias("left"), none.alias("own"))
+        own = types.select("word", none.alias("total"), none.alias("left"), ((F.col("n") - _discount("n", lower_d)) / float(total or 1) + unknown).alias("own"))
+        names = ["total", "left", "own"]
+        words = histories.unionByName(own).groupBy("word").agg(*(F.coalesce(F.max(name), F.lit(float("nan"))).alias(name) for name in names))
+        of_pairs = pairs.select("before", "word", (F.col("n") - _discount("n", d)).alias("value"))
+        parts = [checkpoint(_stored(of_pairs, buckets, ["value"])), checkpoint(_stored(words, buckets, names))]
+        return Model(reduce(DataFrame.unionByName, parts), buckets, unknown)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,45 +168,57 @@ class _Block:
         self.history = np.append(len(words), self.word)[:-1]
         self.history[(np.cumsum(self.sizes) - self.sizes)[self.sizes > 0]] = len(words)
         histories = np.append(words, _START)
-        pairs, self.pair = np.empty(0, np.uint64), self.word
+        self.pairs, self.pair = np.empty(0, np.uint64), self.word
         if len(self.word):
-            pairs, _, self.pair = _distinct(_key(_PAIR, histories[self.history], words[self.word]))
-        parts = [pairs, _key(_TOTAL, histories, histories), _key(_LEFT, histories, histories), _key(_WORD, words, words)]
-        keys = np.concatenate(parts)
-        self.ends = np.cumsum([len(part) for part in parts])[:-1]
+            self.pairs, _, self.pair = _distinct(_pair_keys(histories[self.history], words[self.word]))
+        keys = mix(histories)
         self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        self.words = keys[self.order]
+
+    def requests(self, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The keys that each bucket is asked for, in order."""
+        cuts = np.arange(1, buckets, dtype=np.uint64) * _bucket_width(buckets)
+        for first, keys in ((0, self.pairs), (buckets, self.words)):
+            for bucket, some in enumerate(np.split(keys, np.searchsorted(keys, cuts)), first):
+                if len(some):
+                    yield bucket, some
 
     def logs(self, answers: np.ndarray, unknown: float) -> np.ndarray:
-        """The logarithm of each word's probability; ``answers`` are the model's values of all keys in order."""
-        values = np.empty(len(answers))
-        values[self.order] = answers
-        pair, total, left, word = np.split(values, self.ends)
-        known = np.nan_to_num(pair)[self.pair] / np.nan_to_num(total, nan=1.0)[self.history]
-        return np.log(known + np.nan_to_num(left, nan=1.0)[self.history] * np.nan_to_num(word, nan=unknown)[self.word])
+        """The logarithm of each word's probability; ``answers`` are the buckets' values of all keys in order."""
+        pair, of_words = np.split(answers, [len(self.pairs)])
+        values = np.empty((len(self.order), 3))
+        values[self.order] = of_words.reshape(-1, 3)
+        total, left, own = np.where(np.isnan(values), [1.0, 1.0, unknown], values).T
+        return np.log(np.nan_to_num(pair)[self.pair] / total[self.history] + left[self.history] * own[self.word])
 
 
-def _requests(batches: Iterator[pa.RecordBatch], buckets: int, part: int) -> Iterator[pa.RecordBatch]:
+def _requests(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(batch.num_rows):
             block = _Block(batch.slice(at, 1))
-            cuts = np.searchsorted(block.keys, np.arange(1, buckets + 1, dtype=np.uint64) * _bucket_width(buckets))
-            for bucket, keys in enumerate(np.split(block.keys, cuts)):
-                if len(keys) and bucket % PASSES == part:
-                    packed = _packed(np.diff(keys, prepend=np.uint64(0)))
-                    yield pa.RecordBatch.from_arrays([pa.array([block.id]), pa.array([bucket], pa.int32()), pa.array([packed], pa.binary())], ["block", "bucket", "keys"])
-
-
-def _answer(requests: pa.Table, model: pa.Table) -> pa.Table:
-    """What the bucket's part of the model says of each block's keys; NaN where it has nothing."""
-    known, values = model["key"].to_numpy().view(np.uint64), model["value"].to_numpy()
-    order = np.argsort(known)
-    known, values = np.append(known[order], np.uint64(0)), np.append(values[order], np.float64(np.nan))
+            for bucket, keys in block.requests(buckets):
+                yield pa.RecordBatch.from_arrays([pa.array([block.id]), pa.array([bucket], pa.int32()), pa.array([_steps(keys)], pa.binary())], ["block", "bucket", "keys"])
+
+
+def _keys(value: pa.Scalar) -> np.ndarray:
+    return np.cumsum(_read(value, np.uint64), dtype=np.uint64)
+
+
+def _answer(requests: pa.Table, part: pa.Table, buckets: int) -> pa.Table:
+    """What a bucket knows of each block's keys; NaN where it has nothing."""
     answers = []
-    for request in requests["keys"]:
-        keys = np.cumsum(_read(request, np.uint64), dtype=np.uint64)
-        at = np.searchsorted(known[:-1], keys)
-        answers.append(_packed(np.where(known[at] == keys, values[at], np.float64(np.nan))))
+    if len(requests):
+        width = 1 if requests["bucket"][0].as_py() < buckets else 3
+        known, values = np.empty(0, np.uint64), np.empty((0, width))
+        if len(part):
+            known, values = _keys(part["keys"][0]), _read(part["values"][0], np.float64).reshape(-1, width)
+        # A last row for keys that aren't known.
+        values = np.append(values, np.full((1, width), np.nan), axis=0)
+        for request in requests["keys"]:
+            keys = _keys(request)
+            at = np.searchsorted(known, keys)
+            at[np.append(known, np.uint64(0))[at] != keys] = len(known)
+            answers.append(_packed(values[at].ravel()))
     return pa.table({"block": requests["block"], "bucket": requests["bucket"], "answers": pa.array(answers, pa.binary())})
 
 
@@ -206,24 +232,19 @@ def _perplexity(text: pa.Table, answers: pa.Table, unknown: float) -> pa.Table:
 
 def perplexities(docs: DataFrame, model: Model) -> DataFrame:
     """(doc_id, lang, n_words, perplexity) of every document."""
-    unknown = model.unknown
-    with ExitStack() as copies:
-        texts = copies.enter_context(temporary_copy(docs.mapInArrow(_encode, _TEXTS)))
-        buckets = 1 + (texts.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS
-
-        def answered(part: int) -> DataFrame:
-            requests = texts.mapInArrow(lambda batches: _requests(batches, buckets, part), "block bigint, bucket int, keys binary")
-            values = model.values.mapInArrow(lambda batches: _dealt(batches, buckets, part), "bucket int, key bigint, value double")
-            return requests.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(_answer, "block bigint, bucket int, answers binary")
-
-        answers = reduce(DataFrame.unionByName, [copies.enter_context(temporary_copy(answered(part))) for part in range(min(PASSES, buckets + 1))])
+    buckets, unknown = model.buckets, model.unknown
+    passes = min(PASSES, buckets - 1)
 
-        def scored(part: int) -> DataFrame:
-            mine = F.pmod(F.xxhash64("block"), F.lit(PASSES)) == part
-            both = texts.filter(mine).groupBy("block").cogroup(answers.filter(mine).groupBy("block"))
-            return both.applyInArrow(lambda text, answer: _perplexity(text, answer, unknown), "doc_id bigint, lang string, n_words bigint, perplexity double")
+    def scored(number: int) -> DataFrame:
+        mine = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == number)
+        with temporary_copy(mine.mapInArrow(_encode, _TEXTS)) as texts:
+            requests = texts.mapInArrow(lambda batches: _requests(batches, buckets), "block bigint, bucket int, keys binary")
+            both = requests.groupBy("bucket").cogroup(model.parts.groupBy("bucket"))
+            answers = both.applyInArrow(lambda asked, part: _answer(asked, part, buckets), "block bigint, bucket int, answers binary")
+            rows = texts.groupBy("block").cogroup(answers.groupBy("block"))
+            return checkpoint(rows.applyInArrow(lambda text, answer: _perplexity(text, answer, unknown), "doc_id bigint, lang string, n_words bigint, perplexity double"))
 
-        return reduce(DataFrame.unionByName, [checkpoint(scored(part)) for part in range(PASSES)])
+    return reduce(DataFrame.unionByName, map(scored, range(passes)))
 
 
 def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -239,9 +260,10 @@ def quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE) ->
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     trusted = trusted.select(F.col("doc_id").cast("bigint").alias("doc_id")).filter("doc_id IS NOT NULL").distinct()
     learnt = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < 1 << 19
+    buckets = 2 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
     with _shuffles_removed(docs.sparkSession):
         # The ids are sent to the texts, which are some hundred times larger.
-        scored = perplexities(docs, train(docs.join(F.broadcast(trusted.filter(learnt)), "doc_id", "left_semi")))
+        scored = perplexities(docs, train(docs.join(F.broadcast(trusted.filter(learnt)), "doc_id", "left_semi"), buckets))
     others = scored.filter(F.col("n_words") >= LEAST_WORDS).join(trusted.filter(~learnt), "doc_id", "left_semi")
     limit = (F.percentile_approx("perplexity", quantile, 10_000) * MARGIN).alias("own")
     overall = others.agg(limit).first()[0]

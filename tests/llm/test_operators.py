@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -259,6 +260,28 @@ def test_quality_model_counts_all_trusted_text(spark):
     assert got.n_words == 150 and got.perplexity == pytest.approx(want, rel=1e-5)
 
 
+def test_quality_model_in_passes(spark, documents, monkeypatch):
+    docs = documents.select("doc_id", "text", "lang")
+    score = lambda: {r.doc_id: r for r in quality_model.quality(docs, docs.filter("doc_id < 60")).collect()}
+    whole, rows = score(), []
+    monkeypatch.setattr(quality_model, "BUCKET_BYTES", 1 << 17)
+    copy = quality_model.temporary_copy
+
+    @contextmanager
+    def counted(df):
+        with copy(df) as stored:
+            if "words" in stored.columns:
+                rows.append(stored.selectExpr("sum(size(doc_id))").first()[0] or 0)
+            yield stored
+
+    monkeypatch.setattr(quality_model, "temporary_copy", counted)
+    parts = score()
+    # Encoded texts lie on disk a share at a time, and the scores are those of one pass.
+    assert sum(rows) == docs.count() and max(rows) < sum(rows) / 2
+    assert parts.keys() == whole.keys()
+    assert all(parts[d].perplexity == pytest.approx(whole[d].perplexity, rel=1e-9) and parts[d].kept == whole[d].kept for d in whole)
+
+
 def test_quality_rules_equal_brute_force(spark, documents):
     shaped = [(3000, "a b c d e f a b c d e\n\nx $5\nx $5\n"), (3001, "w " * 40), (3002, "a b c d e a b c d e a")]
     docs = documents.select("doc_id", "text", "lang").unionByName(spark.createDataFrame([(*r, None) for r in shaped], "doc_id bigint, text string, lang string"))
