@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from basketwise.sources.tables import filesystem
 
@@ -62,9 +63,25 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     fs.delete(made, True)
 
 
-def written_rows(spark: SparkSession, path: str, schema) -> int:
-    """Data rows in a written export (read back, so the count is of the file)."""
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path).count()
+def written_rows(spark: SparkSession, path: str) -> int:
+    """Data rows in a written export (read back, so the count is of the file).
+
+    A line break ends a row if an even number of quotes stands before it. Each
+    block of the file is read by a task of its own, which can't know whether it
+    begins within quotes. The row ends are therefore counted for both cases, and
+    a table with one row per block tells which of them holds.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"), quotes.alias("quotes")
+    )
+    within = F.sum("quotes").over(Window.partitionBy("block").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)) % 2
+    blocks = lines.withColumn("within", within).groupBy("block").agg(
+        F.sum("quotes").alias("quotes"), F.sum("within").alias("odd"), F.sum(1 - F.col("within")).alias("even")
+    )
+    earlier = F.coalesce(F.sum("quotes").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rows = blocks.select(F.when(earlier % 2 == 0, F.col("even")).otherwise(F.col("odd")).alias("rows")).agg(F.sum("rows")).first()[0]
+    return rows - 1
 
 
 def export_marts(spark: SparkSession, exports: Sequence[Export], out_dir: str) -> DataFrame:
@@ -74,6 +91,6 @@ def export_marts(spark: SparkSession, exports: Sequence[Export], out_dir: str) -
     for exp in exports:
         path = f"{out_dir.rstrip('/')}/{exp.name}.csv"
         write_csv(exp.frame, path, exp.order_by)
-        rows.append((exp.name, written_rows(spark, path, exp.frame.schema), len(exp.frame.columns)))
+        rows.append((exp.name, written_rows(spark, path), len(exp.frame.columns)))
     return spark.createDataFrame(rows, "export_name string, row_count bigint, column_count int")
 

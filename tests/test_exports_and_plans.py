@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketwise import jobs
-from basketwise.sources.sinks import Export, export_marts
+from basketwise.sources.sinks import Export, export_marts, write_csv, written_rows
 
 
 def test_csv_quotes_only_when_needed(spark):
@@ -36,6 +36,29 @@ def test_every_export_is_one_file(spark):
     assert open(os.path.join(out, "none.csv")).read() == "id\n"
 
 
+def test_rows_of_a_file_are_counted_in_blocks(spark):
+    """Also where quoted values hold line breaks and quotes, and a block begins within one."""
+    out = tempfile.mkdtemp(prefix="export-")
+    # Made-up notes.
+    notes = ["plain", 'a "b"\nc, d', "\n\n\n", '"', "x\r\ny", None]
+    df = spark.createDataFrame([(i, notes[i * i % 7 % 6] and notes[i * i % 7 % 6] * (i % 5 + 1)) for i in range(700)], "n int, note string")
+    write_csv(df, f"{out}/notes.csv")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    tracker = spark.sparkContext.statusTracker()
+    try:
+        spark.conf.set(size, "500")
+        spark.conf.set("spark.sql.files.openCostInBytes", "500")
+        spark.sparkContext.setJobGroup("count-rows", "rows of a file")
+        assert written_rows(spark, f"{out}/notes.csv") == 700
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("count-rows") for s in tracker.getJobInfo(job).stageIds]
+        assert max(s.numTasks for s in stages if s) > 10
+    finally:
+        spark.conf.set(size, before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
 
