@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from basketwise.config import checkpoint
 from basketwise.operators import baskets as bk
 from basketwise.operators import cleaning as cl
 from basketwise.operators import cohorts as co
@@ -14,13 +15,16 @@ from basketwise.sources.sinks import Export
 
 
 def dashboard_marts(clean: DataFrame) -> dict[str, DataFrame]:
-    """Every dashboard mart, keyed by its view name ; building some of them runs jobs."""
+    """Every dashboard mart, keyed by its view name ; building some of them runs jobs.
+
+    What several marts are made from is stored, so that it's computed once.
+    """
     sales = cl.valid_sales(clean)
-    customers_exact = rfm.rfm_customers(sales, exact=True)
+    customers_exact = checkpoint(rfm.rfm_customers(sales, exact=True))
     customers = customers_exact.withColumn("monetary", customers_exact["monetary"].cast("double"))
     summary = rfm.rfm_segment_summary(customers_exact)
-    retention = co.cohort_retention(co.cohort_activity(co.customer_active_months(sales)))
-    share = pr.product_return_share(clean, exact=True)
+    retention = checkpoint(co.cohort_retention(co.cohort_activity(co.customer_active_months(sales))))
+    share = checkpoint(pr.product_return_share(clean, exact=True))
     risk = pr.product_return_risk(share)
     return {
         "vw_dashboard1_rfm_customers": customers,

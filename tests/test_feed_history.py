@@ -101,6 +101,15 @@ def test_runs_on_new_deliveries(spark, feed, tmp_path, monkeypatch):
     assert len(feed_refresh.runs(spark, work)) == 2
 
 
+def test_marts_share_what_they_are_made_from(feed):
+    """Customer scores and product shares are computed when the marts are built, not again by each mart."""
+    clean = clean_lines(merge_feed_deliveries(feed))
+    marts = dashboard_marts(clean)
+    for name in ("rfm_customers", "rfm_segment_summary", "retention_curve", "product_return_risk"):
+        plan = marts[feed_refresh.MARTS[name]]._jdf.queryExecution().optimizedPlan().toString()
+        assert "invoice_date" not in plan and "quantity" not in plan.replace("sales_quantity", "").replace("returned_quantity", ""), name
+
+
 def test_registered_jobs_read_only_new_deliveries(spark, feed, tmp_path, monkeypatch):
     """A delivery arrives between two runs of the same job."""
     table = tmp_path / "data" / f"{INVOICE_FEED}.parquet"
