@@ -10,19 +10,47 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.config import checkpoint
-from basketwise.operators.baskets import DEFAULT_BLOCK_SIZE, code_baskets, frequent_pair_counts
-from basketwise.operators.pairing import numbered, with_numbers
+from basketwise.operators.baskets import DEFAULT_BLOCK_SIZE, code_baskets
+from basketwise.operators.pairing import count_pairs_between, numbered, with_numbers
+from basketwise.operators.ranking import with_global_position
 
 
-def weighted_edges(sales: DataFrame, min_weight: int, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Undirected co-purchase edges (src < dst) weighted by shared invoices."""
-    return frequent_pair_counts(code_baskets(sales), min_weight, block_size).select(
-        F.col("stock_code_1").alias("src"), F.col("stock_code_2").alias("dst"), F.col("together").alias("w")
+def numbered_baskets(sales: DataFrame, min_invoices: int) -> tuple[DataFrame, DataFrame]:
+    """The codes on ``min_invoices`` lines or more, numbered in binary order, and the invoices with several of them.
+
+    Codes are (id, stock_code), baskets (basket, items, lead): ``items`` are the
+    different ids of an invoice, and ``lead`` is the one with the most lines in all.
+    Lines are shuffled once, with a number in place of their code.
+    """
+    lines = sales.filter(F.col("stock_code").isNotNull() & F.col("invoice").isNotNull()).select("invoice", "stock_code")
+    frequent = lines.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_invoices)
+    codes = checkpoint(with_global_position(frequent, [F.asc("stock_code")], "id").select("id", "stock_code", "n"))
+    gathered = (
+        lines.join(F.broadcast(codes), "stock_code")
+        .groupBy(F.col("invoice").alias("basket"))
+        .agg(F.collect_set("id").alias("items"), F.max(F.struct("n", "id"))["id"].alias("lead"))
     )
+    return codes.select("id", "stock_code"), checkpoint(gathered.filter(F.size("items") > 1))
+
+
+def leading_edges(baskets: DataFrame, min_weight: int) -> DataFrame:
+    """Edges that show when each basket's items are paired with its ``lead`` only.
+
+    There are no more such pairs than items. A pair found in ``min_weight``
+    baskets this way shares at least as many in all.
+    """
+    pairs = baskets.select(F.col("lead").alias("src"), F.explode("items").alias("dst")).filter(F.col("src") != F.col("dst"))
+    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")).filter(F.col("w") >= min_weight).select("src", "dst")
+
+
+def weighted_edges(baskets: DataFrame, groups: np.ndarray, min_weight: int, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Undirected co-purchase edges between different groups, weighted by shared invoices."""
+    return count_pairs_between(baskets, groups, min_weight, block_size).toDF("src", "dst", "w")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,13 +97,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def copurchase_components(sales: DataFrame, min_invoices: int = 20) -> DataFrame:
-    """Clusters of products linked by at least ``min_invoices`` shared invoices."""
-    comp = connected_components(weighted_edges(sales, min_invoices))
+    """Clusters of products linked by at least ``min_invoices`` shared invoices.
+
+    Links within a cluster that is already known cannot change the result. So
+    products are first linked with the most frequent one of each invoice, which
+    joins most of them, and then all pairs are counted whose products are still
+    apart. The driver and each task hold one number a product for that.
+    """
+    codes, baskets = numbered_baskets(sales, min_invoices)
+    leading = checkpoint(leading_edges(baskets, min_invoices))
+    groups = np.arange(codes.count())
+    known = connected_components(leading).toArrow()
+    groups[known["node"].to_numpy()] = known["label"].to_numpy()
+    comp = connected_components(leading.unionByName(weighted_edges(baskets, groups, min_invoices).select("src", "dst")))
     sizes = comp.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "label").select(
-        F.col("node").alias("stock_code"),
-        F.col("label").alias("component_id"),
-        "component_size",
+    return (
+        comp.join(sizes, "label")
+        .join(codes.toDF("node", "stock_code"), "node")
+        .join(codes.toDF("label", "component_id"), "label")
+        .select("stock_code", "component_id", "component_size")
     )
 
 

@@ -1,9 +1,13 @@
 """Graph jobs equal a union-find and a dense power iteration over DuckDB's edge list."""
 
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
 
 from basketwise import jobs
 from basketwise.operators import graph
+from basketwise.operators.pairing import count_pairs_between
 from tests.reference_sql import connect
 
 EDGES_SQL = """
@@ -93,3 +97,34 @@ def test_components_need_enough_shared_invoices(spark):
     sales = shared.unionByName(rare).selectExpr("invoice", "string(code) stock_code")
     got = graph.copurchase_components(sales).collect()
     assert len(got) == 600 and {(r.component_id, r.component_size) for r in got} == {("0", 600)}
+
+
+def test_components_of_invoices_with_many_products(spark):
+    # 30,000 products on each of 20 invoices make 9 billion pairs; the links with one product join them all.
+    sales = spark.range(20).selectExpr("string(id) invoice", "explode(sequence(10000, 39999)) code").selectExpr("invoice", "string(code) stock_code")
+    got = graph.copurchase_components(sales).groupBy("component_id", "component_size").count().collect()
+    assert [tuple(r) for r in got] == [("10000", 30_000, 30_000)]
+
+
+def test_components_linked_by_products_that_lead_no_invoice(spark):
+    # a and b share 20 invoices, each with another, more frequent product; those are linked with a partner each.
+    rows = [(f"s{i}", code) for i in range(20) for code in ("a", "b", f"lead{i:02}")]
+    rows += [(f"p{i}-{k}", code) for i in range(20) for k in range(25) for code in (f"lead{i:02}", f"partner{i:02}")]
+    rows += [(None, "c"), (None, "d"), ("x", None)] * 30
+    got = {tuple(r) for r in graph.copurchase_components(spark.createDataFrame(rows * 2, "invoice string, stock_code string")).collect()}
+    assert got == {("a", "a", 2), ("b", "a", 2)} | {(f"{kind}{i:02}", f"lead{i:02}", 2) for i in range(20) for kind in ("lead", "partner")}
+
+
+def test_components_without_sales(spark):
+    assert graph.copurchase_components(spark.createDataFrame([], "invoice string, stock_code string")).collect() == []
+
+
+def test_pairs_between_groups(spark):
+    random = np.random.default_rng(5)
+    groups = random.integers(0, 4, 40)
+    baskets = [(i, random.permutation(40)[: random.integers(1, 30)].tolist()) for i in range(60)]
+    want = Counter(frozenset(p) for _, items in baskets for p in combinations(items, 2) if groups[p[0]] != groups[p[1]])
+    table = spark.createDataFrame(baskets, "basket long, items array<long>")
+    got = count_pairs_between(table, groups, least=5, block_size=7).collect()
+    assert len(got) == len({frozenset(r[:2]) for r in got})
+    assert {frozenset(r[:2]): r.together for r in got} == {p: n for p, n in want.items() if n >= 5}
