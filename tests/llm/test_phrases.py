@@ -53,6 +53,25 @@ def test_no_texts(texts):
     assert phrases.collocations(texts.filter("false")).count() == 0
 
 
+def test_tasks_hold_few_texts_at_a_time(spark, monkeypatch):
+    """Long texts in one partition, 16 MB in all; every pass gets them in parts."""
+    limit = 2 * phrases.BLOCK_BYTES
+
+    def small(batch):
+        assert batch.nbytes < limit, batch.nbytes
+        return batch
+
+    def checked(step):
+        return lambda batches, *rest: step(map(small, batches), *rest)
+
+    for name in ("_words", "_pairs", "_grown"):
+        monkeypatch.setattr(phrases, name, checked(getattr(phrases, name)))
+    setting = spark.conf.get(phrases._BATCH_BYTES, None)
+    texts = spark.range(400, numPartitions=1).selectExpr("repeat('to be or not ', 3000) AS text", "'en' AS lang")
+    assert [r.phrase for r in phrases.collocations(texts, best=1).collect()] == ["to be or not"]
+    assert spark.conf.get(phrases._BATCH_BYTES, None) == setting
+
+
 def test_scores_beyond_64_bits(spark):
     big = 3 * 10**12
     row = spark.createDataFrame([("en", "a b", big, 10**13)], "lang string, phrase string, a bigint, n_words bigint")
